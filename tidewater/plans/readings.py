@@ -214,3 +214,230 @@ def approx_vc_quantiles_per_sensor(spark: SparkSession, folder: str) -> DataFram
     q = approx.approx_quantiles("vc", [0.5, 0.95])
     return rows.groupBy("id").agg(F.count("vc").alias("n"), q.alias("__q")).select(
         "id", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95"))
+
+
+# --- reference statements in DuckDB SQL -----------------------------------------------------------
+# Each states what the job of the same name returns, over views named after the tables.  Times
+# are naive UTC timestamps; ``pmod`` style arithmetic keeps window starts floor-aligned.
+
+SENSOR_IDS_SQL = "SELECT seq, id FROM readings"
+
+SENSOR_S1_SQL = """
+SELECT seq, id, ts, vc, make_timestamp(epoch_us(proc_time)) AS proc_time
+FROM readings WHERE id = 's1'
+"""
+
+FLAT_MAP_BY_SENSOR_SQL = """
+SELECT seq, CAST(0 AS INTEGER) AS n, coalesce(CAST(vc AS VARCHAR), 'null') AS value
+FROM readings WHERE id = 's1'
+UNION ALL
+SELECT seq, CAST(0 AS INTEGER), coalesce(CAST(ts AS VARCHAR), 'null') FROM readings WHERE id = 's2'
+UNION ALL
+SELECT seq, CAST(1 AS INTEGER), coalesce(CAST(vc AS VARCHAR), 'null') FROM readings WHERE id = 's2'
+"""
+
+ALL_READINGS_SQL = """
+SELECT seq, id, ts, vc, make_timestamp(epoch_us(proc_time)) AS proc_time FROM readings
+"""
+
+SENSOR_LINES_SQL = """
+SELECT seq, 'WaterSensor(id=' || coalesce(id, 'null') || ', ts=' || coalesce(CAST(ts AS VARCHAR), 'null')
+       || ', vc=' || coalesce(CAST(vc AS VARCHAR), 'null') || ')' AS line
+FROM readings
+"""
+
+CONNECTED_SIDES_SQL = """
+SELECT 'int' AS side, seq AS src_id, vc AS int_value, CAST(NULL AS VARCHAR) AS str_value FROM readings
+UNION ALL
+SELECT 'string', line_id, CAST(NULL AS INTEGER), value FROM text_lines
+"""
+
+RUNNING_SUM_SQL = """
+SELECT seq, id, first_value(ts) OVER w AS ts, CAST(sum(vc) OVER w AS BIGINT) AS vc
+FROM readings
+WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+RUNNING_MAX_SQL = """
+SELECT seq, id, first_value(ts) OVER w AS ts, max(vc) OVER w AS vc
+FROM readings
+WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+RUNNING_MAX_BY_SQL = """
+WITH ranked AS (
+  SELECT *, CAST(CASE WHEN vc IS NULL THEN 0 ELSE 1 END AS HUGEINT) * CAST(2 AS HUGEINT) ** 97
+            + CAST(coalesce(vc, 0) + 2147483648 AS HUGEINT) * CAST(2 AS HUGEINT) ** 64
+            + (CAST(9223372036854775807 AS HUGEINT) - seq) AS rank_key
+  FROM readings),
+win AS (
+  SELECT seq, arg_max(seq, rank_key) OVER (PARTITION BY id ORDER BY seq
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS win_seq
+  FROM ranked)
+SELECT w.seq, w.win_seq, r.id, r.ts, r.vc FROM win w JOIN readings r ON r.seq = w.win_seq
+"""
+
+RUNNING_REDUCE_SQL = """
+SELECT seq, id, ts, CAST(sum(vc) OVER (PARTITION BY id ORDER BY seq
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS vc
+FROM readings
+"""
+
+FINAL_REDUCE_SQL = """
+SELECT id, count(*) AS count, min(seq) AS first_seq, max(seq) AS last_seq,
+       arg_max_null(ts, seq) AS ts, CAST(sum(vc) AS BIGINT) AS vc
+FROM readings GROUP BY id
+"""
+
+EVERY_NTH_SUM_SQL = """
+WITH n AS (
+  SELECT id, seq, row_number() OVER w AS row_no, CAST(sum(vc) OVER w AS BIGINT) AS vc
+  FROM readings
+  WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT id, CAST(row_no AS BIGINT) AS row_no, seq, vc FROM n WHERE row_no % 5 = 0
+"""
+
+COUNT_WINDOW_TUMBLING_SQL = """
+WITH n AS (SELECT id, seq, vc, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM readings)
+SELECT id, CAST((rn - 1) // 5 AS BIGINT) AS window_no, min(seq) AS first_seq, max(seq) AS last_seq,
+       CAST(sum(vc) AS BIGINT) AS vc
+FROM n GROUP BY id, (rn - 1) // 5 HAVING count(*) = 5
+"""
+
+COUNT_WINDOW_SLIDING_SQL = """
+WITH n AS (
+  SELECT id, seq, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn,
+         sum(vc) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS s
+  FROM readings)
+SELECT id, CAST(rn AS BIGINT) AS row_no, seq, CAST(least(rn, 5) AS BIGINT) AS count,
+       CAST(s AS BIGINT) AS vc
+FROM n WHERE rn % 2 = 0
+"""
+
+EVENT_TIME_SESSIONS_SQL = """
+WITH g AS (
+  SELECT id, ts, vc, seq,
+         CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 10 THEN 1 ELSE 0 END AS brk
+  FROM readings WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY ts, seq)),
+s AS (
+  SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY ts, seq
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT id, make_timestamp(min(ts) * 1000000) AS session_start,
+       make_timestamp((max(ts) + 10) * 1000000) AS session_end,
+       count(*) AS count, CAST(sum(vc) AS BIGINT) AS vc
+FROM s GROUP BY id, sid
+"""
+
+PROC_TIME_SESSIONS_SQL = """
+WITH t AS (SELECT id, vc, seq, epoch_us(proc_time) AS us FROM readings),
+g AS (
+  SELECT *, CASE WHEN lag(us) OVER w IS NULL OR us - lag(us) OVER w > 10000000 THEN 1 ELSE 0 END AS brk
+  FROM t WINDOW w AS (PARTITION BY id ORDER BY us, seq)),
+s AS (
+  SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY us, seq
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT id, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 10000000) AS session_end,
+       count(*) AS count, CAST(sum(vc) AS BIGINT) AS vc
+FROM s GROUP BY id, sid
+"""
+
+PROC_TIME_REDUCE_SQL = """
+WITH t AS (SELECT *, epoch_us(proc_time) - epoch_us(proc_time) % 5000000 AS ws FROM readings)
+SELECT id, make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end,
+       arg_max_null(ts, seq) AS ts, CAST(sum(vc) AS BIGINT) AS vc
+FROM t GROUP BY id, ws
+"""
+
+PROC_TIME_SUM_TEXT_SQL = """
+WITH t AS (SELECT *, epoch_us(proc_time) - epoch_us(proc_time) % 5000000 AS ws FROM readings)
+SELECT id, make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end,
+       CAST(coalesce(sum(vc), 0) AS VARCHAR) AS total
+FROM t GROUP BY id, ws
+"""
+
+PROC_TIME_COUNT_REPORT_SQL = """
+WITH t AS (SELECT *, epoch_us(proc_time) - epoch_us(proc_time) % 10000000 AS ws FROM readings),
+c AS (SELECT id, ws, count(*) AS count FROM t GROUP BY id, ws)
+SELECT id, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end, count,
+       'key=' || coalesce(id, 'null') || '的窗口[' || strftime(make_timestamp(ws), '%Y-%m-%d %H:%M:%S.%g')
+       || ',' || strftime(make_timestamp(ws + 10000000), '%Y-%m-%d %H:%M:%S.%g') || ')包含'
+       || CAST(count AS VARCHAR) || '条数据===>' AS message
+FROM c
+"""
+
+PROC_TIME_SLIDING_SQL = """
+WITH t AS (SELECT id, vc, epoch_us(proc_time) - epoch_us(proc_time) % 2000000 AS last_start FROM readings),
+x AS (SELECT id, vc, last_start - 2000000 * unnest(range(5)) AS ws FROM t)
+SELECT id, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+       count(*) AS count, CAST(sum(vc) AS BIGINT) AS vc
+FROM x GROUP BY id, ws
+"""
+
+ALL_KEYS_WINDOW_SQL = """
+WITH t AS (SELECT *, epoch_us(proc_time) - epoch_us(proc_time) % 10000000 AS ws FROM readings)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+       count(*) AS count, CAST(sum(vc) AS BIGINT) AS vc
+FROM t GROUP BY ws
+"""
+
+# Rows with non-null ts, their 10-second window and the largest ts of all earlier rows.
+LATE_MARKED_SQL = """
+WITH t AS (
+  SELECT seq, id, ts, vc,
+         CAST(floor(ts / 10.0) * 10 AS BIGINT) AS ws,
+         max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_ts
+  FROM readings WHERE ts IS NOT NULL)
+SELECT *, (max_seen_ts IS NOT NULL AND ws + 10 <= max_seen_ts) AS late FROM t
+"""
+
+LATE_ROWS_SQL = f"""
+WITH m AS ({LATE_MARKED_SQL})
+SELECT seq, id, ts, vc, make_timestamp(ws * 1000000) AS window_start,
+       make_timestamp((ws + 10) * 1000000) AS window_end, max_seen_ts
+FROM m WHERE late
+"""
+
+EVENT_TIME_REDUCE_SQL = f"""
+WITH m AS ({LATE_MARKED_SQL})
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end,
+       arg_max_null(ts, seq) AS ts, CAST(sum(vc) AS BIGINT) AS vc
+FROM m WHERE NOT late GROUP BY id, ws
+"""
+
+EVENT_TIME_MAX_READING_SQL = f"""
+WITH m AS ({LATE_MARKED_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY id, ws ORDER BY vc DESC NULLS LAST, seq) AS rk
+      FROM m WHERE NOT late)
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end,
+       seq, ts, vc
+FROM r WHERE rk = 1
+"""
+
+EVENT_TIME_LISTING_SQL = f"""
+WITH m AS ({LATE_MARKED_SQL}),
+g AS (
+  SELECT id, ws, count(*) AS count,
+         list({{'seq': seq, 'id': id, 'ts': ts, 'vc': vc}} ORDER BY seq) AS rows,
+         string_agg('WaterSensor(id=' || coalesce(id, 'null') || ', ts=' || coalesce(CAST(ts AS VARCHAR), 'null')
+                    || ', vc=' || coalesce(CAST(vc AS VARCHAR), 'null') || ')', ', ' ORDER BY seq) AS listing
+  FROM m WHERE NOT late GROUP BY id, ws)
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end,
+       count, rows,
+       'key=' || coalesce(id, 'null') || '的窗口[' || strftime(make_timestamp(ws * 1000000), '%Y-%m-%d %H:%M:%S.%g')
+       || ',' || strftime(make_timestamp((ws + 10) * 1000000), '%Y-%m-%d %H:%M:%S.%g') || ')包含'
+       || CAST(count AS VARCHAR) || '条数据===>[' || listing || ']' AS message
+FROM g
+"""
+
+EVENT_TIME_SLIDING_SQL = """
+WITH t AS (
+  SELECT seq, id, ts, vc, CAST(floor(ts / 2.0) * 2 AS BIGINT) AS last_start,
+         max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_ts
+  FROM readings WHERE ts IS NOT NULL),
+x AS (SELECT *, last_start - 2 * unnest(range(5)) AS ws FROM t)
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end,
+       count(*) AS count, CAST(sum(vc) AS BIGINT) AS vc
+FROM x WHERE max_seen_ts IS NULL OR ws + 10 > max_seen_ts
+GROUP BY id, ws
+"""

@@ -61,3 +61,54 @@ def approx_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFram
     """The ``k`` most frequent normalised words with their counts."""
     counts = words.word_counts(_text(spark, folder))
     return approx.top_k(counts, k).select("word", F.col("count").alias("est_count"))
+
+
+# --- reference statements in DuckDB SQL -----------------------------------------------------------
+# DuckDB's lower() maps each character on its own, so the two context- or length-changing rules
+# of full lower-casing are spelled out first: a word-final capital sigma becomes final sigma,
+# and dotted capital I becomes i followed by a combining dot above.
+
+
+def _normalized(text: str) -> str:
+    return (f"lower(replace(regexp_replace({text}, '(\\pL)Σ([^\\pL]|$)', '\\1ς\\2', 'g'), "
+            f"'İ', 'i' || chr(775)))")
+
+
+def _words_sql(table: str, text: str, by: str = "") -> str:
+    keep = f"{by}, " if by else ""
+    return (f"WITH t AS (SELECT {keep}unnest(regexp_split_to_array({_normalized(text)}, "
+            f"'[ \\t\\n\\x0B\\f\\r]+')) AS word FROM {table} WHERE {text} IS NOT NULL)\n"
+            f"SELECT {keep}word, count(*) AS count FROM t WHERE word <> '' GROUP BY {keep}word")
+
+
+def _raw_tokens(text: str) -> str:
+    trimmed = f"regexp_replace({text}, '[ \\t\\n\\x0B\\f\\r]+$', '')"
+    return (f"CASE WHEN {text} = '' THEN [''] WHEN {trimmed} = '' THEN CAST([] AS VARCHAR[]) "
+            f"ELSE regexp_split_to_array({trimmed}, '[ \\t\\n\\x0B\\f\\r]') END")
+
+
+WORD_COUNT_SQL = _words_sql("text_lines", "value")
+
+WORD_COUNT_PER_FILE_SQL = _words_sql("text_lines", "value", "path")
+
+DOCUMENT_WORD_COUNT_SQL = _words_sql("documents", "text")
+
+RUNNING_RAW_WORD_COUNT_SQL = f"""
+WITH l AS (SELECT line_id, {_raw_tokens('value')} AS toks FROM text_lines),
+t AS (SELECT line_id, unnest(toks) AS word, CAST(unnest(range(len(toks))) AS INTEGER) AS pos FROM l),
+c AS (SELECT line_id, pos, word, count(*) OVER (PARTITION BY word ORDER BY line_id, pos
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count FROM t)
+SELECT line_id, pos, word, count, encode('(' || word || ',' || CAST(count AS VARCHAR) || ')') AS payload
+FROM c
+"""
+
+DOCUMENT_RUNNING_WORD_COUNT_SQL = f"""
+WITH d AS (SELECT doc_id, string_split(text, chr(10)) AS ls FROM documents WHERE text IS NOT NULL),
+l AS (SELECT doc_id, unnest(ls) AS line, CAST(unnest(range(len(ls))) AS INTEGER) AS line_no FROM d),
+k AS (SELECT doc_id, line_no, {_raw_tokens('line')} AS toks FROM l),
+t AS (SELECT doc_id, line_no, unnest(toks) AS word, CAST(unnest(range(len(toks))) AS INTEGER) AS pos FROM k)
+SELECT doc_id, line_no, pos, word,
+       count(*) OVER (PARTITION BY word ORDER BY doc_id, line_no, pos
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM t
+"""
