@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.parsing import parse_reading, parse_reading_or_fail
+from tidewater.functions.parsing import parse_reading
 
 READING_COLUMNS = ["seq", "proc_time", "id", "ts", "vc"]
 QUARANTINE_COLUMNS = ["seq", "proc_time", "file", "value", "reason"]
@@ -64,7 +64,14 @@ def write_ingest(lines: DataFrame, out_dir: str, dedup: bool = True) -> str:
 
 def parse_strict(lines: DataFrame, value: str = "value") -> DataFrame:
     """``seq, id, ts, vc`` for every line, repeats kept; the job fails on the first bad line with
-    an error that shows the line."""
-    p = parse_reading_or_fail(value)
-    return lines.select("seq", p.alias("__p")).select(
-        "seq", F.col("__p.id").alias("id"), F.col("__p.ts").alias("ts"), F.col("__p.vc").alias("vc"))
+    an error that shows the line.
+
+    The check is a filter rather than a projected column, so it runs even when a consumer reads
+    only some of the columns (a projection would be pruned away).
+    """
+    parsed = parsed_lines(lines.select("seq", value), value)
+    message = F.concat(F.lit("bad reading line ("), F.col("reason"), F.lit("): '"),
+                       F.coalesce(F.col(value), F.lit("null")), F.lit("'"))
+    checked = parsed.where(F.when(F.col("reason").isNull(), F.lit(True))
+                           .otherwise(F.raise_error(message).cast("boolean")))
+    return checked.select("seq", "id", "ts", "vc")
