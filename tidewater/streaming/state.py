@@ -1,0 +1,188 @@
+"""Per-record keyed folds on streams, with state kept across micro-batches.
+
+A streaming aggregate in update mode emits one row per key per micro-batch; these operators
+emit one row per *input record*, like their table counterparts in ``operators.running``.  Each
+runs as ``groupBy(key).applyInPandasWithState``: for every key present in a micro-batch, all of
+its rows of that batch are gathered, sorted by the arrival column and folded, vectorised with
+pandas, on top of the key's state from earlier batches.  Batches must arrive in arrival order
+(as a replayed landing folder or a keyed topic partition does); where the batch cuts fall does
+not change the result.  Null keys form a key of their own, as on tables.
+
+State per key is a handful of scalars, stored in the checkpointed state store, so a restarted
+query continues exactly where the last committed batch left off.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+NO_TIMEOUT = GroupStateTimeout.NoTimeout
+
+from tidewater.shipping import ship_by_value
+
+ship_by_value(__name__)
+
+
+def _gather(pdfs: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    return pdf.sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def _nullable_int(values) -> pd.Series:
+    return pd.Series(values, dtype="Int64")
+
+
+# --- running reduce: latest ts, running vc sum --------------------------------------------------
+
+def _reduce_fold(key, pdfs, state):
+    pdf = _gather(pdfs, "seq")
+    if pdf.empty:
+        return
+    total, seen = state.get if state.exists else (0, 0)
+    vc = pdf["vc"]
+    sums = total + vc.fillna(0).astype("int64").cumsum()
+    seen_to = seen + vc.notna().astype("int64").cumsum()
+    state.update((int(sums.iloc[-1]), int(seen_to.iloc[-1])))
+    yield pd.DataFrame({
+        "seq": pdf["seq"].astype("int64"),
+        "id": pdf["id"],
+        "ts": _nullable_int(pdf["ts"]),
+        "vc": _nullable_int(sums.where(seen_to > 0, None)),
+    })
+
+
+def running_reduce_stream(stream: DataFrame) -> DataFrame:
+    """``seq, id, ts, vc``: the row's own ts and its key's running vc sum (bigint)."""
+    return stream.select("seq", "id", "ts", "vc").groupBy("id").applyInPandasWithState(
+        _reduce_fold, "seq long, id string, ts long, vc long", "total long, seen long",
+        "append", NO_TIMEOUT)
+
+
+# --- running arg-max of vc ----------------------------------------------------------------------
+
+def _max_by_fold(key, pdfs, state):
+    pdf = _gather(pdfs, "seq")
+    if pdf.empty:
+        return
+    n = len(pdf)
+    seq = pdf["seq"].to_numpy(dtype="int64")
+    vc = pdf["vc"].astype("float64").to_numpy()
+    has = ~np.isnan(vc)
+    if state.exists:
+        b_has, b_v, b_seq, b_id, b_ts = state.get
+    else:
+        b_has, b_v, b_seq, b_id, b_ts = False, 0, int(seq[0]), pdf["id"].iloc[0], pdf["ts"].iloc[0]
+        b_ts = None if pd.isna(b_ts) else int(b_ts)
+    # Best non-null value strictly before each row, starting from the carried state.
+    running = np.where(has, vc, -np.inf)
+    prev_best = np.maximum.accumulate(np.concatenate(([b_v if b_has else -np.inf], running)))[:-1]
+    new_best = has & (vc > prev_best)
+    idx = np.where(new_best, np.arange(n), -1)
+    winner = np.maximum.accumulate(idx)
+    ids = pdf["id"].to_numpy(dtype=object)
+    ts = pdf["ts"]
+    out_win = np.where(winner >= 0, seq[np.maximum(winner, 0)], b_seq)
+    win_pos = np.maximum(winner, 0)
+    out_id = np.where(winner >= 0, ids[win_pos], b_id)
+    ts_vals = ts.astype("float64").to_numpy()
+    out_ts = [b_ts if w < 0 else (None if np.isnan(ts_vals[w]) else int(ts_vals[w])) for w in winner]
+    out_vc = [(int(b_v) if b_has else None) if w < 0 else int(vc[w]) for w in winner]
+    last = winner[-1]
+    if last >= 0:
+        state.update((True, int(vc[last]), int(seq[last]), ids[last], out_ts[-1]))
+    else:
+        state.update((b_has, int(b_v), int(b_seq), b_id, b_ts))
+    yield pd.DataFrame({"seq": seq, "win_seq": out_win.astype("int64"), "id": out_id,
+                        "ts": _nullable_int(out_ts), "vc": pd.Series(out_vc, dtype="Int32")})
+
+
+def running_max_by_stream(stream: DataFrame) -> DataFrame:
+    """``seq, win_seq, id, ts, vc``: per record, its key's record with the largest vc so far
+    (earliest on ties; the key's first record while no vc is known)."""
+    return stream.select("seq", "id", "ts", "vc").groupBy("id").applyInPandasWithState(
+        _max_by_fold, "seq long, win_seq long, id string, ts long, vc int",
+        "has boolean, v long, win_seq long, id string, ts long", "append", NO_TIMEOUT)
+
+
+# --- tumbling count windows ---------------------------------------------------------------------
+
+def _count_window_fold(size):
+    def fold(key, pdfs, state):
+        pdf = _gather(pdfs, "seq")
+        if pdf.empty:
+            return
+        if state.exists:
+            seen, p_first, p_last, p_sum, p_nn = state.get
+        else:
+            seen, p_first, p_last, p_sum, p_nn = 0, None, None, 0, 0
+        # Rows still open in the current group come first, as carried aggregates.
+        row_no = seen + np.arange(1, len(pdf) + 1)
+        window_no = (row_no - 1) // size
+        pdf = pdf.assign(window_no=window_no, vc0=pdf["vc"].fillna(0).astype("int64"),
+                         nn=pdf["vc"].notna().astype("int64"))
+        g = pdf.groupby("window_no", sort=True).agg(
+            n=("seq", "size"), first_seq=("seq", "min"), last_seq=("seq", "max"),
+            s=("vc0", "sum"), nn=("nn", "sum")).reset_index()
+        open_window = seen // size
+        carried = seen % size
+        if carried:
+            m = g["window_no"] == open_window
+            g.loc[m, "n"] += carried
+            g.loc[m, "first_seq"] = p_first
+            g.loc[m, "s"] += p_sum
+            g.loc[m, "nn"] += p_nn
+        done = g[g["n"] == size]
+        tail = g[g["n"] < size]
+        new_seen = int(row_no[-1])
+        if len(tail):
+            t = tail.iloc[-1]
+            state.update((new_seen, int(t["first_seq"]), int(t["last_seq"]), int(t["s"]), int(t["nn"])))
+        else:
+            state.update((new_seen, None, None, 0, 0))
+        if len(done):
+            yield pd.DataFrame({
+                "id": [key[0]] * len(done),
+                "window_no": done["window_no"].astype("int64").to_numpy(),
+                "first_seq": done["first_seq"].astype("int64").to_numpy(),
+                "last_seq": done["last_seq"].astype("int64").to_numpy(),
+                "vc": _nullable_int(done["s"].where(done["nn"] > 0, None).to_numpy()),
+            })
+    return fold
+
+
+def count_window_stream(stream: DataFrame, size: int = 5) -> DataFrame:
+    """``id, window_no, first_seq, last_seq, vc``: one row per complete group of ``size``
+    consecutive records of a key; the open group waits in state."""
+    return stream.select("seq", "id", "vc").groupBy("id").applyInPandasWithState(
+        _count_window_fold(size), "id string, window_no long, first_seq long, last_seq long, vc long",
+        "seen long, first_seq long, last_seq long, s long, nn long", "append", NO_TIMEOUT)
+
+
+# --- running word counts ------------------------------------------------------------------------
+
+def _word_count_fold(key, pdfs, state):
+    pdf = _gather(pdfs, ["line_id", "pos"])
+    if pdf.empty:
+        return
+    before = state.get[0] if state.exists else 0
+    counts = before + np.arange(1, len(pdf) + 1, dtype="int64")
+    state.update((int(counts[-1]),))
+    word = key[0]
+    payload = [f"({word},{c})".encode("utf-8") for c in counts]
+    yield pd.DataFrame({"line_id": pdf["line_id"].astype("int64"), "pos": pdf["pos"].astype("int32"),
+                        "word": [word] * len(pdf), "count": counts, "payload": payload})
+
+
+def running_word_count_stream(tokens: DataFrame) -> DataFrame:
+    """``line_id, pos, word, count, payload`` for a stream of raw tokens in line order."""
+    return tokens.select("line_id", "pos", "word").groupBy("word").applyInPandasWithState(
+        _word_count_fold, "line_id long, pos int, word string, count long, payload binary",
+        "count long", "append", NO_TIMEOUT)
