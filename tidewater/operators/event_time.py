@@ -25,19 +25,20 @@ def event_time(df: DataFrame, ts: str = "ts", out: str = "event_time") -> DataFr
 
 
 def with_max_seen(df: DataFrame, order: str = "seq", ts: str = "ts", out: str = "max_seen_ts",
-                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, stats: DataFrame | None = None) -> DataFrame:
     """Drops rows with null ``ts`` and adds the largest ``ts`` of all earlier rows (null for the
-    first row)."""
+    first row).  ``stats`` may name the source table, to size blocks without computing ``df``."""
     rows = df.where(F.col(ts).isNotNull())
     return blocked_prefix(rows, [], [order], [Prefix(out, "max", F.col(ts))],
-                          rows_per_block=rows_per_block, inclusive=False)
+                          rows_per_block=rows_per_block, inclusive=False, stats=stats)
 
 
 def tumbling_with_lateness(df: DataFrame, size_seconds: int = 10, order: str = "seq",
-                           ts: str = "ts", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                           ts: str = "ts", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                           stats: DataFrame | None = None) -> DataFrame:
     """Rows with non-null ``ts`` plus ``window_start_s``, ``window_end_s``, ``max_seen_ts`` and
     ``late``."""
-    rows = with_max_seen(df, order, ts, rows_per_block=rows_per_block)
+    rows = with_max_seen(df, order, ts, rows_per_block=rows_per_block, stats=stats)
     start = seconds_window_start(F.col(ts), size_seconds)
     return (rows.withColumn("window_start_s", start)
             .withColumn("window_end_s", F.col("window_start_s") + size_seconds)
@@ -46,9 +47,10 @@ def tumbling_with_lateness(df: DataFrame, size_seconds: int = 10, order: str = "
 
 
 def kept_in_tumbling(df: DataFrame, size_seconds: int = 10, order: str = "seq", ts: str = "ts",
-                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                     stats: DataFrame | None = None) -> DataFrame:
     """Rows a zero-delay watermark keeps, with ``window_start`` and ``window_end`` timestamps."""
-    rows = tumbling_with_lateness(df, size_seconds, order, ts, rows_per_block)
+    rows = tumbling_with_lateness(df, size_seconds, order, ts, rows_per_block, stats)
     return (rows.where(~F.col("late"))
             .withColumn("window_start", F.timestamp_seconds("window_start_s"))
             .withColumn("window_end", F.timestamp_seconds("window_end_s"))

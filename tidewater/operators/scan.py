@@ -112,56 +112,66 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], specs: li
     ``block`` is a column monotone in ``order`` (see ``order_blocks``); without it each key is
     scanned as one block.  Null key values form a group of their own.  With no keys, the
     prefix runs over the whole table, which then must be given a block column.
+
+    The block summaries are grouped aggregates of the input with partial aggregation, so the
+    second use of the input shuffles one row per (key, block) and task, not the rows themselves.
     """
     key_col = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     order_struct = F.struct(*[F.col(o) for o in order])
-    upper = Window.currentRow if inclusive else -1
     base = df.withColumn(KEY, key_col).withColumn(BLOCK, block if block is not None else F.lit(0))
 
-    local_w = (Window.partitionBy(KEY, BLOCK).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, upper))
+    frame = Window.partitionBy(KEY, BLOCK).orderBy(*order)
+    upto = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_row = frame.rowsBetween(Window.unboundedPreceding, -1)
     local = base
     for s in specs:
-        local = local.withColumn(f"__l_{s.name}", _local(s.kind, s.value, order_struct).over(local_w))
+        local = local.withColumn(f"__i_{s.name}", _local(s.kind, s.value, order_struct).over(upto))
+        if not inclusive:
+            local = local.withColumn(f"__l_{s.name}",
+                                     _local(s.kind, s.value, order_struct).over(before_row))
+    own = (lambda name: f"__i_{name}") if inclusive else (lambda name: f"__l_{name}")
 
     if block is None:
         out = local
         for s in specs:
-            out = out.withColumn(s.name, _finish(s.kind, F.col(f"__l_{s.name}")))
+            out = out.withColumn(s.name, _finish(s.kind, F.col(own(s.name))))
     else:
         summary = base.groupBy(KEY, BLOCK).agg(
-            *[_local(s.kind, s.value, order_struct).alias(f"__b_{s.name}") for s in specs])
+            *[_local(s.kind, s.value, order_struct).alias(s.name) for s in specs])
+        last = summary.select(KEY, BLOCK, F.struct(*[F.col(s.name) for s in specs]).alias("__last"))
         before = (Window.partitionBy(KEY).orderBy(BLOCK)
                   .rowsBetween(Window.unboundedPreceding, -1))
-        carry = summary.select(
+        carry = last.select(
             F.col(KEY).alias("__c_key"), F.col(BLOCK).alias("__c_block"),
-            *[_merge(s.kind, F.col(f"__b_{s.name}")).over(before).alias(f"__c_{s.name}")
+            *[_merge(s.kind, F.col("__last")[s.name]).over(before).alias(f"__c_{s.name}")
               for s in specs])
         joined = local.join(
             carry, (local[KEY] == carry["__c_key"]) & (local[BLOCK] == carry["__c_block"]), "left")
         out = joined
         for s in specs:
             out = out.withColumn(
-                s.name, _finish(s.kind, _combine(s.kind, F.col(f"__c_{s.name}"), F.col(f"__l_{s.name}"))))
+                s.name, _finish(s.kind, _combine(s.kind, F.col(f"__c_{s.name}"), F.col(own(s.name)))))
     drop = [KEY, BLOCK, "__c_key", "__c_block"]
     for s in specs:
-        drop += [f"__l_{s.name}", f"__c_{s.name}"]
-    return out.drop(*drop)
+        drop += [f"__i_{s.name}", f"__l_{s.name}", f"__c_{s.name}"]
+    return out.drop(*[c for c in drop if c in out.columns])
 
 
 def blocked_prefix(df: DataFrame, keys: list[str], order: list[str], specs: list[Prefix],
                    block_col: str | None = None, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                   inclusive: bool = True) -> DataFrame:
+                   inclusive: bool = True, stats: DataFrame | None = None) -> DataFrame:
     """``prefix_aggregate`` with blocks cut along one order column (default: the first).
 
     When ``block_col`` is not the first order column, the order columns before it become part
     of the block, which keeps blocks monotone in the full order (for example blocks of offsets
-    within each topic partition for the order ``(partition, offset)``).  A single block skips
-    the carry-in join altogether.  Without keys the scan always uses blocks, so the whole table
-    never lands in one partition.
+    within each topic partition for the order ``(partition, offset)``).  Block widths come from
+    the range and row count of ``block_col`` in ``stats`` (default: ``df`` itself); pass the
+    source table when ``df`` is expensive to compute, with ``rows_per_block`` counted in its
+    rows.  A single block skips the carry-in join altogether.  Without keys the scan always uses
+    blocks, so the whole table never lands in one partition.
     """
     block_col = block_col or order[0]
-    block, n = order_blocks(df, block_col, rows_per_block)
+    block, n = order_blocks(stats if stats is not None else df, block_col, rows_per_block)
     leading = order[:order.index(block_col)]
     if leading:
         block = F.struct(*[F.col(c) for c in leading], block.alias("__b"))

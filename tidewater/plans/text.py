@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import approx, words
+
+# Blocks of the running word counts, counted in source rows (documents or lines) so that the
+# block boundaries come from a scan of the small source rather than of the exploded tokens.
+DOCUMENTS_PER_BLOCK = 2048
+LINES_PER_BLOCK = 1 << 16
 from tidewater.session import use_utc
 from tidewater.sources.tables import documents, text_lines
 
@@ -34,9 +39,11 @@ def documents_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def documents_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw token of every document line with its word's running count."""
     use_utc(spark)
-    lines = words.document_lines(documents(spark, folder), "text", ["doc_id"])
+    docs = documents(spark, folder)
+    lines = words.document_lines(docs, "text", ["doc_id"])
     tokens = words.raw_words(lines, "line", ["doc_id", "line_no"])
-    counted = words.running_word_counts(tokens, ["doc_id", "line_no", "pos"])
+    counted = words.running_word_counts(tokens, ["doc_id", "line_no", "pos"],
+                                        rows_per_block=DOCUMENTS_PER_BLOCK, stats=docs)
     return counted.select("doc_id", F.col("line_no").cast("int").alias("line_no"),
                           F.col("pos").cast("int").alias("pos"), "word", "count")
 
@@ -44,8 +51,10 @@ def documents_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def running_raw_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw token of every line (in line order) with its word's running count and its
     ``(word,count)`` payload bytes."""
-    tokens = words.raw_words(_text(spark, folder), "value", ["line_id"])
-    counted = words.running_word_counts(tokens, ["line_id", "pos"])
+    src = _text(spark, folder)
+    tokens = words.raw_words(src, "value", ["line_id"])
+    counted = words.running_word_counts(tokens, ["line_id", "pos"], rows_per_block=LINES_PER_BLOCK,
+                                        stats=src)
     return counted.select("line_id", F.col("pos").cast("int").alias("pos"), "word", "count",
                           "payload")
 
