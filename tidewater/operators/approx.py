@@ -19,8 +19,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(c: Column | str, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated number of distinct non-null values.
+
+    The sketch skips empty strings, so every value is fed with a one-character prefix: the empty
+    string then counts like any other value, and distinct values stay distinct.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("bigint")
+    keyed = F.concat(F.lit("v"), col.cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_k)).cast("bigint")
 
 
 def approx_quantiles(c: Column | str, quantiles: list[float],
