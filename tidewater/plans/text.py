@@ -121,3 +121,17 @@ SELECT doc_id, line_no, pos, word,
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
 FROM t
 """
+
+
+def word_count_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Counts normalised words over the lines of text files and writes ``(word,count)`` lines.
+
+    Returns the counts read back from the written files.
+    """
+    from tidewater.functions.formatting import pair_line
+    from tidewater.sinks.files import write_lines
+    from tidewater.sources.files import read_lines
+
+    counts = words.word_counts(read_lines(spark, input_path))
+    write_lines(counts, pair_line("word", "count"), output_path)
+    return spark.read.option("lineSep", "\n").text(output_path)

@@ -112,3 +112,9 @@ class RollingArchive:
                 continue
             fs.mkdirs(target_dir)
             fs.rename(src, target)
+
+
+def write_lines(df: DataFrame, line: Column, out_dir: str) -> str:
+    """UTF-8 text files with one line (followed by LF) per row."""
+    df.select(line.alias("value")).write.mode("overwrite").option("lineSep", LINE_SEPARATOR).text(out_dir)
+    return out_dir
