@@ -17,7 +17,7 @@ tasks in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import DEFAULT_ROWS_PER_BLOCK, Prefix, blocked_prefix
@@ -44,23 +44,39 @@ def running_max(df: DataFrame, key: str = "id", order: str = "seq", value: str =
     return out.select(order, key, F.col("__first").alias(carry), F.col("__max").alias(value))
 
 
+# Rank of a reading for the running arg-max, as one 97-bit decimal: "has a value" above the value
+# (offset to be non-negative) above the reversed arrival order.  A larger rank is a better
+# record; any value beats none, and among equal values the earlier arrival wins.
+_TWO_64 = 18446744073709551616
+_TWO_96 = 79228162514264337593543950336
+_TWO_31 = 2147483648
+_MAX_LONG = 9223372036854775807
+
+
+def arg_max_rank(value: str, order: str) -> Column:
+    return F.expr(
+        f"CAST(CASE WHEN `{value}` IS NULL THEN 0 ELSE 1 END AS DECIMAL(38,0)) * {_TWO_96}"
+        f" + (CAST(coalesce(`{value}`, 0) AS DECIMAL(38,0)) + {_TWO_31}) * {_TWO_64}"
+        f" + ({_MAX_LONG} - CAST(`{order}` AS DECIMAL(38,0)))")
+
+
 def running_max_by(df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc",
                    fields: tuple[str, ...] = ("ts",),
                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """For every row, the record with the largest ``value`` so far in its key.
 
-    The winner is the maximum of ``struct(value, -order)``: a null value sorts below every
-    number, so until the key has a non-null value the winner is its first row, and among equal
-    values the earliest row wins.  Output: ``order, win_<order>, key, *fields, value``.
+    A null value ranks below every number, so until the key has a non-null value the winner is
+    its first row, and among equal values the earliest row wins.  The winner's key is the row's
+    own key.  Output: ``order, win_<order>, key, *fields, value``.
     """
-    rank = F.struct(F.col(value).alias("v"), (-F.col(order)).alias("neg_order"),
-                    F.col(order).alias("o"), F.col(key).alias("k"),
-                    *[F.col(f).alias(f"f_{f}") for f in fields])
-    out = blocked_prefix(df.select(order, key, value, *fields), [key], [order],
-                         [Prefix("__best", "max", rank)], rows_per_block=rows_per_block)
-    best = F.col("__best")
-    return out.select(order, best["o"].alias(f"win_{order}"), best["k"].alias(key),
-                      *[best[f"f_{f}"].alias(f) for f in fields], best["v"].alias(value))
+    rank = arg_max_rank(value, order)
+    specs = [Prefix("__win", "argmax", F.col(order), rank),
+             Prefix("__v", "argmax", F.col(value), rank)]
+    specs += [Prefix(f"__f_{f}", "argmax", F.col(f), rank) for f in fields]
+    out = blocked_prefix(df.select(order, key, value, *fields), [key], [order], specs,
+                         rows_per_block=rows_per_block)
+    return out.select(order, F.col("__win").alias(f"win_{order}"), key,
+                      *[F.col(f"__f_{f}").alias(f) for f in fields], F.col("__v").alias(value))
 
 
 def running_reduce(df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc",

@@ -39,53 +39,79 @@ BLOCK = "__scan_block"
 class Prefix:
     """One running aggregate: output column ``name`` = ``kind`` of ``value`` over the prefix.
 
-    Kinds: ``sum`` and ``count`` (of non-null values), ``max`` and ``min`` (of any orderable
-    value, structs included; nulls are skipped), ``first`` and ``last`` (the value on the
-    earliest or latest row of the prefix in scan order, even when that value is null).
+    Kinds: ``sum`` and ``count`` (of non-null values); ``max`` and ``min`` (nulls skipped);
+    ``first`` and ``last`` (the value on the earliest or latest row of the prefix in scan order,
+    even when that value is null); ``argmax`` (the value on the row with the largest ``rank``,
+    which must be non-null and unique within a key).
+
+    Values and ranks of primitive or decimal types keep every aggregate hash-based; struct
+    values or multi-column orders still work but fall back to sort-based aggregation.
     """
 
     name: str
     kind: str
     value: Column
+    rank: Column | None = None
 
 
-def _local(kind: str, value: Column, order_struct: Column | None) -> Column:
+def _parts(spec: Prefix, order: list[str]):
+    """``(value_agg, rank_agg or None, pick)`` for one spec; ``pick`` is max/min for arg kinds."""
+    kind, value = spec.kind, spec.value
     if kind == "sum":
-        return F.sum(value)
+        return F.sum, None, None
     if kind == "count":
-        return F.count(value)
+        return F.count, None, None
     if kind == "max":
-        return F.max(value)
+        return F.max, None, None
     if kind == "min":
-        return F.min(value)
-    if kind == "first":
-        return F.min(F.struct(order_struct.alias("o"), value.alias("v")))
-    if kind == "last":
-        return F.max(F.struct(order_struct.alias("o"), value.alias("v")))
+        return F.min, None, None
+    if kind in ("first", "last", "argmax"):
+        if kind == "argmax":
+            rank = spec.rank
+        elif len(order) == 1:
+            rank = F.col(order[0])
+        else:
+            rank = F.struct(*[F.col(o) for o in order])
+        pick = "min" if kind == "first" else "max"
+        return pick, rank, pick
     raise ValueError(f"unknown prefix kind {kind!r}")
 
 
-def _merge(kind: str, summary: Column) -> Column:
+def _value_agg(spec: Prefix, order: list[str], value: Column, rank: Column | None) -> Column:
+    agg, _, pick = _parts(spec, order)
+    if pick is None:
+        return agg(value)
+    return F.min_by(value, rank) if pick == "min" else F.max_by(value, rank)
+
+
+def _rank_agg(pick: str, rank: Column) -> Column:
+    return F.min(rank) if pick == "min" else F.max(rank)
+
+
+def _merge(spec: Prefix, order: list[str], value: Column, rank: Column | None) -> Column:
     """Aggregate of per-block summaries over earlier blocks."""
-    if kind in ("sum", "count"):
-        return F.sum(summary)
-    if kind in ("max", "last"):
-        return F.max(summary)
-    return F.min(summary)
+    agg, _, pick = _parts(spec, order)
+    if pick is not None:
+        return F.min_by(value, rank) if pick == "min" else F.max_by(value, rank)
+    if spec.kind in ("sum", "count"):
+        return F.sum(value)
+    return agg(value)
 
 
-def _combine(kind: str, carry: Column, local: Column) -> Column:
+def _combine(spec: Prefix, order: list[str], carry: Column, local: Column,
+             carry_rank: Column | None, local_rank: Column | None) -> Column:
+    kind = spec.kind
     if kind == "sum":
         return F.coalesce(carry + local, local, carry)
     if kind == "count":
         return F.coalesce(carry, F.lit(0)) + local
-    if kind in ("max", "last"):
+    if kind == "max":
         return F.greatest(carry, local)
-    return F.least(carry, local)
-
-
-def _finish(kind: str, value: Column) -> Column:
-    return value["v"] if kind in ("first", "last") else value
+    if kind == "min":
+        return F.least(carry, local)
+    _, _, pick = _parts(spec, order)
+    earlier_wins = carry_rank < local_rank if pick == "min" else carry_rank > local_rank
+    return F.when(local_rank.isNull() | earlier_wins, carry).otherwise(local)
 
 
 def order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK):
@@ -117,43 +143,54 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], specs: li
     second use of the input shuffles one row per (key, block) and task, not the rows themselves.
     """
     key_col = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    order_struct = F.struct(*[F.col(o) for o in order])
+    upper = Window.currentRow if inclusive else -1
     base = df.withColumn(KEY, key_col).withColumn(BLOCK, block if block is not None else F.lit(0))
+    ranks = {s.name: _parts(s, order)[1] for s in specs}
+    picks = {s.name: _parts(s, order)[2] for s in specs}
 
-    frame = Window.partitionBy(KEY, BLOCK).orderBy(*order)
-    upto = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_row = frame.rowsBetween(Window.unboundedPreceding, -1)
-    local = base
+    w = (Window.partitionBy(KEY, BLOCK).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, upper))
+    # All window expressions in one projection: one Window operator over one sort.
+    local_cols = []
     for s in specs:
-        local = local.withColumn(f"__i_{s.name}", _local(s.kind, s.value, order_struct).over(upto))
-        if not inclusive:
-            local = local.withColumn(f"__l_{s.name}",
-                                     _local(s.kind, s.value, order_struct).over(before_row))
-    own = (lambda name: f"__i_{name}") if inclusive else (lambda name: f"__l_{name}")
+        local_cols.append(_value_agg(s, order, s.value, ranks[s.name]).over(w).alias(f"__l_{s.name}"))
+        if ranks[s.name] is not None:
+            local_cols.append(_rank_agg(picks[s.name], ranks[s.name]).over(w).alias(f"__lr_{s.name}"))
+    local = base.select("*", *local_cols)
 
     if block is None:
         out = local
         for s in specs:
-            out = out.withColumn(s.name, _finish(s.kind, F.col(own(s.name))))
+            out = out.withColumn(s.name, F.col(f"__l_{s.name}"))
     else:
-        summary = base.groupBy(KEY, BLOCK).agg(
-            *[_local(s.kind, s.value, order_struct).alias(s.name) for s in specs])
-        last = summary.select(KEY, BLOCK, F.struct(*[F.col(s.name) for s in specs]).alias("__last"))
+        sums = []
+        for s in specs:
+            sums.append(_value_agg(s, order, s.value, ranks[s.name]).alias(f"__b_{s.name}"))
+            if ranks[s.name] is not None:
+                sums.append(_rank_agg(picks[s.name], ranks[s.name]).alias(f"__br_{s.name}"))
+        summary = base.groupBy(KEY, BLOCK).agg(*sums)
         before = (Window.partitionBy(KEY).orderBy(BLOCK)
                   .rowsBetween(Window.unboundedPreceding, -1))
-        carry = last.select(
-            F.col(KEY).alias("__c_key"), F.col(BLOCK).alias("__c_block"),
-            *[_merge(s.kind, F.col("__last")[s.name]).over(before).alias(f"__c_{s.name}")
-              for s in specs])
+        carry_cols = [F.col(KEY).alias("__c_key"), F.col(BLOCK).alias("__c_block")]
+        for s in specs:
+            rank = F.col(f"__br_{s.name}") if ranks[s.name] is not None else None
+            carry_cols.append(_merge(s, order, F.col(f"__b_{s.name}"), rank)
+                              .over(before).alias(f"__c_{s.name}"))
+            if rank is not None:
+                carry_cols.append(_rank_agg(picks[s.name], rank).over(before).alias(f"__cr_{s.name}"))
+        carry = summary.select(*carry_cols)
         joined = local.join(
             carry, (local[KEY] == carry["__c_key"]) & (local[BLOCK] == carry["__c_block"]), "left")
         out = joined
         for s in specs:
-            out = out.withColumn(
-                s.name, _finish(s.kind, _combine(s.kind, F.col(f"__c_{s.name}"), F.col(own(s.name)))))
+            has_rank = ranks[s.name] is not None
+            out = out.withColumn(s.name, _combine(
+                s, order, F.col(f"__c_{s.name}"), F.col(f"__l_{s.name}"),
+                F.col(f"__cr_{s.name}") if has_rank else None,
+                F.col(f"__lr_{s.name}") if has_rank else None))
     drop = [KEY, BLOCK, "__c_key", "__c_block"]
     for s in specs:
-        drop += [f"__i_{s.name}", f"__l_{s.name}", f"__c_{s.name}"]
+        drop += [f"__l_{s.name}", f"__lr_{s.name}", f"__c_{s.name}", f"__cr_{s.name}"]
     return out.drop(*[c for c in drop if c in out.columns])
 
 
