@@ -123,23 +123,24 @@ def count_window_sliding(df: DataFrame, size: int = 5, slide: int = 2, key: str
                          rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Fires on every ``slide``-th row of a key with the sum over its last ``size`` rows.
 
-    Early windows are short: ``count = min(size, row_no)``.  The window sum is the difference of
-    two running prefixes, looked up with an equi-join on (key, row_no - size), so no key is ever
-    gathered in one task.  Output: ``key, row_no, order, count, value``.
+    Early windows are short: ``count = min(size, row_no)``.  Each row is sent to the windows that
+    contain it (the firing rows ``r`` with ``r % slide == 0`` and ``row_no <= r < row_no + size``,
+    at most ``ceil(size / slide)`` of them) and the windows are summed with a grouped aggregate,
+    so no key is gathered in one task and the rows are read once.  A window exists when its
+    firing row does.  Output: ``key, row_no, order, count, value``.
     """
     rows = numbered(df.select(key, order, value), key, order, value, rows_per_block)
-    rows = rows.withColumn("__k", F.struct(key))
-    fire = rows.where(F.col("row_no") % slide == 0).alias("f")
-    back = rows.select(F.col("__k").alias("__bk"), (F.col("row_no") + size).alias("__brow"),
-                       F.col("sum_to").alias("__bsum"), F.col("nonnull_to").alias("__bnn"))
-    joined = fire.join(back, (fire["__k"] == back["__bk"]) & (fire["row_no"] == back["__brow"]),
-                       "left")
-    nonnull = F.col("nonnull_to") - F.coalesce(F.col("__bnn"), F.lit(0))
-    total = F.col("sum_to") - F.coalesce(F.col("__bsum"), F.lit(0))
-    return joined.select(
-        F.col(key), F.col("row_no"), F.col(order),
-        F.least(F.col("row_no"), F.lit(size)).cast("bigint").alias("count"),
-        F.when(nonnull > 0, total).alias(value))
+    j = F.col("row_no")
+    first = F.ceil(j / slide).cast("bigint") * slide
+    fires = F.sequence(first, j + (size - 1), F.lit(slide).cast("bigint"))
+    spread = rows.select(key, order, value, j, F.explode(
+        F.filter(fires, lambda r: r >= j)).alias("__r"))
+    grouped = spread.groupBy(key, "__r").agg(
+        F.max(F.when(F.col("row_no") == F.col("__r"), F.col(order))).alias(order),
+        F.sum(F.col(value).cast("bigint")).alias(value))
+    return grouped.where(F.col(order).isNotNull()).select(
+        key, F.col("__r").alias("row_no"), order,
+        F.least(F.col("__r"), F.lit(size)).cast("bigint").alias("count"), value)
 
 
 def every_nth_running_sum(df: DataFrame, n: int = 5, key: str = "id", order: str = "seq",
