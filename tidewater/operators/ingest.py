@@ -20,8 +20,15 @@ OUTCOME_VALID = "valid"
 OUTCOME_QUARANTINED = "quarantined"
 
 
-def dedup_deliveries(lines: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per ``key``; rows sharing a key are copies of one delivery."""
+def dedup_deliveries(lines: DataFrame, key: str = "seq", whole_row_copies: bool = True) -> DataFrame:
+    """One row per ``key``; rows sharing a key are copies of one delivery.
+
+    When a repeated delivery repeats the whole row (as a re-sent landed line does), removing
+    equal rows is the same thing and runs as a hash aggregate on all columns, combining copies
+    before the shuffle; otherwise one arbitrary row per key is kept.
+    """
+    if whole_row_copies:
+        return lines.distinct()
     return lines.dropDuplicates([key])
 
 
