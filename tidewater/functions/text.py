@@ -40,10 +40,17 @@ def normalized_tokens(c) -> Column:
     return F.filter(parts, lambda t: F.length(t) > 0)
 
 
-def raw_tokens(c) -> Column:
-    """Array of case-preserving tokens split at each whitespace character (see module doc)."""
+def trim_trailing_whitespace(c) -> Column:
+    return F.regexp_replace(_col(c), TRAILING_WHITESPACE, "")
+
+
+def raw_tokens(c, trimmed: Column | None = None) -> Column:
+    """Array of case-preserving tokens split at each whitespace character (see module doc).
+
+    ``trimmed`` may pass the line with trailing whitespace already cut, computed once upstream.
+    """
     line = _col(c)
-    trimmed = F.regexp_replace(line, TRAILING_WHITESPACE, "")
+    trimmed = trim_trailing_whitespace(line) if trimmed is None else trimmed
     return (
         F.when(line.isNull(), F.lit(None))
         .when(line == "", F.array(F.lit("")))

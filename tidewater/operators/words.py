@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.formatting import pair_line
 from tidewater.functions.codec import encode_utf8
-from tidewater.functions.text import lines_of, normalized_tokens, raw_tokens
+from tidewater.functions.text import lines_of, normalized_tokens, raw_tokens, trim_trailing_whitespace
 from tidewater.operators.scan import DEFAULT_ROWS_PER_BLOCK, Prefix, blocked_prefix
 
 
@@ -31,7 +31,11 @@ def word_counts(df: DataFrame, text: str = "value", by: list[str] | None = None)
 
 def raw_words(df: DataFrame, text: str = "value", keep: list[str] | None = None) -> DataFrame:
     """One row per raw token: ``*keep, pos, word`` with ``pos`` 0-based within the line."""
-    return df.select(*(keep or []), F.posexplode(raw_tokens(text)).alias("pos", "word"))
+    keep = keep or []
+    trimmed = df.select(*keep, F.col(text).alias("__line"),
+                        trim_trailing_whitespace(text).alias("__trimmed"))
+    return trimmed.select(*keep, F.posexplode(raw_tokens("__line", F.col("__trimmed")))
+                          .alias("pos", "word"))
 
 
 def document_lines(df: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
