@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
@@ -172,17 +173,25 @@ def _word_count_fold(key, pdfs, state):
     pdf = _gather(pdfs, ["line_id", "pos"])
     if pdf.empty:
         return
-    before = state.get[0] if state.exists else 0
-    counts = before + np.arange(1, len(pdf) + 1, dtype="int64")
-    state.update((int(counts[-1]),))
-    word = key[0]
-    payload = [f"({word},{c})".encode("utf-8") for c in counts]
-    yield pd.DataFrame({"line_id": pdf["line_id"].astype("int64"), "pos": pdf["pos"].astype("int32"),
-                        "word": [word] * len(pdf), "count": counts, "payload": payload})
-
-
-def running_word_count_stream(tokens: DataFrame) -> DataFrame:
-    """``line_id, pos, word, count, payload`` for a stream of raw tokens in line order."""
-    return tokens.select("line_id", "pos", "word").groupBy("word").applyInPandasWithState(
+    counts = dict(state.get[0]) if state.exists else {}
+    before = pdf["word"].map(counts).fillna(0).astype("int64")
+    pdf["count"] = before + pdf.groupby("word", sort=False).cumcount().astype("int64") + 1
+    counts.update(pdf.groupby("word", sort=False)["count"].max().to_dict())
+    state.update((counts,))
+    pdf["payload"] = ("(" + pdf["word"] + "," + pdf["count"].astype(str) + ")").str.encode("utf-8")
+    yield pdf[["line_id", "pos", "word", "count", "payload"]].astype({"pos": "int32"})
+
+
+def running_word_count_stream(tokens: DataFrame, buckets: int = 64) -> DataFrame:
+    """``line_id, pos, word, count, payload`` for a stream of raw tokens in line order.
+
+    Words are grouped into ``buckets`` hash buckets; each bucket keeps a map of its words'
+    counts in state, so a micro-batch makes one call per bucket instead of one per distinct
+    word.  Raise ``buckets`` with the vocabulary: a bucket's map is rewritten whenever one of its
+    words occurs in a batch.
+    """
+    bucketed = tokens.select("line_id", "pos", "word",
+                             F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("__bucket"))
+    return bucketed.groupBy("__bucket").applyInPandasWithState(
         _word_count_fold, "line_id long, pos int, word string, count long, payload binary",
-        "count long", "append", NO_TIMEOUT)
+        "counts map<string,bigint>", "append", NO_TIMEOUT)
