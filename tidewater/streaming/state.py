@@ -1,15 +1,17 @@
 """Per-record keyed folds on streams, with state kept across micro-batches.
 
 A streaming aggregate in update mode emits one row per key per micro-batch; these operators
-emit one row per *input record*, like their table counterparts in ``operators.running``.  Each
-runs as ``groupBy(key).applyInPandasWithState``: for every key present in a micro-batch, all of
-its rows of that batch are gathered, sorted by the arrival column and folded, vectorised with
-pandas, on top of the key's state from earlier batches.  Batches must arrive in arrival order
-(as a replayed landing folder or a keyed topic partition does); where the batch cuts fall does
-not change the result.  Null keys form a key of their own, as on tables.
-
-State per key is a handful of scalars, stored in the checkpointed state store, so a restarted
-query continues exactly where the last committed batch left off.
+emit one row per *input record*, like their table counterparts in ``operators.running``.  They
+run as ``applyInPandasWithState`` over hash buckets of the key: each bucket's rows of a
+micro-batch are gathered, sorted by the arrival column and folded per key, vectorised with
+pandas, on top of that key's state from earlier batches.  A bucket's state is a map from key to
+the key's few running scalars, so a micro-batch costs one call per bucket rather than one per
+key.  Batches must arrive in arrival order (as a replayed landing folder or a keyed topic
+partition does); where the batch cuts fall does not change the result.  Null keys form a key of
+their own, as on tables.
+
+State lives in the checkpointed state store, so a restarted query continues exactly where the
+last committed batch left off.
 """
 
 from __future__ import annotations
@@ -18,18 +20,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-NO_TIMEOUT = GroupStateTimeout.NoTimeout
-
 from tidewater.shipping import ship_by_value
 
 ship_by_value(__name__)
 
+NO_TIMEOUT = GroupStateTimeout.NoTimeout
+DEFAULT_BUCKETS = 64
+STATE_KEY = "__state_key"
 
-def _gather(pdfs: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
+
+def _gather(pdfs: Iterator[pd.DataFrame], order) -> pd.DataFrame:
     frames = [p for p in pdfs if len(p)]
     if not frames:
         return pd.DataFrame()
@@ -37,134 +41,146 @@ def _gather(pdfs: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
     return pdf.sort_values(order, kind="stable").reset_index(drop=True)
 
 
-def _nullable_int(values) -> pd.Series:
-    return pd.Series(values, dtype="Int64")
+def _nullable_int(values, dtype="Int64") -> pd.Series:
+    return pd.Series(values, dtype=dtype)
+
+
+def state_key(key: str) -> Column:
+    """Text that identifies a key value in a state map; a null key gets its own marker."""
+    return F.coalesce(F.concat(F.lit("v"), F.col(key).cast("string")), F.lit("n"))
+
+
+def bucketed_fold(stream: DataFrame, key: str, order: str, columns: list[str], fold_key,
+                  output_schema: str, key_state_schema: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Runs ``fold_key(rows, state) -> (output or None, new_state)`` for every key of every
+    micro-batch, with ``rows`` the key's rows of the batch in ``order`` and ``state`` the tuple
+    the key's previous fold returned (None for a new key)."""
+    rows = stream.select(*columns, state_key(key).alias(STATE_KEY),
+                         F.pmod(F.xxhash64(state_key(key)), F.lit(buckets)).alias("__bucket"))
+
+    def fold(bucket, pdfs, state):
+        pdf = _gather(pdfs, order)
+        if pdf.empty:
+            return
+        states = dict(state.get[0]) if state.exists else {}
+        outputs = []
+        for k, group in pdf.groupby(STATE_KEY, sort=False):
+            previous = states.get(k)
+            out, states[k] = fold_key(group.reset_index(drop=True),
+                                      None if previous is None else tuple(previous))
+            if out is not None and len(out):
+                outputs.append(out)
+        state.update((states,))
+        if outputs:
+            yield pd.concat(outputs, ignore_index=True)
+
+    return rows.groupBy("__bucket").applyInPandasWithState(
+        fold, output_schema, f"keys map<string,struct<{key_state_schema}>>", "append", NO_TIMEOUT)
 
 
 # --- running reduce: latest ts, running vc sum --------------------------------------------------
 
-def _reduce_fold(key, pdfs, state):
-    pdf = _gather(pdfs, "seq")
-    if pdf.empty:
-        return
-    total, seen = state.get if state.exists else (0, 0)
+def _reduce_key(pdf, st):
+    total, seen = st if st is not None else (0, 0)
     vc = pdf["vc"]
     sums = total + vc.fillna(0).astype("int64").cumsum()
     seen_to = seen + vc.notna().astype("int64").cumsum()
-    state.update((int(sums.iloc[-1]), int(seen_to.iloc[-1])))
-    yield pd.DataFrame({
-        "seq": pdf["seq"].astype("int64"),
-        "id": pdf["id"],
-        "ts": _nullable_int(pdf["ts"]),
-        "vc": _nullable_int(sums.where(seen_to > 0, None)),
-    })
+    out = pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": pdf["id"],
+                        "ts": _nullable_int(pdf["ts"]),
+                        "vc": _nullable_int(sums.where(seen_to > 0, None))})
+    return out, (int(sums.iloc[-1]), int(seen_to.iloc[-1]))
 
 
-def running_reduce_stream(stream: DataFrame) -> DataFrame:
+def running_reduce_stream(stream: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``seq, id, ts, vc``: the row's own ts and its key's running vc sum (bigint)."""
-    return stream.select("seq", "id", "ts", "vc").groupBy("id").applyInPandasWithState(
-        _reduce_fold, "seq long, id string, ts long, vc long", "total long, seen long",
-        "append", NO_TIMEOUT)
+    return bucketed_fold(stream, "id", "seq", ["seq", "id", "ts", "vc"], _reduce_key,
+                         "seq long, id string, ts long, vc long", "total:bigint,seen:bigint", buckets)
 
 
 # --- running arg-max of vc ----------------------------------------------------------------------
 
-def _max_by_fold(key, pdfs, state):
-    pdf = _gather(pdfs, "seq")
-    if pdf.empty:
-        return
+def _max_by_key(pdf, st):
     n = len(pdf)
     seq = pdf["seq"].to_numpy(dtype="int64")
     vc = pdf["vc"].astype("float64").to_numpy()
     has = ~np.isnan(vc)
-    if state.exists:
-        b_has, b_v, b_seq, b_id, b_ts = state.get
+    if st is not None:
+        b_has, b_v, b_seq, b_id, b_ts = st
     else:
-        b_has, b_v, b_seq, b_id, b_ts = False, 0, int(seq[0]), pdf["id"].iloc[0], pdf["ts"].iloc[0]
-        b_ts = None if pd.isna(b_ts) else int(b_ts)
+        first_ts = pdf["ts"].iloc[0]
+        b_has, b_v, b_seq, b_id = False, 0, int(seq[0]), pdf["id"].iloc[0]
+        b_ts = None if pd.isna(first_ts) else int(first_ts)
     # Best non-null value strictly before each row, starting from the carried state.
     running = np.where(has, vc, -np.inf)
     prev_best = np.maximum.accumulate(np.concatenate(([b_v if b_has else -np.inf], running)))[:-1]
     new_best = has & (vc > prev_best)
-    idx = np.where(new_best, np.arange(n), -1)
-    winner = np.maximum.accumulate(idx)
+    winner = np.maximum.accumulate(np.where(new_best, np.arange(n), -1))
     ids = pdf["id"].to_numpy(dtype=object)
-    ts = pdf["ts"]
-    out_win = np.where(winner >= 0, seq[np.maximum(winner, 0)], b_seq)
-    win_pos = np.maximum(winner, 0)
-    out_id = np.where(winner >= 0, ids[win_pos], b_id)
-    ts_vals = ts.astype("float64").to_numpy()
+    ts_vals = pdf["ts"].astype("float64").to_numpy()
+    pos = np.maximum(winner, 0)
+    out_win = np.where(winner >= 0, seq[pos], b_seq)
+    out_id = np.where(winner >= 0, ids[pos], b_id)
     out_ts = [b_ts if w < 0 else (None if np.isnan(ts_vals[w]) else int(ts_vals[w])) for w in winner]
     out_vc = [(int(b_v) if b_has else None) if w < 0 else int(vc[w]) for w in winner]
     last = winner[-1]
-    if last >= 0:
-        state.update((True, int(vc[last]), int(seq[last]), ids[last], out_ts[-1]))
-    else:
-        state.update((b_has, int(b_v), int(b_seq), b_id, b_ts))
-    yield pd.DataFrame({"seq": seq, "win_seq": out_win.astype("int64"), "id": out_id,
-                        "ts": _nullable_int(out_ts), "vc": pd.Series(out_vc, dtype="Int32")})
+    new_state = ((True, int(vc[last]), int(seq[last]), ids[last], out_ts[-1]) if last >= 0
+                 else (b_has, int(b_v), int(b_seq), b_id, b_ts))
+    out = pd.DataFrame({"seq": seq, "win_seq": out_win.astype("int64"), "id": out_id,
+                        "ts": _nullable_int(out_ts), "vc": _nullable_int(out_vc, "Int32")})
+    return out, new_state
 
 
-def running_max_by_stream(stream: DataFrame) -> DataFrame:
+def running_max_by_stream(stream: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``seq, win_seq, id, ts, vc``: per record, its key's record with the largest vc so far
     (earliest on ties; the key's first record while no vc is known)."""
-    return stream.select("seq", "id", "ts", "vc").groupBy("id").applyInPandasWithState(
-        _max_by_fold, "seq long, win_seq long, id string, ts long, vc int",
-        "has boolean, v long, win_seq long, id string, ts long", "append", NO_TIMEOUT)
+    return bucketed_fold(stream, "id", "seq", ["seq", "id", "ts", "vc"], _max_by_key,
+                         "seq long, win_seq long, id string, ts long, vc int",
+                         "has:boolean,v:bigint,win_seq:bigint,id:string,ts:bigint", buckets)
 
 
 # --- tumbling count windows ---------------------------------------------------------------------
 
-def _count_window_fold(size):
-    def fold(key, pdfs, state):
-        pdf = _gather(pdfs, "seq")
-        if pdf.empty:
-            return
-        if state.exists:
-            seen, p_first, p_last, p_sum, p_nn = state.get
-        else:
-            seen, p_first, p_last, p_sum, p_nn = 0, None, None, 0, 0
-        # Rows still open in the current group come first, as carried aggregates.
+def _count_window_key(size):
+    def fold_key(pdf, st):
+        seen, p_first, p_last, p_sum, p_nn = st if st is not None else (0, None, None, 0, 0)
         row_no = seen + np.arange(1, len(pdf) + 1)
-        window_no = (row_no - 1) // size
-        pdf = pdf.assign(window_no=window_no, vc0=pdf["vc"].fillna(0).astype("int64"),
+        pdf = pdf.assign(window_no=(row_no - 1) // size, vc0=pdf["vc"].fillna(0).astype("int64"),
                          nn=pdf["vc"].notna().astype("int64"))
         g = pdf.groupby("window_no", sort=True).agg(
             n=("seq", "size"), first_seq=("seq", "min"), last_seq=("seq", "max"),
             s=("vc0", "sum"), nn=("nn", "sum")).reset_index()
-        open_window = seen // size
         carried = seen % size
         if carried:
-            m = g["window_no"] == open_window
+            # The key's open group from earlier batches continues in this one.
+            m = g["window_no"] == seen // size
             g.loc[m, "n"] += carried
             g.loc[m, "first_seq"] = p_first
             g.loc[m, "s"] += p_sum
             g.loc[m, "nn"] += p_nn
         done = g[g["n"] == size]
         tail = g[g["n"] < size]
-        new_seen = int(row_no[-1])
         if len(tail):
             t = tail.iloc[-1]
-            state.update((new_seen, int(t["first_seq"]), int(t["last_seq"]), int(t["s"]), int(t["nn"])))
+            new_state = (int(row_no[-1]), int(t["first_seq"]), int(t["last_seq"]), int(t["s"]), int(t["nn"]))
         else:
-            state.update((new_seen, None, None, 0, 0))
-        if len(done):
-            yield pd.DataFrame({
-                "id": [key[0]] * len(done),
-                "window_no": done["window_no"].astype("int64").to_numpy(),
-                "first_seq": done["first_seq"].astype("int64").to_numpy(),
-                "last_seq": done["last_seq"].astype("int64").to_numpy(),
-                "vc": _nullable_int(done["s"].where(done["nn"] > 0, None).to_numpy()),
-            })
-    return fold
-
-
-def count_window_stream(stream: DataFrame, size: int = 5) -> DataFrame:
+            new_state = (int(row_no[-1]), None, None, 0, 0)
+        out = pd.DataFrame({
+            "id": [pdf["id"].iloc[0]] * len(done),
+            "window_no": done["window_no"].astype("int64").to_numpy(),
+            "first_seq": done["first_seq"].astype("int64").to_numpy(),
+            "last_seq": done["last_seq"].astype("int64").to_numpy(),
+            "vc": _nullable_int(done["s"].where(done["nn"] > 0, None).to_numpy()),
+        })
+        return out, new_state
+    return fold_key
+
+
+def count_window_stream(stream: DataFrame, size: int = 5, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``id, window_no, first_seq, last_seq, vc``: one row per complete group of ``size``
     consecutive records of a key; the open group waits in state."""
-    return stream.select("seq", "id", "vc").groupBy("id").applyInPandasWithState(
-        _count_window_fold(size), "id string, window_no long, first_seq long, last_seq long, vc long",
-        "seen long, first_seq long, last_seq long, s long, nn long", "append", NO_TIMEOUT)
+    return bucketed_fold(stream, "id", "seq", ["seq", "id", "vc"], _count_window_key(size),
+                         "id string, window_no long, first_seq long, last_seq long, vc long",
+                         "seen:bigint,first_seq:bigint,last_seq:bigint,s:bigint,nn:bigint", buckets)
 
 
 # --- running word counts ------------------------------------------------------------------------
