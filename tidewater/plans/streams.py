@@ -21,7 +21,7 @@ from tidewater.functions.formatting import sensor_line
 from tidewater.sources import replay, tables, topics
 from tidewater.streaming import state
 from tidewater.streaming import windows as windows_stream
-from tidewater.streaming.runner import run_available, run_batches
+from tidewater.streaming.runner import run_available, run_batches, state_partitions
 
 REPLAY_BATCHES = 4
 
@@ -222,10 +222,11 @@ def live_proc_time_window_reduce(spark: SparkSession, folder: str, size_seconds:
     src = replayed(spark, tables.reading_lines(spark, folder), "seq", "live-windows")
     valid = ingest.parsed_lines(src).where(F.col("reason").isNull())
     work = new_work_dir(spark, "live-windows")
-    query = (windows_stream.live_window_reduce_stream(valid, size_seconds).writeStream
-             .format("parquet").option("path", f"{work}/out")
-             .option("checkpointLocation", f"{work}/checkpoint").outputMode("append")
-             .trigger(processingTime="1 second").start())
+    with state_partitions(valid, None):
+        query = (windows_stream.live_window_reduce_stream(valid, size_seconds).writeStream
+                 .format("parquet").option("path", f"{work}/out")
+                 .option("checkpointLocation", f"{work}/checkpoint").outputMode("append")
+                 .trigger(processingTime="1 second").start())
     try:
         _wait_until_idle(query)
         time.sleep(idle_seconds if idle_seconds is not None else size_seconds + 3)

@@ -48,7 +48,10 @@ def archive_stream(stream: DataFrame, value: str | Column, time_col: str, out_di
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    query = writer.start()
+    from tidewater.streaming.runner import state_partitions
+
+    with state_partitions(stream, None):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:

@@ -2,11 +2,35 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions(stream: DataFrame, partitions: int | None):
+    """Starts a query with ``partitions`` shuffle (and state) partitions.
+
+    A stateful query fixes its number of state partitions at its first start and keeps it
+    across restarts; by default it is the cluster's default parallelism rather than the
+    session's batch shuffle setting.  The query runs on its own copy of the session settings, so
+    the session's value is restored as soon as the query has started.
+    """
+    spark = stream.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+
 
 def run_available(stream: DataFrame, out_dir: str, checkpoint_dir: str, fmt: str = "parquet",
-                  partition_by: list[str] | None = None, output_mode: str = "append") -> str:
+                  partition_by: list[str] | None = None, output_mode: str = "append",
+                  partitions: int | None = None) -> str:
     """Process everything available now into ``out_dir`` and stop.
 
     The file sink commits each micro-batch in its metadata log under the checkpoint's batch id,
@@ -18,21 +42,24 @@ def run_available(stream: DataFrame, out_dir: str, checkpoint_dir: str, fmt: str
               .trigger(availableNow=True))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = writer.start()
+    with state_partitions(stream, partitions):
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return out_dir
 
 
-def run_batches(stream: DataFrame, handler, checkpoint_dir: str, output_mode: str = "append") -> None:
+def run_batches(stream: DataFrame, handler, checkpoint_dir: str, output_mode: str = "append",
+                partitions: int | None = None) -> None:
     """Process everything available now with ``handler(batch_df, batch_id)`` and stop.
 
     ``handler`` must be idempotent per batch id: after a failure the last batch is replayed with
     the same id and the same rows.
     """
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    with state_partitions(stream, partitions):
+        query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+                 .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
