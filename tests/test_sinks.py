@@ -57,3 +57,46 @@ def test_endpoint_gets_payloads_back_to_back(spark, tmp_path):
     sent = b"".join(open(os.path.join(target, f), "rb").read() for f in sorted(os.listdir(target)))
     expected = b"".join(bytes(r.payload) for r in counted.orderBy("line_id", "pos").collect())
     assert sent == expected
+
+
+def test_stream_delivery_to_endpoint(spark, tmp_path):
+    from tidewater.sinks.endpoint import EndpointWriter
+    from tidewater.sources import replay
+
+    table = spark.createDataFrame([(i, f"({w},{i})".encode()) for i, w in enumerate("abcdef")],
+                                  "seq long, payload binary")
+    landing = str(tmp_path / "land")
+    replay.stage_batches(table, "seq", landing, 3)
+    target = str(tmp_path / "endpoint")
+    writer = EndpointWriter(lambda pid: FileEndpoint(target, pid))
+    query = (replay.replay(spark, landing, table.schema).writeStream.foreach(writer)
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    sent = b"".join(open(os.path.join(target, f), "rb").read() for f in sorted(os.listdir(target)))
+    assert sorted(sent.replace(b")(", b")\n(").split(b"\n")) == sorted(bytes(r.payload) for r in table.collect())
+
+
+def test_live_rolling_archive(spark, tmp_path):
+    import time
+
+    from tidewater.sinks.files import start_rolling_archive
+    from tidewater.sources import replay
+
+    lines = tables.reading_lines(spark, folder("sf0.001"))
+    landing = str(tmp_path / "land")
+    replay.stage_batches(lines, "seq", landing, 2)
+    out = str(tmp_path / "archive")
+    query = start_rolling_archive(replay.replay(spark, landing, lines.schema), out, str(tmp_path / "ck"),
+                                  "proc_time", prefix="live", trigger="1 second")
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            time.sleep(1)
+            progress = query.recentProgress
+            if sum(p["numInputRows"] for p in progress) >= lines.count():
+                break
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = lines.select(date_bucket("proc_time").alias("bucket"), "value")
+    assert_same_rows(rows_of_spark(read_dated_text(spark, out)), rows_of_spark(expected))

@@ -121,3 +121,17 @@ def write_lines(df: DataFrame, line: Column, out_dir: str) -> str:
     """UTF-8 text files with one line (followed by LF) per row."""
     df.select(line.alias("value")).write.mode("overwrite").option("lineSep", LINE_SEPARATOR).text(out_dir)
     return out_dir
+
+
+def start_rolling_archive(stream: DataFrame, out_dir: str, checkpoint_dir: str, time_col: str,
+                          value: str = "value", order: str = "seq", prefix: str = "part",
+                          suffix: str = ".log", max_bytes: int = ONE_MIB,
+                          trigger: str = "2 seconds"):
+    """Starts a live archive: every ``trigger`` interval the new records are published as
+    finished, named part files (see ``RollingArchive``); returns the running query."""
+    from tidewater.streaming.runner import state_partitions
+
+    handler = RollingArchive(out_dir, time_col, value, order, prefix, suffix, max_bytes)
+    with state_partitions(stream, None):
+        return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+                .trigger(processingTime=trigger).start())
