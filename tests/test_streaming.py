@@ -94,3 +94,18 @@ def test_text_folder_stream_reads_files_once(spark, tmp_path):
     out = streams.read_text_folder_once(spark, str(src), str(tmp_path / "out"), str(tmp_path / "ck"))
     values = sorted(r.value for r in spark.read.parquet(out).collect())
     assert values == ["", "w", "x y", "z\r"]
+
+
+@pytest.mark.parametrize("name", ["running_sum", "running_max", "count_window_sliding",
+                                  "every_nth_running_sum"])
+def test_other_stream_folds_equal_tables(spark, tmp_path, name):
+    table = tables.readings(spark, folder("odd"))
+    build = {
+        "running_sum": state.running_sum_stream,
+        "running_max": state.running_max_stream,
+        "count_window_sliding": lambda s: state.count_window_sliding_stream(s, 5, 2),
+        "every_nth_running_sum": lambda s: state.every_nth_stream(s, 5),
+    }[name]
+    _, out = staged_run(spark, tmp_path, table, "seq", build, batches=5, stop_after=2)
+    expected = getattr(running, name)(table)
+    assert_same_rows(rows_of_spark(out.select(*expected.columns)), rows_of_spark(expected))

@@ -97,6 +97,108 @@ def running_reduce_stream(stream: DataFrame, buckets: int = DEFAULT_BUCKETS) ->
                          "seq long, id string, ts long, vc long", "total:bigint,seen:bigint", buckets)
 
 
+# --- running sum and running max next to the key's first ts -----------------------------------
+
+def _first_ts(pdf, st):
+    if st is not None:
+        return st[0], st[1]
+    t = pdf["ts"].iloc[0]
+    return True, (None if pd.isna(t) else int(t))
+
+
+def _sum_key(pdf, st):
+    _, first = _first_ts(pdf, st)
+    total, seen = (st[2], st[3]) if st is not None else (0, 0)
+    vc = pdf["vc"]
+    sums = total + vc.fillna(0).astype("int64").cumsum()
+    seen_to = seen + vc.notna().astype("int64").cumsum()
+    out = pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": pdf["id"],
+                        "ts": _nullable_int([first] * len(pdf)),
+                        "vc": _nullable_int(sums.where(seen_to > 0, None))})
+    return out, (True, first, int(sums.iloc[-1]), int(seen_to.iloc[-1]))
+
+
+def running_sum_stream(stream: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``seq, id, ts, vc``: the key's first ts and its running vc sum (bigint), per record."""
+    return bucketed_fold(stream, "id", "seq", ["seq", "id", "ts", "vc"], _sum_key,
+                         "seq long, id string, ts long, vc long",
+                         "started:boolean,first_ts:bigint,total:bigint,seen:bigint", buckets)
+
+
+def _max_key(pdf, st):
+    _, first = _first_ts(pdf, st)
+    best = st[2] if st is not None else None
+    vc = pdf["vc"].astype("float64")
+    running = vc.cummax().ffill()
+    if best is not None:
+        running = running.fillna(best).clip(lower=best)
+    out_vc = [None if pd.isna(v) else int(v) for v in running]
+    out = pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": pdf["id"],
+                        "ts": _nullable_int([first] * len(pdf)),
+                        "vc": _nullable_int(out_vc, "Int32")})
+    return out, (True, first, out_vc[-1])
+
+
+def running_max_stream(stream: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``seq, id, ts, vc``: the key's first ts and its running vc maximum, per record."""
+    return bucketed_fold(stream, "id", "seq", ["seq", "id", "ts", "vc"], _max_key,
+                         "seq long, id string, ts long, vc int",
+                         "started:boolean,first_ts:bigint,best:bigint", buckets)
+
+
+# --- sliding count windows and every-n-th global windows -----------------------------------------
+
+def _sliding_key(size, slide):
+    def fold_key(pdf, st):
+        seen = st[0] if st is not None else 0
+        tail = list(st[1]) if st is not None else []
+        vc = [None if pd.isna(v) else int(v) for v in pdf["vc"]]
+        values = tail + vc
+        offset = len(tail)
+        rows = []
+        for i, seq in enumerate(pdf["seq"].astype("int64")):
+            row_no = seen + i + 1
+            if row_no % slide == 0:
+                count = min(size, row_no)
+                window = [v for v in values[offset + i + 1 - count: offset + i + 1] if v is not None]
+                rows.append((pdf["id"].iloc[0], row_no, int(seq), count, sum(window) if window else None))
+        out = pd.DataFrame(rows, columns=["id", "row_no", "seq", "count", "vc"]).astype(
+            {"row_no": "int64", "seq": "int64", "count": "int64", "vc": "Int64"})
+        return out, (seen + len(pdf), values[-(size - 1):] if size > 1 else [])
+    return fold_key
+
+
+def count_window_sliding_stream(stream: DataFrame, size: int = 5, slide: int = 2,
+                                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``id, row_no, seq, count, vc``: on every ``slide``-th record of a key, the vc sum of its
+    last ``size`` records; the last ``size - 1`` values of each key wait in state."""
+    return bucketed_fold(stream, "id", "seq", ["seq", "id", "vc"], _sliding_key(size, slide),
+                         "id string, row_no long, seq long, count long, vc long",
+                         "seen:bigint,tail:array<bigint>", buckets)
+
+
+def _every_nth_key(n):
+    def fold_key(pdf, st):
+        seen, total, nn = st if st is not None else (0, 0, 0)
+        vc = pdf["vc"]
+        sums = total + vc.fillna(0).astype("int64").cumsum()
+        nn_to = nn + vc.notna().astype("int64").cumsum()
+        row_no = seen + np.arange(1, len(pdf) + 1)
+        fire = row_no % n == 0
+        out = pd.DataFrame({"id": pdf["id"][fire].to_numpy(), "row_no": row_no[fire].astype("int64"),
+                            "seq": pdf["seq"][fire].astype("int64").to_numpy(),
+                            "vc": _nullable_int(sums.where(nn_to > 0, None)[fire].to_numpy())})
+        return out, (int(row_no[-1]), int(sums.iloc[-1]), int(nn_to.iloc[-1]))
+    return fold_key
+
+
+def every_nth_stream(stream: DataFrame, n: int = 5, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``id, row_no, seq, vc``: on every n-th record of a key, its running vc total."""
+    return bucketed_fold(stream, "id", "seq", ["seq", "id", "vc"], _every_nth_key(n),
+                         "id string, row_no long, seq long, vc long",
+                         "seen:bigint,total:bigint,nn:bigint", buckets)
+
+
 # --- running arg-max of vc ----------------------------------------------------------------------
 
 def _max_by_key(pdf, st):
