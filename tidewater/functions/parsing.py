@@ -46,17 +46,3 @@ def parse_reading(c) -> Column:
         F.when(ok, vc).alias("vc"),
         reason.alias("reason"),
     )
-
-
-def parse_reading_or_fail(c) -> Column:
-    """Struct ``<id, ts, vc>`` that raises an error naming the line when the line is bad."""
-    line = F.col(c) if isinstance(c, str) else c
-    parsed = parse_reading(line)
-    return F.when(
-        parsed["reason"].isNull(), F.struct(parsed["id"].alias("id"), parsed["ts"].alias("ts"),
-                                            parsed["vc"].alias("vc"))
-    ).otherwise(
-        F.raise_error(F.concat(F.lit("bad reading line ("), parsed["reason"], F.lit("): '"),
-                               F.coalesce(line, F.lit("null")), F.lit("'")))
-        .cast("struct<id:string,ts:bigint,vc:int>")
-    )

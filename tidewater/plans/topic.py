@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import ingest, running, windows, words
+from tidewater.operators import ingest, windows, words
+from tidewater.operators.scan import Prefix, blocked_prefix
 from tidewater.session import use_utc
 from tidewater.sources import topics
 
@@ -52,7 +53,6 @@ def kafka_readings_event_windows(spark: SparkSession, folder: str, size_seconds:
 def kafka_running_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """Readings of topic ``test`` folded per sensor in (partition, offset) order."""
     rows = topic_readings(_records(spark, folder), ["partition", "offset"])
-    from tidewater.operators.scan import Prefix, blocked_prefix
     out = blocked_prefix(rows, ["id"], ["partition", "offset"],
                          [Prefix("__sum", "sum", F.col("vc").cast("bigint"))], block_col="offset")
     return out.select("partition", "offset", "id", "ts", F.col("__sum").alias("vc"))
