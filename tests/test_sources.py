@@ -8,16 +8,16 @@ def test_sequence_source(spark):
 
 
 def test_read_lines_keeps_cr_and_paths(spark, tmp_path):
-    (tmp_path / "a.txt").write_bytes(b"hello world\r\nhello stream\nhello java")
+    (tmp_path / "a.txt").write_bytes(b"hello world\r\nhello alpha\nhello java")
     rows = files.read_lines(spark, str(tmp_path)).collect()
-    assert sorted(r.value for r in rows) == ["hello stream", "hello java", "hello world\r"]
+    assert sorted(r.value for r in rows) == ["hello alpha", "hello java", "hello world\r"]
     assert all(r.path.endswith("a.txt") for r in rows)
 
 
 def test_word_count_files_writes_pair_lines(spark, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
-    (src / "word.txt").write_text("hello world\nhello stream\nhello java")
+    (src / "word.txt").write_text("hello world\nhello alpha\nhello java")
     out = text.word_count_files(spark, str(src), str(tmp_path / "out"))
     assert sorted(r.value for r in out.collect()) == [
-        "(stream,1)", "(hello,3)", "(java,1)", "(world,1)"]
+        "(alpha,1)", "(hello,3)", "(java,1)", "(world,1)"]

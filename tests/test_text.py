@@ -30,19 +30,19 @@ def test_full_unicode_lower_casing(spark):
 
 
 def test_word_count_of_three_lines(spark):
-    df = spark.createDataFrame([(0, "hello world"), (1, "hello stream"), (2, "hello java")],
+    df = spark.createDataFrame([(0, "hello world"), (1, "hello alpha"), (2, "hello java")],
                                "seq long, value string")
     got = {r.word: r["count"] for r in words.word_counts(df).collect()}
-    assert got == {"hello": 3, "world": 1, "stream": 1, "java": 1}
+    assert got == {"hello": 3, "world": 1, "alpha": 1, "java": 1}
 
 
 def test_running_raw_counts_emit_every_occurrence(spark):
-    df = spark.createDataFrame([(0, "hello world"), (1, "hello stream"), (2, "hello java")],
+    df = spark.createDataFrame([(0, "hello world"), (1, "hello alpha"), (2, "hello java")],
                                "line_id long, value string")
     toks = words.raw_words(df, "value", ["line_id"])
     out = words.running_word_counts(toks, ["line_id", "pos"], rows_per_block=2)
     got = sorted((r.word, r["count"], bytes(r.payload)) for r in out.collect())
-    assert got == [("stream", 1, b"(stream,1)"), ("hello", 1, b"(hello,1)"), ("hello", 2, b"(hello,2)"),
+    assert got == [("alpha", 1, b"(alpha,1)"), ("hello", 1, b"(hello,1)"), ("hello", 2, b"(hello,2)"),
                    ("hello", 3, b"(hello,3)"), ("java", 1, b"(java,1)"), ("world", 1, b"(world,1)")]
 
 
