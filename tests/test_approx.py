@@ -68,3 +68,15 @@ def test_top_words_bounds(spark):
     assert all(abs(c - counts[w]) <= 0.001 * n for w, c in got.items())
     assert all(w in got for w, c in counts.items() if c > kth + 0.002 * n)
     assert all(counts[w] >= kth - 0.002 * n for w in got)
+
+
+def test_frequent_items_bound_with_tiny_capacity(spark):
+    from tidewater.operators import approx
+    from tidewater.operators.words import normalized_words
+
+    toks = normalized_words(text_lines(spark, folder("sf0.01"))).repartition(4)
+    counts = Counter(r.word for r in toks.collect())
+    n = sum(counts.values())
+    got = {r.item: r.est_count for r in approx.frequent_items(toks, "word", 50).collect()}
+    assert all(counts[w] - n / 51 <= c <= counts[w] for w, c in got.items())
+    assert all(w in got for w, c in counts.items() if c > n / 51)

@@ -66,10 +66,17 @@ def approx_distinct_words_per_file(spark: SparkSession, folder: str) -> DataFram
                                     approx.approx_distinct("word").alias("est_words"))
 
 
-def approx_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent normalised words with their counts."""
-    counts = words.word_counts(_text(spark, folder))
-    return approx.top_k(counts, k).select("word", F.col("count").alias("est_count"))
+def approx_top_words(spark: SparkSession, folder: str, k: int = 100,
+                     capacity: int = approx.DEFAULT_CAPACITY) -> DataFrame:
+    """The ``k`` most frequent normalised words with estimated counts.
+
+    Counts come from per-partition frequent-items summaries of ``capacity`` counters, merged per
+    word; an estimate falls short of the true count by at most tokens / (capacity + 1).
+    """
+    toks = words.normalized_words(_text(spark, folder))
+    summary = approx.frequent_items(toks, "word", capacity)
+    return approx.top_k(summary, k, "est_count", "item").select(
+        F.col("item").alias("word"), "est_count")
 
 
 # --- reference statements in DuckDB SQL -----------------------------------------------------------
