@@ -43,8 +43,10 @@ def parsed_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 def classify(lines: DataFrame, dedup: bool = True) -> DataFrame:
     """Every (deduplicated) line with its parse outcome: all of ``READING_COLUMNS`` and
     ``QUARANTINE_COLUMNS`` plus ``outcome`` (``valid`` or ``quarantined``)."""
-    src = dedup_deliveries(lines) if dedup else lines
-    parsed = parsed_lines(src)
+    # Parsing runs before deduplication, in the tasks that read the lines: copies parse alike,
+    # and the CPU-heavy step never waits behind a shuffle whose output may be coalesced.
+    parsed = parsed_lines(lines)
+    parsed = dedup_deliveries(parsed) if dedup else parsed
     return parsed.withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit(OUTCOME_VALID))
         .otherwise(F.lit(OUTCOME_QUARANTINED)))

@@ -163,5 +163,5 @@ def final_reduce(df: DataFrame, key: str = "id", order: str = "seq", value: str
         F.count(F.lit(1)).alias("count"),
         F.min(order).alias(f"first_{order}"),
         F.max(order).alias(f"last_{order}"),
-        F.max(F.struct(F.col(order).alias("o"), F.col(latest).alias("v")))["v"].alias(latest),
+        F.max_by(F.col(latest), F.col(order)).alias(latest),
         F.sum(F.col(value).cast("bigint")).alias(value))

@@ -204,8 +204,9 @@ def blocked_prefix(df: DataFrame, keys: list[str], order: list[str], specs: list
     within each topic partition for the order ``(partition, offset)``).  Block widths come from
     the range and row count of ``block_col`` in ``stats`` (default: ``df`` itself); pass the
     source table when ``df`` is expensive to compute, with ``rows_per_block`` counted in its
-    rows.  A single block skips the carry-in join altogether.  Without keys the scan always uses
-    blocks, so the whole table never lands in one partition.
+    rows.  A single block (at most ``rows_per_block`` rows) skips the carry-in join; beyond
+    that, a scan without keys is spread over its blocks too, so no task ever holds more than
+    about one block.
     """
     block_col = block_col or order[0]
     block, n = order_blocks(stats if stats is not None else df, block_col, rows_per_block)
@@ -213,7 +214,7 @@ def blocked_prefix(df: DataFrame, keys: list[str], order: list[str], specs: list
     if leading:
         block = F.struct(*[F.col(c) for c in leading], block.alias("__b"))
         n = max(n, 2)
-    if n <= 1 and keys:
+    if n <= 1:
         return prefix_aggregate(df, keys, order, specs, None, inclusive)
     return prefix_aggregate(df, keys, order, specs, block, inclusive)
 

@@ -119,7 +119,7 @@ def _sum_vc():
 
 def proc_time_window_reduce(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
     """Per sensor and processing-time window: latest-arriving ts and vc sum."""
-    latest = F.max(F.struct("seq", "ts"))["ts"].alias("ts")
+    latest = F.max_by("ts", "seq").alias("ts")
     return windows.time_window_agg(_readings(spark, folder), ["id"], "proc_time", size,
                                    [latest, _sum_vc()])
 
@@ -164,17 +164,17 @@ def event_time_window_reduce(spark: SparkSession, folder: str, size_seconds: int
     """Per sensor and event-time window (late rows dropped): latest-arriving ts and vc sum."""
     kept = event_time.kept_in_tumbling(_readings(spark, folder), size_seconds)
     return kept.groupBy("id", "window_start", "window_end").agg(
-        F.max(F.struct("seq", "ts"))["ts"].alias("ts"), _sum_vc())
+        F.max_by("ts", "seq").alias("ts"), _sum_vc())
 
 
 def event_time_window_max_reading(spark: SparkSession, folder: str,
                                   size_seconds: int = 10) -> DataFrame:
     """Per sensor and event-time window (late rows dropped): the reading with the largest vc."""
     kept = event_time.kept_in_tumbling(_readings(spark, folder), size_seconds)
-    best = F.max(F.struct(F.col("vc").alias("v"), (-F.col("seq")).alias("neg_seq"),
-                          "seq", "ts", "vc")).alias("best")
-    return kept.groupBy("id", "window_start", "window_end").agg(best).select(
-        "id", "window_start", "window_end", "best.seq", "best.ts", "best.vc")
+    rank = running.arg_max_rank("vc", "seq")
+    return kept.groupBy("id", "window_start", "window_end").agg(
+        F.max_by("seq", rank).alias("seq"), F.max_by("ts", rank).alias("ts"),
+        F.max_by("vc", rank).alias("vc"))
 
 
 def event_time_window_listing(spark: SparkSession, folder: str, size_seconds: int = 10) -> DataFrame:

@@ -97,7 +97,7 @@ def stream_word_count_totals(spark: SparkSession, folder: str) -> DataFrame:
 def latest_totals(changes: DataFrame) -> DataFrame:
     """``word, count`` from per-batch changes: the value of each word's latest batch."""
     return changes.groupBy("word").agg(
-        F.max(F.struct("batch_id", "count"))["count"].alias("count"))
+        F.max_by("count", "batch_id").alias("count"))
 
 
 def file_lines_bounded_stream(spark: SparkSession, folder: str) -> DataFrame:
