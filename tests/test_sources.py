@@ -21,3 +21,21 @@ def test_word_count_files_writes_pair_lines(spark, tmp_path):
     out = text.word_count_files(spark, str(src), str(tmp_path / "out"))
     assert sorted(r.value for r in out.collect()) == [
         "(alpha,1)", "(hello,3)", "(java,1)", "(world,1)"]
+
+
+def test_paced_sequence_stops_at_n(spark, tmp_path):
+    import time
+
+    stream = generator.paced_sequence(spark, 12, 20)
+    query = (stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(processingTime="1 second").start())
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            time.sleep(1)
+            if sum(p["numInputRows"] for p in query.recentProgress) >= 20:
+                break
+    finally:
+        query.stop()
+    got = sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got == sorted(f"Number:{i}" for i in range(12))
