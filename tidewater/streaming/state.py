@@ -50,51 +50,79 @@ def state_key(key: str) -> Column:
     return F.coalesce(F.concat(F.lit("v"), F.col(key).cast("string")), F.lit("n"))
 
 
-def bucketed_fold(stream: DataFrame, key: str, order: str, columns: list[str], fold_key,
-                  output_schema: str, key_state_schema: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Runs ``fold_key(rows, state) -> (output or None, new_state)`` for every key of every
-    micro-batch, with ``rows`` the key's rows of the batch in ``order`` and ``state`` the tuple
-    the key's previous fold returned (None for a new key)."""
+def bucketed_fold(stream: DataFrame, key: str, order: str, columns: list[str], fold,
+                  output_schema: str, key_state_schema: str, buckets: int = DEFAULT_BUCKETS,
+                  per_key: bool = True) -> DataFrame:
+    """Runs a keyed fold over hash buckets of ``key`` with a map of per-key states per bucket.
+
+    With ``per_key``, ``fold(rows, state) -> (output or None, new_state)`` sees one key's rows of
+    the micro-batch in ``order`` and the tuple its previous call returned (None for a new key).
+    Otherwise ``fold(rows, states) -> (output or None, {key: new_state})`` sees the whole
+    bucket's rows in ``order`` (keys in column ``STATE_KEY``) and the bucket's state map, and
+    works on all keys at once with grouped pandas operations.
+    """
     rows = stream.select(*columns, state_key(key).alias(STATE_KEY),
                          F.pmod(F.xxhash64(state_key(key)), F.lit(buckets)).alias("__bucket"))
 
-    def fold(bucket, pdfs, state):
+    def run(bucket, pdfs, state):
         pdf = _gather(pdfs, order)
         if pdf.empty:
             return
-        states = dict(state.get[0]) if state.exists else {}
+        states = {k: tuple(v) for k, v in state.get[0].items()} if state.exists else {}
         outputs = []
-        for k, group in pdf.groupby(STATE_KEY, sort=False):
-            previous = states.get(k)
-            out, states[k] = fold_key(group.reset_index(drop=True),
-                                      None if previous is None else tuple(previous))
+        if per_key:
+            for k, group in pdf.groupby(STATE_KEY, sort=False):
+                out, states[k] = fold(group.reset_index(drop=True), states.get(k))
+                if out is not None and len(out):
+                    outputs.append(out)
+        else:
+            out, updates = fold(pdf, states)
+            states.update(updates)
             if out is not None and len(out):
                 outputs.append(out)
         state.update((states,))
         if outputs:
-            yield pd.concat(outputs, ignore_index=True)
+            yield pd.concat(outputs, ignore_index=True) if len(outputs) > 1 else outputs[0]
 
     return rows.groupBy("__bucket").applyInPandasWithState(
-        fold, output_schema, f"keys map<string,struct<{key_state_schema}>>", "append", NO_TIMEOUT)
+        run, output_schema, f"keys map<string,struct<{key_state_schema}>>", "append", NO_TIMEOUT)
 
 
-# --- running reduce: latest ts, running vc sum --------------------------------------------------
+def _from_states(keys: pd.Series, states: dict, field: int, default=0) -> pd.Series:
+    """Per row, field ``field`` of its key's stored state (``default`` for a new key)."""
+    return keys.map({k: v[field] for k, v in states.items()}).fillna(default)
 
-def _reduce_key(pdf, st):
-    total, seen = st if st is not None else (0, 0)
+
+def _running_totals(pdf: pd.DataFrame, states: dict, total_field: int, seen_field: int):
+    """Running bigint sums and non-null counts of vc per key, continuing the stored ones."""
+    keys = pdf[STATE_KEY]
     vc = pdf["vc"]
-    sums = total + vc.fillna(0).astype("int64").cumsum()
-    seen_to = seen + vc.notna().astype("int64").cumsum()
+    sums = vc.fillna(0).astype("int64").groupby(keys).cumsum() + \
+        _from_states(keys, states, total_field).astype("int64")
+    seen = vc.notna().astype("int64").groupby(keys).cumsum() + \
+        _from_states(keys, states, seen_field).astype("int64")
+    return keys, sums, seen
+
+
+def _last_per_key(keys: pd.Series, **columns) -> pd.DataFrame:
+    return pd.DataFrame({"k": keys, **columns}).groupby("k", sort=False).last()
+
+
+# --- running reduce: latest ts, running vc sum --------------------------------------------------
+
+def _reduce_bucket(pdf, states):
+    keys, sums, seen = _running_totals(pdf, states, 0, 1)
     out = pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": pdf["id"],
-                        "ts": _nullable_int(pdf["ts"]),
-                        "vc": _nullable_int(sums.where(seen_to > 0, None))})
-    return out, (int(sums.iloc[-1]), int(seen_to.iloc[-1]))
+                        "ts": _nullable_int(pdf["ts"]), "vc": _nullable_int(sums.where(seen > 0, None))})
+    last = _last_per_key(keys, s=sums, n=seen)
+    return out, {k: (int(r.s), int(r.n)) for k, r in last.iterrows()}
 
 
 def running_reduce_stream(stream: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``seq, id, ts, vc``: the row's own ts and its key's running vc sum (bigint)."""
-    return bucketed_fold(stream, "id", "seq", ["seq", "id", "ts", "vc"], _reduce_key,
-                         "seq long, id string, ts long, vc long", "total:bigint,seen:bigint", buckets)
+    return bucketed_fold(stream, "id", "seq", ["seq", "id", "ts", "vc"], _reduce_bucket,
+                         "seq long, id string, ts long, vc long", "total:bigint,seen:bigint", buckets,
+                         per_key=False)
 
 
 # --- running sum and running max next to the key's first ts -----------------------------------
@@ -106,23 +134,25 @@ def _first_ts(pdf, st):
     return True, (None if pd.isna(t) else int(t))
 
 
-def _sum_key(pdf, st):
-    _, first = _first_ts(pdf, st)
-    total, seen = (st[2], st[3]) if st is not None else (0, 0)
-    vc = pdf["vc"]
-    sums = total + vc.fillna(0).astype("int64").cumsum()
-    seen_to = seen + vc.notna().astype("int64").cumsum()
+def _sum_bucket(pdf, states):
+    keys, sums, seen = _running_totals(pdf, states, 2, 3)
+    firsts = {k: v[1] for k, v in states.items()}
+    for k, t in pdf.drop_duplicates(STATE_KEY)[[STATE_KEY, "ts"]].itertuples(index=False):
+        if k not in states:
+            firsts[k] = None if pd.isna(t) else int(t)
     out = pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": pdf["id"],
-                        "ts": _nullable_int([first] * len(pdf)),
-                        "vc": _nullable_int(sums.where(seen_to > 0, None))})
-    return out, (True, first, int(sums.iloc[-1]), int(seen_to.iloc[-1]))
+                        "ts": _nullable_int(keys.map(firsts)),
+                        "vc": _nullable_int(sums.where(seen > 0, None))})
+    last = _last_per_key(keys, s=sums, n=seen)
+    return out, {k: (True, firsts[k], int(r.s), int(r.n)) for k, r in last.iterrows()}
 
 
 def running_sum_stream(stream: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``seq, id, ts, vc``: the key's first ts and its running vc sum (bigint), per record."""
-    return bucketed_fold(stream, "id", "seq", ["seq", "id", "ts", "vc"], _sum_key,
+    return bucketed_fold(stream, "id", "seq", ["seq", "id", "ts", "vc"], _sum_bucket,
                          "seq long, id string, ts long, vc long",
-                         "started:boolean,first_ts:bigint,total:bigint,seen:bigint", buckets)
+                         "started:boolean,first_ts:bigint,total:bigint,seen:bigint", buckets,
+                         per_key=False)
 
 
 def _max_key(pdf, st):
@@ -242,47 +272,54 @@ def running_max_by_stream(stream: DataFrame, buckets: int = DEFAULT_BUCKETS) ->
 
 # --- tumbling count windows ---------------------------------------------------------------------
 
-def _count_window_key(size):
-    def fold_key(pdf, st):
-        seen, p_first, p_last, p_sum, p_nn = st if st is not None else (0, None, None, 0, 0)
-        row_no = seen + np.arange(1, len(pdf) + 1)
-        pdf = pdf.assign(window_no=(row_no - 1) // size, vc0=pdf["vc"].fillna(0).astype("int64"),
-                         nn=pdf["vc"].notna().astype("int64"))
-        g = pdf.groupby("window_no", sort=True).agg(
-            n=("seq", "size"), first_seq=("seq", "min"), last_seq=("seq", "max"),
-            s=("vc0", "sum"), nn=("nn", "sum")).reset_index()
-        carried = seen % size
-        if carried:
-            # The key's open group from earlier batches continues in this one.
-            m = g["window_no"] == seen // size
-            g.loc[m, "n"] += carried
-            g.loc[m, "first_seq"] = p_first
-            g.loc[m, "s"] += p_sum
-            g.loc[m, "nn"] += p_nn
+def _count_window_bucket(size):
+    def fold(pdf, states):
+        keys = pdf[STATE_KEY]
+        seen = _from_states(keys, states, 0).astype("int64")
+        row_no = seen + keys.groupby(keys).cumcount().astype("int64") + 1
+        rows = pd.DataFrame({"k": keys, "id": pdf["id"], "w": (row_no - 1) // size,
+                             "seq": pdf["seq"].astype("int64"),
+                             "s": pdf["vc"].fillna(0).astype("int64"),
+                             "nn": pdf["vc"].notna().astype("int64")})
+        g = rows.groupby(["k", "w"], sort=False).agg(
+            id=("id", "first"), n=("seq", "size"), first_seq=("seq", "min"),
+            last_seq=("seq", "max"), s=("s", "sum"), nn=("nn", "sum")).reset_index()
+        # A key's open group from earlier batches continues in this one.
+        carried = pd.DataFrame(
+            [(k, v[0] // size, v[0] % size, v[1], v[3], v[4]) for k, v in states.items() if v[0] % size],
+            columns=["k", "w", "c_n", "c_first", "c_s", "c_nn"]).astype(
+            {"w": "int64", "c_n": "Int64", "c_first": "Int64", "c_s": "Int64", "c_nn": "Int64"})
+        g = g.astype({"n": "Int64", "first_seq": "Int64", "s": "Int64", "nn": "Int64"}).merge(
+            carried, on=["k", "w"], how="left")
+        has = g["c_n"].notna()
+        g.loc[has, "n"] = g.loc[has, "n"] + g.loc[has, "c_n"]
+        g.loc[has, "first_seq"] = g.loc[has, "c_first"]
+        g.loc[has, "s"] = g.loc[has, "s"] + g.loc[has, "c_s"]
+        g.loc[has, "nn"] = g.loc[has, "nn"] + g.loc[has, "c_nn"]
         done = g[g["n"] == size]
-        tail = g[g["n"] < size]
-        if len(tail):
-            t = tail.iloc[-1]
-            new_state = (int(row_no[-1]), int(t["first_seq"]), int(t["last_seq"]), int(t["s"]), int(t["nn"]))
-        else:
-            new_state = (int(row_no[-1]), None, None, 0, 0)
         out = pd.DataFrame({
-            "id": [pdf["id"].iloc[0]] * len(done),
-            "window_no": done["window_no"].astype("int64").to_numpy(),
+            "id": done["id"].to_numpy(dtype=object), "window_no": done["w"].astype("int64").to_numpy(),
             "first_seq": done["first_seq"].astype("int64").to_numpy(),
             "last_seq": done["last_seq"].astype("int64").to_numpy(),
-            "vc": _nullable_int(done["s"].where(done["nn"] > 0, None).to_numpy()),
-        })
-        return out, new_state
-    return fold_key
+            "vc": _nullable_int(done["s"].where(done["nn"] > 0, None).to_numpy())})
+        last_row = _last_per_key(keys, r=row_no)
+        tails = {r.k: r for r in g[g["n"] < size].itertuples(index=False)}
+        updates = {}
+        for k, r in last_row.iterrows():
+            t = tails.get(k)
+            updates[k] = ((int(r.r), int(t.first_seq), int(t.last_seq), int(t.s), int(t.nn)) if t is not None
+                          else (int(r.r), None, None, 0, 0))
+        return out, updates
+    return fold
 
 
 def count_window_stream(stream: DataFrame, size: int = 5, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``id, window_no, first_seq, last_seq, vc``: one row per complete group of ``size``
     consecutive records of a key; the open group waits in state."""
-    return bucketed_fold(stream, "id", "seq", ["seq", "id", "vc"], _count_window_key(size),
+    return bucketed_fold(stream, "id", "seq", ["seq", "id", "vc"], _count_window_bucket(size),
                          "id string, window_no long, first_seq long, last_seq long, vc long",
-                         "seen:bigint,first_seq:bigint,last_seq:bigint,s:bigint,nn:bigint", buckets)
+                         "seen:bigint,first_seq:bigint,last_seq:bigint,s:bigint,nn:bigint", buckets,
+                         per_key=False)
 
 
 # --- running word counts ------------------------------------------------------------------------
