@@ -109,3 +109,25 @@ def test_other_stream_folds_equal_tables(spark, tmp_path, name):
     _, out = staged_run(spark, tmp_path, table, "seq", build, batches=5, stop_after=2)
     expected = getattr(running, name)(table)
     assert_same_rows(rows_of_spark(out.select(*expected.columns)), rows_of_spark(expected))
+
+
+def test_processing_time_windows_on_a_stream(spark, tmp_path):
+    from datetime import datetime
+
+    from tidewater.plans import readings as table_jobs
+    from tidewater.streaming import windows as sw
+
+    table = tables.readings(spark, folder("sf0.001"))
+    landing, out, ck = (str(tmp_path / n) for n in ("land", "out", "ck"))
+    replay.stage_batches(table, "seq", landing, 4)
+    stream = sw.time_window_stream(replay.replay(spark, landing, table.schema), ["id"], "proc_time",
+                                   "5 seconds", sw.window_reduce_aggs())
+    query = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    watermark = datetime.fromisoformat(query.recentProgress[-1]["eventTime"]["watermark"][:-1])
+    got = rows_of_spark(spark.read.parquet(out))
+    expected = rows_of_spark(table_jobs.proc_time_window_reduce(spark, folder("sf0.001"))
+                             .where(F.col("window_end") <= F.lit(watermark)))
+    assert got and not (got - rows_of_spark(table_jobs.proc_time_window_reduce(spark, folder("sf0.001"))))
+    assert not (expected - got)
