@@ -1,7 +1,5 @@
 import os
 import time
-from collections import Counter
-from datetime import datetime
 
 import pytest
 
@@ -9,14 +7,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def folder(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from tidewater.session import build_session
@@ -24,47 +14,3 @@ def spark():
     s = build_session("local[4]", app_name="tidewater-tests", shuffle_partitions=4)
     s.sparkContext.setLogLevel("ERROR")
     yield s
-
-
-def normalize(value):
-    """Comparable, hashable form of a collected value (rows, lists, bytes, times, floats)."""
-    if value is None:
-        return None
-    if hasattr(value, "asDict"):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(normalize(v) for v in value.values())
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, (bytes, bytearray, memoryview)):
-        return bytes(value)
-    if isinstance(value, datetime):
-        return value.replace(tzinfo=None)
-    if isinstance(value, float):
-        return round(value, 9)
-    return value
-
-
-def rows_of_spark(df):
-    return Counter(normalize(tuple(r)) for r in df.collect())
-
-
-def rows_of_duckdb(sql: str, data_folder: str, tables=None):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    names = tables or ["readings", "reading_lines", "text_lines", "topic_records", "documents"]
-    for name in names:
-        path = os.path.join(data_folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return Counter(normalize(tuple(r)) for r in con.execute(sql).fetchall())
-
-
-def assert_same_rows(actual: Counter, expected: Counter):
-    missing = expected - actual
-    extra = actual - expected
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")

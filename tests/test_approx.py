@@ -2,7 +2,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
-from conftest import folder
+from support import folder
 from tidewater.plans import readings, text
 from tidewater.sources.tables import readings as read_readings
 from tidewater.sources.tables import text_lines

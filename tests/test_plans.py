@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import folder
+from support import folder
 from tidewater.plans import lines, readings, text
 
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, folder, rows_of_duckdb, rows_of_spark
+from support import assert_same_rows, folder, rows_of_duckdb, rows_of_spark
 from tidewater.operators import running
 from tidewater.plans import readings as plans
 from tidewater.sources.tables import readings

@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, folder, rows_of_spark
+from support import assert_same_rows, folder, rows_of_spark
 from tidewater.functions.formatting import date_bucket
 from tidewater.plans import streams, text
 from tidewater.sinks.endpoint import FileEndpoint, deliver

@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, folder, rows_of_spark
+from support import assert_same_rows, folder, rows_of_spark
 from tidewater.operators import ingest, running, words
 from tidewater.plans import streams, text
 from tidewater.sources import replay, tables

@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from conftest import folder
+from support import folder
 from tidewater.plans import topic
 from tidewater.sources.tables import topic_records
 
