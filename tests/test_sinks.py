@@ -100,3 +100,20 @@ def test_live_rolling_archive(spark, tmp_path):
         query.stop()
     expected = lines.select(date_bucket("proc_time").alias("bucket"), "value")
     assert_same_rows(rows_of_spark(read_dated_text(spark, out)), rows_of_spark(expected))
+
+
+def test_archive_stream_restart_writes_each_line_once(spark, tmp_path):
+    from tidewater.functions.formatting import sensor_line
+    from tidewater.sinks.files import archive_stream
+    from tidewater.sources import replay
+
+    table = tables.readings(spark, folder("odd"))
+    landing, out, ck = (str(tmp_path / n) for n in ("land", "out", "ck"))
+    replay.stage_batches(table, "seq", landing, 4, 0, 1)
+    archive_stream(replay.replay(spark, landing, table.schema), sensor_line(), "proc_time", out, ck,
+                   available_now=True)
+    replay.stage_batches(table, "seq", landing, 4, 2, 3)
+    archive_stream(replay.replay(spark, landing, table.schema), sensor_line(), "proc_time", out, ck,
+                   available_now=True)
+    expected = table.select(date_bucket("proc_time").alias("bucket"), sensor_line().alias("value"))
+    assert_same_rows(rows_of_spark(read_dated_text(spark, out)), rows_of_spark(expected))
