@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -217,7 +216,3 @@ def blocked_prefix(df: DataFrame, keys: list[str], order: list[str], specs: list
     if n <= 1:
         return prefix_aggregate(df, keys, order, specs, None, inclusive)
     return prefix_aggregate(df, keys, order, specs, block, inclusive)
-
-
-def null_safe_equal(left: list[Column], right: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, [l.eqNullSafe(r) for l, r in zip(left, right)])
