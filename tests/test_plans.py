@@ -34,3 +34,27 @@ def test_word_count_combines_before_the_shuffle(spark):
     df.write.format("noop").mode("overwrite").save()
     p = df._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in p
+
+
+def test_a_single_hot_key_is_scanned_by_many_tasks(spark):
+    """All rows share one key; with small blocks the local scan spreads them over partitions and
+    only per-block summaries ever meet in one partition."""
+    from pyspark.sql import functions as F
+
+    from tidewater.operators import event_time, running
+
+    df = spark.range(0, 4000, numPartitions=4).select(
+        F.col("id").alias("seq"), F.lit("s1").alias("id"), (F.col("id") % 97).alias("ts"),
+        F.lit(1).cast("int").alias("vc"))
+    scanned = running.running_sum(df, rows_per_block=250).withColumn("pid", F.spark_partition_id())
+    scanned.write.format("noop").mode("overwrite").save()
+    p = scanned._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in p.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("__scan_block" in line for line in exchanges)
+    late = event_time.with_max_seen(df, rows_per_block=250)
+    late.write.format("noop").mode("overwrite").save()
+    lines = [line.strip() for line in late._jdf.queryExecution().executedPlan().toString().splitlines()]
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "Aggregate" in lines[i + 1]
+    assert running.running_sum(df, rows_per_block=250).agg(F.max("vc")).first()[0] == 4000
