@@ -131,3 +131,20 @@ def test_processing_time_windows_on_a_stream(spark, tmp_path):
                              .where(F.col("window_end") <= F.lit(watermark)))
     assert got and not (got - rows_of_spark(table_jobs.proc_time_window_reduce(spark, folder("sf0.001"))))
     assert not (expected - got)
+
+
+def test_word_totals_survive_a_restart(spark, tmp_path):
+    from tidewater.streaming.runner import run_batches
+
+    table = tables.text_lines(spark, folder("odd"))
+    landing, changes, ck = (str(tmp_path / n) for n in ("land", "changes", "ck"))
+
+    def write_changes(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+
+    for first, last in ((0, 1), (2, 4)):
+        replay.stage_batches(table, "line_id", landing, 5, first, last)
+        counts = words.word_counts(replay.replay(spark, landing, table.schema))
+        run_batches(counts, write_changes, ck, output_mode="update")
+    got = streams.latest_totals(spark.read.parquet(changes))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(words.word_counts(table)))
