@@ -116,17 +116,23 @@ def _combine(spec: Prefix, order: list[str], carry: Column, local: Column,
 def order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK):
     """Block number along an integral order column, aiming at ``rows_per_block`` rows per block.
 
-    Returns ``(block_column, number_of_blocks)``.  The block is monotone in the order column, so
-    ordering by (block, order) equals ordering by order.  It costs one small aggregate job.
+    Returns ``(block_column, number_of_blocks)``.  Blocks are equal ranges of the order column
+    between its 0.1 % and 99.9 % quantiles, so a few far-off values cannot stretch every block;
+    values outside that range fall into blocks of their own below or above it.  The block is
+    monotone in the order column, so ordering by (block, order) equals ordering by order.  It
+    costs one small aggregate job.
     """
-    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-    if not n or lo is None:
+    bounds, n = df.agg(F.percentile_approx(order_col, [0.001, 0.999], 1000),
+                       F.count(F.col(order_col))).first()
+    if not n or not bounds or bounds[0] is None:
         return F.lit(0).cast("bigint"), 1
+    lo, hi = int(bounds[0]), int(bounds[1])
     blocks = max(1, math.ceil(n / max(1, rows_per_block)))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / blocks))
-    span = math.ceil((int(hi) - int(lo) + 1) / width)
-    block = F.expr(f"(`{order_col}` - {int(lo)}L) div {width}L")
-    return block, max(1, span)
+    if blocks == 1:
+        return F.lit(0).cast("bigint"), 1
+    width = max(1, math.ceil((hi - lo + 1) / blocks))
+    block = F.expr(f"floor((`{order_col}` - {lo}L) / {width}L)").cast("bigint")
+    return block, blocks
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], specs: list[Prefix],
