@@ -73,3 +73,10 @@ def test_report_messages(spark):
                     window_listing("id", "s", "e", "n", rows).alias("b")).first()
     assert out.a == "key=s1的窗口[1970-01-01 00:00:00.000,1970-01-01 00:00:10.000)包含1条数据===>"
     assert out.b == out.a + "[WaterSensor(id=s1, ts=1, vc=1)]"
+
+
+def test_far_off_clock_values_do_not_fail_a_job(spark):
+    # A made-up reading whose clock is wildly wrong: its window cannot be rendered as a time.
+    df = spark.createDataFrame([(0, "s1", 5, 1), (1, "s1", 9_000_000_000_000_000, 2)], SCHEMA)
+    kept = event_time.kept_in_tumbling(df, 10, rows_per_block=1).orderBy("seq").collect()
+    assert [(r.seq, r.window_start) for r in kept] == [(0, secs(0)), (1, None)]

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import DEFAULT_ROWS_PER_BLOCK, Prefix, blocked_prefix
-from tidewater.operators.windows import seconds_window_start, sliding_starts
+from tidewater.operators.windows import seconds_to_timestamp, seconds_window_start, sliding_starts
 
 
 def event_time(df: DataFrame, ts: str = "ts", out: str = "event_time") -> DataFrame:
     """Adds a UTC timestamp column from integral epoch seconds."""
-    return df.withColumn(out, F.timestamp_seconds(F.col(ts)))
+    return df.withColumn(out, seconds_to_timestamp(F.col(ts)))
 
 
 def with_max_seen(df: DataFrame, order: str = "seq", ts: str = "ts", out: str = "max_seen_ts",
@@ -52,8 +52,8 @@ def kept_in_tumbling(df: DataFrame, size_seconds: int = 10, order: str = "seq",
     """Rows a zero-delay watermark keeps, with ``window_start`` and ``window_end`` timestamps."""
     rows = tumbling_with_lateness(df, size_seconds, order, ts, rows_per_block, stats)
     return (rows.where(~F.col("late"))
-            .withColumn("window_start", F.timestamp_seconds("window_start_s"))
-            .withColumn("window_end", F.timestamp_seconds("window_end_s"))
+            .withColumn("window_start", seconds_to_timestamp("window_start_s"))
+            .withColumn("window_end", seconds_to_timestamp("window_end_s"))
             .drop("window_start_s", "window_end_s", "late", "max_seen_ts"))
 
 
@@ -62,8 +62,8 @@ def late_in_tumbling(df: DataFrame, size_seconds: int = 10, order: str = "seq",
     """The rows a zero-delay watermark drops, with their window and ``max_seen_ts``."""
     rows = tumbling_with_lateness(df, size_seconds, order, ts, rows_per_block)
     return (rows.where(F.col("late"))
-            .withColumn("window_start", F.timestamp_seconds("window_start_s"))
-            .withColumn("window_end", F.timestamp_seconds("window_end_s"))
+            .withColumn("window_start", seconds_to_timestamp("window_start_s"))
+            .withColumn("window_end", seconds_to_timestamp("window_end_s"))
             .drop("window_start_s", "window_end_s", "late"))
 
 
@@ -77,6 +77,6 @@ def kept_in_sliding(df: DataFrame, size_seconds: int = 10, slide_seconds: int =
                                                                           slide_seconds)))
     end = F.col("window_start_s") + size_seconds
     kept = exploded.where(F.col("max_seen_ts").isNull() | (end > F.col("max_seen_ts")))
-    return (kept.withColumn("window_start", F.timestamp_seconds("window_start_s"))
-            .withColumn("window_end", F.timestamp_seconds(end))
+    return (kept.withColumn("window_start", seconds_to_timestamp("window_start_s"))
+            .withColumn("window_end", seconds_to_timestamp(end))
             .drop("window_start_s", "max_seen_ts"))

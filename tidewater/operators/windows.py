@@ -23,8 +23,16 @@ def seconds_window_start(ts, size_seconds: int) -> Column:
     return t - F.pmod(t, F.lit(size_seconds).cast("bigint"))
 
 
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC: the span a timestamp can render.
+FIRST_SECOND = -62135596800
+LAST_SECOND = 253402300799
+
+
 def seconds_to_timestamp(c) -> Column:
-    return F.timestamp_seconds(_col(c))
+    """UTC timestamp of integral epoch seconds; null outside years 1 to 9999 instead of an
+    overflow, so one far-off clock value cannot fail a whole job."""
+    t = _col(c)
+    return F.when(t.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(t))
 
 
 def sliding_starts(ts, size_seconds: int, slide_seconds: int) -> Column:
@@ -94,6 +102,6 @@ def sessions_of_seconds(df: DataFrame, key: str, ts_col: str, gap_seconds: int,
                         value: str) -> DataFrame:
     """``gap_sessions`` on integral epoch seconds, rendered as UTC timestamps."""
     s = gap_sessions(df, key, F.col(ts_col), gap_seconds, value)
-    return s.select(key, F.timestamp_seconds("start_us").alias("session_start"),
-                    F.timestamp_seconds(F.col("last_us") + gap_seconds).alias("session_end"),
+    return s.select(key, seconds_to_timestamp("start_us").alias("session_start"),
+                    seconds_to_timestamp(F.col("last_us") + gap_seconds).alias("session_end"),
                     F.col("count").cast("bigint").alias("count"), value)

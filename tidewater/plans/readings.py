@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.formatting import sensor_line, window_listing, window_report
 from tidewater.operators import approx, event_time, running, transforms, windows
+from tidewater.operators.windows import seconds_to_timestamp
 from tidewater.session import use_utc
 from tidewater.sources.tables import readings, text_lines
 
@@ -204,8 +205,8 @@ def approx_distinct_sensors_per_hour(spark: SparkSession, folder: str) -> DataFr
     start = windows.seconds_window_start(F.col("ts"), 3600)
     return (rows.groupBy(start.alias("__s"))
             .agg(approx.approx_distinct("id").alias("est_sensors"))
-            .select(F.timestamp_seconds("__s").alias("window_start"),
-                    F.timestamp_seconds(F.col("__s") + 3600).alias("window_end"), "est_sensors"))
+            .select(seconds_to_timestamp("__s").alias("window_start"),
+                    seconds_to_timestamp(F.col("__s") + 3600).alias("window_end"), "est_sensors"))
 
 
 def approx_vc_quantiles_per_sensor(spark: SparkSession, folder: str) -> DataFrame:

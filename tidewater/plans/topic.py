@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ingest, windows, words
 from tidewater.operators.scan import Prefix, blocked_prefix
+from tidewater.operators.windows import seconds_to_timestamp
 from tidewater.session import use_utc
 from tidewater.sources import topics
 
@@ -45,8 +46,8 @@ def kafka_readings_event_windows(spark: SparkSession, folder: str, size_seconds:
     start = windows.seconds_window_start(F.col("ts"), size_seconds)
     return (rows.groupBy("id", start.alias("__s"))
             .agg(F.count(F.lit(1)).alias("count"), F.sum(F.col("vc").cast("bigint")).alias("vc"))
-            .select("id", F.timestamp_seconds("__s").alias("window_start"),
-                    F.timestamp_seconds(F.col("__s") + size_seconds).alias("window_end"),
+            .select("id", seconds_to_timestamp("__s").alias("window_start"),
+                    seconds_to_timestamp(F.col("__s") + size_seconds).alias("window_end"),
                     "count", "vc"))
 
 
