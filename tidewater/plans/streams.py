@@ -34,7 +34,8 @@ def replayed(spark: SparkSession, table: DataFrame, order: str, name: str,
     return replay.replay(spark, landing, table.schema)
 
 
-def _run(spark: SparkSession, stream: DataFrame, name: str, partition_by=None) -> DataFrame:
+def run_to_table(spark: SparkSession, stream: DataFrame, name: str, partition_by=None) -> DataFrame:
+    """Runs ``stream`` over its available input into a fresh folder and reads the result back."""
     work = new_work_dir(spark, name)
     run_available(stream, f"{work}/out", f"{work}/checkpoint", partition_by=partition_by)
     return spark.read.parquet(f"{work}/out")
@@ -46,21 +47,21 @@ def stream_running_max_by_vc(spark: SparkSession, folder: str) -> DataFrame:
     """Running arg-max of vc per sensor over a stream of readings, one row per record."""
     use_utc(spark)
     src = replayed(spark, tables.readings(spark, folder), "seq", "readings-max-by")
-    return _run(spark, state.running_max_by_stream(src), "stream-max-by")
+    return run_to_table(spark, state.running_max_by_stream(src), "stream-max-by")
 
 
 def stream_running_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """Running fold per sensor over a stream of readings, one row per record."""
     use_utc(spark)
     src = replayed(spark, tables.readings(spark, folder), "seq", "readings-reduce")
-    return _run(spark, state.running_reduce_stream(src), "stream-reduce")
+    return run_to_table(spark, state.running_reduce_stream(src), "stream-reduce")
 
 
 def stream_count_window_tumbling(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
     """Count windows of ``size`` per sensor over a stream of readings."""
     use_utc(spark)
     src = replayed(spark, tables.readings(spark, folder), "seq", "readings-count-window")
-    return _run(spark, state.count_window_stream(src, size), "stream-count-window")
+    return run_to_table(spark, state.count_window_stream(src, size), "stream-count-window")
 
 
 # --- text -----------------------------------------------------------------------------------------
@@ -70,7 +71,7 @@ def unbounded_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     src = replayed(spark, tables.text_lines(spark, folder), "line_id", "text-running")
     tokens = raw_words(src, "value", ["line_id"])
-    return _run(spark, state.running_word_count_stream(tokens), "stream-running-words")
+    return run_to_table(spark, state.running_word_count_stream(tokens), "stream-running-words")
 
 
 def stream_word_count_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +105,7 @@ def file_lines_bounded_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of a folder of files, read once as a bounded stream."""
     use_utc(spark)
     src = replayed(spark, tables.text_lines(spark, folder), "line_id", "file-lines")
-    return _run(spark, src.select("path", "line_no", "value"), "bounded-lines")
+    return run_to_table(spark, src.select("path", "line_no", "value"), "bounded-lines")
 
 
 def read_text_folder_once(spark: SparkSession, input_dir: str, out_dir: str, checkpoint_dir: str) -> str:
@@ -133,7 +134,7 @@ def stream_ingest_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
     typed readings."""
     use_utc(spark)
     src = replayed(spark, tables.reading_lines(spark, folder), "seq", "lines-ingest")
-    out = _run(spark, ingest_stream(src), "stream-ingest", partition_by=["outcome"])
+    out = run_to_table(spark, ingest_stream(src), "stream-ingest", partition_by=["outcome"])
     return out.where(F.col("outcome") == ingest.OUTCOME_VALID).select(*ingest.READING_COLUMNS)
 
 
@@ -183,7 +184,7 @@ def stream_event_time_window_listing(spark: SparkSession, folder: str) -> DataFr
     """
     use_utc(spark)
     src = replayed(spark, tables.readings(spark, folder), "seq", "listing-stream")
-    return _run(spark, windows_stream.event_time_listing_stream(src.where(F.col("ts").isNotNull())),
+    return run_to_table(spark, windows_stream.event_time_listing_stream(src.where(F.col("ts").isNotNull())),
                 "stream-listing")
 
 
@@ -197,7 +198,7 @@ def stream_kafka_readings_event_windows(spark: SparkSession, folder: str,
     use_utc(spark)
     src = replayed(spark, topics.recorded(spark, folder), "offset", "topic-windows")
     rows = topic_readings_stream(src)
-    return _run(spark, windows_stream.event_time_totals_stream(rows, delay=delay), "stream-topic-windows")
+    return run_to_table(spark, windows_stream.event_time_totals_stream(rows, delay=delay), "stream-topic-windows")
 
 
 def topic_readings_stream(records: DataFrame) -> DataFrame:
