@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.decontamination import find_leaks
+from tidewater.llm.html_text import extract_text
+from tidewater.llm.language import fold, learn_languages, predict_language
+from tidewater.llm.mixing import mix_sources, words_taken
+from tidewater.llm.quality import learn_quality, score_quality
 from tidewater.llm.simhash import near_duplicates
 from tidewater.llm.substring_dedup import remove_repeated_passages
 from tidewater.llm.suffix_dedup import remove_repeated_strings
-from tidewater.sources.tables import documents
+from tidewater.sources.tables import documents, read_table
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +34,38 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     return remove_repeated_strings(documents(spark, folder), window=100).select(
         "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those that name theirs."""
+    docs = documents(spark, folder)
+    held_out = fold("doc_id", 3) == 1
+    model = learn_languages(docs.where(~held_out))
+    return predict_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 0
+    ranking = learn_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, ranking, threshold=0.3).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with where it stands and how alike it is."""
+    found = find_leaks(documents(spark, folder).select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, with weights 5, 2 and 1."""
+    schedule, mixed = mix_sources(documents(spark, folder), weights=(5, 2, 1), most_repeats=3)
+    return words_taken(schedule, mixed).select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return extract_text(read_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -52,13 +52,14 @@ def text_chunks(column: pa.Array):
         yield first, data[begin:offsets[last]], offsets[first:last + 1] - begin
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and the number of the first word of each row.
 
-    Words are maximal runs of bytes other than space and the controls 9 to 13; they end with
-    their row.  The last array has one entry more than there are rows.
+    Words are maximal runs of bytes that aren't ``blank`` (by default space and the controls 9 to
+    13); they end with their row.  The last array has one entry more than there are rows.
     """
-    solid = ~BLANK[data]
+    solid = ~blank[data]
     begins, ends = solid.copy(), solid.copy()
     begins[1:] &= ~solid[:-1]
     ends[:-1] &= ~solid[1:]
