@@ -29,6 +29,7 @@ SHINGLE = 5
 #: Texts that are four fifths alike differ in 10 of 64 bits on average, and hardly ever in over 19.
 RADIUS = 19
 BLOCK_BITS = 16
+MAYBE_BITS = 20
 #: Items looked for in one pass over the documents; their tables take about 80 KB each.
 ITEMS_PER_PASS = 512
 
@@ -40,13 +41,18 @@ LOWER[0x41:0x5B] += 0x20
 LEAKS = "array<struct<item_id: long, start: long, stop: long, similarity: double>>"
 
 
-def _simhashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of each run of ``length`` shingle hashes."""
-    found = np.zeros(max(0, len(hashes) - length + 1), np.uint64)
-    for bit in range(64):
-        ones = np.concatenate([[0], np.cumsum((hashes >> np.uint64(bit)) & np.uint64(1)).astype(np.int64)])
-        found |= (2 * (ones[length:] - ones[:-length]) > length).astype(np.uint64) << np.uint64(bit)
-    return found
+def _bit_sums(hashes: np.ndarray) -> np.ndarray:
+    """How often each of the 64 bits is set before each position."""
+    sums = np.zeros((len(hashes) + 1, 64), np.int32)
+    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, 64)
+    np.cumsum(bits, axis=0, out=sums[1:])
+    return sums
+
+
+def _simhashes(sums: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """SimHash of the runs of ``length`` hashes at ``starts``."""
+    set_ = 2 * (sums[starts + length] - sums[starts]) > length
+    return np.packbits(set_, axis=1, bitorder="little").view("<u8").ravel()
 
 
 def _shingles(column: pa.Array, sizes: set[int]):
@@ -66,6 +72,8 @@ class ItemIndex:
     prints: dict[tuple[int, int], dict[int, int]] = field(default_factory=lambda: defaultdict(dict))
     tables: dict[tuple[int, int], list[tuple[np.ndarray, np.ndarray]]] = field(default_factory=dict)
     known: dict[int, np.ndarray] = field(default_factory=dict)
+    #: Whether any known hash begins with these bits.
+    maybe: dict[int, np.ndarray] = field(default_factory=dict)
 
     @staticmethod
     def build(ids: list[int], texts: list[str | None]) -> ItemIndex:
@@ -77,11 +85,14 @@ class ItemIndex:
                     continue
                 size = int(min(SHINGLE, end - begin))
                 own = hashes[size][begin:end - size + 1]
-                index.prints[size, len(own)][len(index.ids)] = int(_simhashes(own, len(own))[0])
+                index.prints[size, len(own)][len(index.ids)] = int(_simhashes(_bit_sums(own), np.zeros(1, np.int64), len(own))[0])
                 index.ids.append(ids[first + row])
                 index.counts.append(Counter(own.tolist()))
                 known[size].append(own)
         index.known = {size: np.unique(np.concatenate(own)) for size, own in known.items()}
+        for size, own in index.known.items():
+            index.maybe[size] = np.zeros(1 << MAYBE_BITS, bool)
+            index.maybe[size][own >> np.uint64(64 - MAYBE_BITS)] = True
         near = np.array([sum(1 << b for b in bits) for n in range(RADIUS * BLOCK_BITS // 64 + 1)
                          for bits in combinations(range(BLOCK_BITS), n)])
         for shape, prints in index.prints.items():
@@ -114,26 +125,37 @@ def _leaks(column: pa.Array, index: ItemIndex, similarity: float) -> list[list[d
     """The leaks of each row of a text column."""
     found: list[list[dict]] = [[] for _ in range(len(column))]
     for first, (starts, ends, bounds, offsets), hashes in _shingles(column, set(index.known)):
-        hits = {}
+        # For each shingle size: the number of known shingles before each one, the starts of all
+        # windows of the longest item that hold any, all shingles in those, and their bits.
+        hits, zones, regions, sums = {}, {}, {}, {}
         for size, known in index.known.items():
-            at = np.minimum(np.searchsorted(known, hashes[size]), len(known) - 1)
-            hits[size] = np.concatenate([[0], np.cumsum(known[at] == hashes[size])])
+            longest = max(count for own, count in index.tables if own == size)
+            same = index.maybe[size][hashes[size] >> np.uint64(64 - MAYBE_BITS)]
+            likely = np.flatnonzero(same)
+            at = np.minimum(np.searchsorted(known, hashes[size][likely]), len(known) - 1)
+            same[likely] = known[at] == hashes[size][likely]
+            near = np.flatnonzero(same)[:, None] - np.arange(longest)
+            hits[size] = np.concatenate([[0], np.cumsum(same)]) if near.size else np.zeros(1, np.int64)
+            zones[size] = np.unique(near[near >= 0])
+            edge = np.zeros(len(same) + 1, np.int64)
+            edge[zones[size]] = 1
+            np.add.at(edge, np.minimum(zones[size] + longest, len(same)), -1)
+            regions[size] = np.flatnonzero(np.cumsum(edge[:-1]) > 0)
+            sums[size] = _bit_sums(hashes[size][regions[size]])
         best: dict[tuple[int, int], list[tuple[int, float, int]]] = defaultdict(list)
         for size, count in index.tables:
             held, grams = hits[size], hashes[size]
             if len(grams) < count or not held[-1]:
                 continue
             # Windows with a known shingle, within one row.
-            window = np.flatnonzero(held[count:] > held[:-count])
+            window = zones[size][zones[size] + count <= len(grams)]
+            window = window[held[window + count] > held[window]]
             row = np.searchsorted(bounds, window, side="right") - 1
             inside = window + count + size - 1 <= bounds[row + 1]
             window, row = window[inside], row[inside]
             if not len(window):
                 continue
-            # Runs of neighbouring windows are hashed together.
-            turn = np.append(np.flatnonzero(np.diff(window, prepend=-2) != 1), len(window))
-            prints = np.concatenate([_simhashes(grams[window[a]:window[b - 1] + count], count)
-                                     for a, b in zip(turn[:-1], turn[1:], strict=True)])
+            prints = _simhashes(sums[size], np.searchsorted(regions[size], window), count)
             for at, item in zip(*index.near((size, count), prints), strict=True):
                 begin = int(window[at])
                 own = Counter(grams[begin:begin + count].tolist())
