@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.cutting import PLACE, cut_spans, placed, row_order
 from tidewater.llm.repeats import later_copies, later_occurrence, repeated_hashes
-from tidewater.llm.utf8 import (Rolling, binary_column, join_runs, text_bytes, text_chunks,
+from tidewater.llm.utf8 import (Rolling, binary_column, join_runs, mix, text_bytes, text_chunks,
                                 whole_windows, window_anchors)
 
 #: Length in bytes of the runs among which anchors are chosen, for windows of 64 bytes or more.
@@ -133,25 +133,39 @@ def repeated_strings(documents: DataFrame, id_column: str = "doc_id", text_colum
 
     def slices(batches):
         for batch in batches:
-            order = row_order(batch)
-            for first, data, offsets in text_chunks(batch.column("text")):
-                begin, end, anchors, grams = _byte_windows(data, offsets, window)
+            data, offsets = text_bytes(batch.column("text"))
+            found = [np.zeros((5, 0), np.int64)]
+            for first, part, bounds in text_chunks(batch.column("text")):
+                begin, end, anchors, grams = _byte_windows(part, bounds, window)
                 hashes = grams[anchors]
                 keep = repeated.value.holds(hashes)
                 begin, end, hashes = begin[keep], end[keep], hashes[keep]
-                row = np.searchsorted(offsets, begin, side="right") - 1
-                start = begin - offsets[row]
-                keys = [Rolling(data, which).runs(begin, end + window - 1) for which in (0, 1)]
-                later = later_copies(keys, (order[first + row] << 32) + start)
-                parts = -(-repeated.value.crowd(hashes) // most_slices)
-                spread = (row + first) * 0x9E3779B1 % np.maximum(parts, 1)
-                # A slice that repeats within the chunk is settled: it goes on without its bytes.
-                blob, at = join_runs(data, begin, np.where(later, begin, end + window - 1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(np.where(parts > 0, spread, -1), pa.int32())]
-                    + [batch.column(name).take(pa.array(row + first)) for name in PLACE]
-                    + [pa.array(start), pa.array((end - begin).astype(np.int32)), binary_column(blob, at)],
-                    ["anchor", "part", *PLACE, "start", "windows", "slice"])
+                keys = [Rolling(part, which).runs(begin, end + window - 1) for which in (0, 1)]
+                found.append(np.stack([begin + offsets[first], end + offsets[first],
+                                       *(column.view(np.int64) for column in (hashes, *keys))]))
+            begin, end, hashes, *keys = np.concatenate(found, axis=1)
+            row = np.searchsorted(offsets, begin, side="right") - 1
+            place = (row_order(batch)[row] << 32) + begin - offsets[row] if len(row) else row
+            later = later_copies(keys, place)
+            # Slices that repeat within the batch are settled.  They go on as spans without bytes,
+            # neighbours as one, and may go to any task.
+            at = np.flatnonzero(later)
+            joined = (end[at[:-1]] == begin[at[1:]]) & (row[at[:-1]] == row[at[1:]])
+            head, tail = at[np.append(True, ~joined)[:len(at)]], at[np.append(~joined, True)[:len(at)]]
+            rest = np.flatnonzero(~later)
+            crowd = repeated.value.crowd(hashes[rest].view(np.uint64))
+            parts = -(-crowd // most_slices)
+            spread = np.where(parts > 0, place[rest] % 1_000_003 % np.maximum(parts, 1), -1)
+            blob, bytes_at = join_runs(data, begin[rest], end[rest] + window - 1)
+            pick = np.concatenate([rest, head])
+            stop = np.concatenate([end[rest], end[tail]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([hashes[rest], mix(place[head].view(np.uint64)).view(np.int64)])),
+                 pa.array(np.concatenate([spread, np.full(len(head), -2)]), pa.int32())]
+                + [batch.column(name).take(pa.array(row[pick])) for name in PLACE]
+                + [pa.array(begin[pick] - offsets[row[pick]]), pa.array((stop - begin[pick]).astype(np.int32)),
+                   binary_column(blob, np.append(bytes_at, np.full(len(head), bytes_at[-1])))],
+                ["anchor", "part", *PLACE, "start", "windows", "slice"])
 
     def settle(table):
         """Spans repeated within one bucket; and the other windows of anchors with more buckets."""
