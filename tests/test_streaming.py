@@ -10,7 +10,7 @@ from tidewater.operators import ingest, running, words
 from tidewater.plans import streams, text
 from tidewater.sources import replay, tables
 from tidewater.streaming import state
-from tidewater.streaming.runner import run_available
+from tidewater.streaming.runner import run_available, run_batches
 
 
 def staged_run(spark, tmp_path, table, order, build, batches=5, stop_after=2):
@@ -65,14 +65,48 @@ def test_running_word_count_stream_equals_table(spark, tmp_path):
     assert_same_rows(rows_of_spark(out.select(*expected.columns)), rows_of_spark(expected))
 
 
-def test_ingest_stream_skips_repeats_across_batches(spark, tmp_path):
+def test_ingest_skips_repeats_across_batches_and_a_restart(spark, tmp_path):
     table = tables.reading_lines(spark, folder("odd"))
-    _, out = staged_run(spark, tmp_path, table, "seq", streams.ingest_stream, batches=5, stop_after=2)
-    got = out.where(F.col("outcome") == "valid").select(*ingest.READING_COLUMNS)
-    expected = ingest.valid_readings(ingest.classify(table))
-    assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
-    bad = out.where(F.col("outcome") == "quarantined").select(*ingest.QUARANTINE_COLUMNS)
-    assert_same_rows(rows_of_spark(bad), rows_of_spark(ingest.quarantined(ingest.classify(table))))
+    landing, out, ck = (str(tmp_path / n) for n in ("land", "out", "ck"))
+    for first, last in ((0, 1), (2, 4)):
+        replay.stage_batches(table, "seq", landing, 5, first, last)
+        writer = streams.IngestWriter(spark, out)
+        run_batches(replay.replay(spark, landing, table.schema), writer, ck)
+    got = writer.read(spark)
+    for outcome in (ingest.valid_readings, ingest.quarantined):
+        assert_same_rows(rows_of_spark(outcome(got)), rows_of_spark(outcome(ingest.classify(table))))
+
+
+def test_ingest_keeps_lines_first_delivered_hours_late(spark, tmp_path):
+    row = "{0} AS seq, timestamp'2024-05-06 {1}:00:00' AS proc_time, 'f' AS file, 's1,{0},1' AS value"
+    writer = streams.IngestWriter(spark, str(tmp_path / "out"))
+    deliveries = [[(10, "08"), (12, "20")], [(11, "09"), (10, "08")], [(13, "21"), (11, "09")]]
+    for number, rows in enumerate(deliveries):
+        batch = spark.sql(" UNION ALL ".join("SELECT " + row.format(*r) for r in rows))
+        writer(batch, number)
+        writer(batch, number)  # a batch that runs again replaces itself
+    assert sorted(r.seq for r in writer.read(spark).collect()) == [10, 11, 12, 13]
+
+
+def test_topic_archive_keeps_records_apart(spark, tmp_path):
+    values = ["a\nb", "\ufeffc", "", "a\nb"]
+    batch = spark.createDataFrame([(v,) for v in values], "text string") \
+        .withColumn("timestamp", F.to_timestamp(F.lit("2024-05-06 10:00:00")))
+    archive = streams.TopicArchive(str(tmp_path / "archive"))
+    archive(batch, 0)
+    archive(batch, 0)
+    got = spark.read.parquet(str(tmp_path / "archive" / "records")).collect()
+    assert sorted(r.value for r in got) == sorted(values) and {r.bucket for r in got} == {"20240506"}
+    text = b"".join(p.read_bytes() for p in (tmp_path / "archive" / "text").rglob("part-*"))
+    assert len(text) == sum(len(v.encode()) + 1 for v in values)
+
+
+def test_topic_archive_equals_the_decoded_topic(spark):
+    from tidewater.plans.topic import kafka_topic_values
+
+    got = streams.kafka_to_dated_files(spark, folder("odd"))
+    expected = kafka_topic_values(spark, folder("odd")).where("value IS NOT NULL")
+    assert rows_of_spark(got.select("value")) == rows_of_spark(expected.select("value"))
 
 
 def test_word_totals_stream_equals_batch_count(spark):
@@ -134,8 +168,6 @@ def test_processing_time_windows_on_a_stream(spark, tmp_path):
 
 
 def test_word_totals_survive_a_restart(spark, tmp_path):
-    from tidewater.streaming.runner import run_batches
-
     table = tables.text_lines(spark, folder("odd"))
     landing, changes, ck = (str(tmp_path / n) for n in ("land", "changes", "ck"))
 

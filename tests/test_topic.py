@@ -62,3 +62,13 @@ def test_topic_event_windows_and_running_reduce(spark):
     got = {(r.partition, r.offset): (r.id, r.ts, r.vc)
            for r in topic.kafka_running_reduce(spark, folder("odd")).collect()}
     assert got == expected
+
+
+def test_sliding_word_count_covers_every_token_five_times(spark):
+    got = topic.sliding_word_count(spark, folder("odd")).collect()
+    assert len({(r.window_start, r.word) for r in got}) == len(got)
+    assert all((r.window_end - r.window_start).total_seconds() == 10 and r.window_start.second % 2 == 0 for r in got)
+    totals = {}
+    for r in got:
+        totals[r.word] = totals.get(r.word, 0) + r["count"]
+    assert totals == {r.word: 5 * r["count"] for r in topic.kafka_word_count(spark, folder("odd")).collect()}

@@ -80,3 +80,29 @@ def test_far_off_clock_values_do_not_fail_a_job(spark):
     df = spark.createDataFrame([(0, "s1", 5, 1), (1, "s1", 9_000_000_000_000_000, 2)], SCHEMA)
     kept = event_time.kept_in_tumbling(df, 10, rows_per_block=1).orderBy("seq").collect()
     assert [(r.seq, r.window_start) for r in kept] == [(0, secs(0)), (1, None)]
+
+
+def test_event_windows_hold_for_every_64_bit_time(spark):
+    from tidewater.operators.event_time import kept_in_sliding, kept_in_tumbling
+
+    low, high = -(2**63), 2**63 - 1
+    rows = [(1, low), (2, low + 9), (3, -1), (4, -11), (5, 0), (6, 400_000_000_000), (7, 400_000_000_010), (8, high), (9, 5)]
+    df = spark.createDataFrame(rows, "seq long, ts long")
+    kept = {r.seq: r.window_no for r in kept_in_tumbling(df, 10).collect()}
+    assert kept == {seq: ts // 10 for seq, ts in rows if seq not in (4, 9)}
+    slid = {(r.seq, r.window_no) for r in kept_in_sliding(df, 10, 2).collect()}
+    expected, seen = set(), None
+    for seq, ts in rows:
+        for number in range((ts - 10) // 2 + 1, ts // 2 + 1):
+            if seen is None or number * 2 + 10 > seen:
+                expected.add((seq, number))
+        seen = ts if seen is None else max(seen, ts)
+    assert slid == expected
+
+
+def test_count_windows_further_apart_than_their_size(spark):
+    from tidewater.operators.running import count_window_sliding
+
+    df = spark.createDataFrame([("a", i, i) for i in range(1, 12)], "id string, seq long, vc int")
+    got = sorted((r.row_no, r["count"], r.vc) for r in count_window_sliding(df, 2, 5).collect())
+    assert got == [(5, 2, 9), (10, 2, 19)]

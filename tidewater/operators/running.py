@@ -34,6 +34,13 @@ def running_sum(df: DataFrame, key: str = "id", order: str = "seq", value: str =
     return out.select(order, key, F.col("__first").alias(carry), F.col("__sum").alias(value))
 
 
+def running_fields(df: DataFrame, fields: list[Prefix], key: str = "id", order: str = "seq",
+                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """``order, key`` and one running column for each of ``fields``, every one folded by its own rule."""
+    return blocked_prefix(df, [key], [order], fields, rows_per_block=rows_per_block) \
+        .select(order, key, *[f.name for f in fields])
+
+
 def running_max(df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc",
                 carry: str = "ts", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """``order, key, carry = key's first carry value, value = running max`` (never decreases)."""
@@ -132,7 +139,9 @@ def count_window_sliding(df: DataFrame, size: int = 5, slide: int = 2, key: str
     rows = numbered(df.select(key, order, value), key, order, value, rows_per_block)
     j = F.col("row_no")
     first = F.ceil(j / slide).cast("bigint") * slide
-    fires = F.sequence(first, j + (size - 1), F.lit(slide).cast("bigint"))
+    last = j + (size - 1)
+    # With a slide larger than the size, some rows are in no window.
+    fires = F.when(first <= last, F.sequence(first, F.greatest(first, last), F.lit(slide).cast("bigint")))
     spread = rows.select(key, order, value, j, F.explode(
         F.filter(fires, lambda r: r >= j)).alias("__r"))
     grouped = spread.groupBy(key, "__r").agg(

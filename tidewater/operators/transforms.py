@@ -34,7 +34,7 @@ def flat_map_by_key(df: DataFrame, order: str = "seq", key: str = "id",
         arr = F.array(*[text_or_null(c) for c in cols])
         cond = F.col(key) == F.lit(value)
         choice = F.when(cond, arr) if choice is None else choice.when(cond, arr)
-    return df.select(order, F.posexplode(choice).alias("n", "value"))
+    return df.where(F.col(key).isin(*rules)).select(order, F.posexplode(choice).alias("n", "value"))
 
 
 def spread_evenly(df: DataFrame, partitions: int) -> DataFrame:

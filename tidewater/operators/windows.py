@@ -23,6 +23,21 @@ def seconds_window_start(ts, size_seconds: int) -> Column:
     return t - F.pmod(t, F.lit(size_seconds).cast("bigint"))
 
 
+def window_number(ts, size_seconds: int) -> Column:
+    """Number of the epoch-aligned window holding ``ts``; exact for every 64-bit value."""
+    t = _col(ts)
+    size = F.lit(size_seconds).cast("bigint")
+    below = (t < 0) & (t % size != 0)
+    return F.call_function("div", t, size) - below.cast("bigint")
+
+
+def number_to_timestamp(number, size_seconds: int, offset_seconds: int = 0) -> Column:
+    """UTC timestamp ``offset_seconds`` after the start of a window; null outside years 1 to 9999."""
+    n = _col(number)
+    inside = n.between(FIRST_SECOND // size_seconds, LAST_SECOND // size_seconds)
+    return F.when(inside, seconds_to_timestamp(n * size_seconds + offset_seconds))
+
+
 # Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC: the span a timestamp can render.
 FIRST_SECOND = -62135596800
 LAST_SECOND = 253402300799

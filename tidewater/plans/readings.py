@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.formatting import sensor_line, window_listing, window_report
 from tidewater.operators import approx, event_time, running, transforms, windows
+from tidewater.operators.scan import Prefix
 from tidewater.operators.windows import seconds_to_timestamp
 from tidewater.session import use_utc
 from tidewater.sources.tables import readings, text_lines
@@ -78,6 +79,14 @@ def running_reduce_readings(spark: SparkSession, folder: str) -> DataFrame:
     return running.running_reduce(_readings(spark, folder))
 
 
+def running_reduce_by_field(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reading: the key's record so far, with first and latest ts and lowest, highest and total vc."""
+    return running.running_fields(_readings(spark, folder), [
+        Prefix("first_ts", "first", F.col("ts")), Prefix("last_ts", "last", F.col("ts")),
+        Prefix("min_vc", "min", F.col("vc")), Prefix("max_vc", "max", F.col("vc")),
+        Prefix("sum_vc", "sum", F.col("vc").cast("bigint"))])
+
+
 def global_window_final_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """One endless window per sensor, fired at end of input."""
     return running.final_reduce(_readings(spark, folder)).select(
@@ -164,8 +173,18 @@ def late_rows_side_output(spark: SparkSession, folder: str, size_seconds: int =
 def event_time_window_reduce(spark: SparkSession, folder: str, size_seconds: int = 10) -> DataFrame:
     """Per sensor and event-time window (late rows dropped): latest-arriving ts and vc sum."""
     kept = event_time.kept_in_tumbling(_readings(spark, folder), size_seconds)
-    return kept.groupBy("id", "window_start", "window_end").agg(
-        F.max_by("ts", "seq").alias("ts"), _sum_vc())
+    return kept.groupBy("id", "window_no", "window_start", "window_end").agg(
+        F.max_by("ts", "seq").alias("ts"), _sum_vc()).drop("window_no")
+
+
+def correct_late_windows(spark: SparkSession, folder: str, size_seconds: int = 10) -> DataFrame:
+    """Per sensor and event-time window that lost late rows: totals without and with them."""
+    rows = event_time.tumbling_with_lateness(_readings(spark, folder), size_seconds)
+    vc = F.col("vc").cast("bigint")
+    totals = rows.groupBy("id", "window_no", "window_start", "window_end").agg(
+        F.count_if(~F.col("late")).alias("old_count"), F.sum(F.when(~F.col("late"), vc)).alias("old_vc"),
+        F.count(F.lit(1)).alias("new_count"), F.sum(vc).alias("new_vc"))
+    return totals.where("new_count > old_count").drop("window_no")
 
 
 def event_time_window_max_reading(spark: SparkSession, folder: str,
@@ -173,18 +192,18 @@ def event_time_window_max_reading(spark: SparkSession, folder: str,
     """Per sensor and event-time window (late rows dropped): the reading with the largest vc."""
     kept = event_time.kept_in_tumbling(_readings(spark, folder), size_seconds)
     rank = running.arg_max_rank("vc", "seq")
-    return kept.groupBy("id", "window_start", "window_end").agg(
+    return kept.groupBy("id", "window_no", "window_start", "window_end").agg(
         F.max_by("seq", rank).alias("seq"), F.max_by("ts", rank).alias("ts"),
-        F.max_by("vc", rank).alias("vc"))
+        F.max_by("vc", rank).alias("vc")).drop("window_no")
 
 
 def event_time_window_listing(spark: SparkSession, folder: str, size_seconds: int = 10) -> DataFrame:
     """Per sensor and event-time window (late rows dropped): count, the rows in arrival order
     and a report line listing them."""
     kept = event_time.kept_in_tumbling(_readings(spark, folder), size_seconds)
-    out = kept.groupBy("id", "window_start", "window_end").agg(
+    out = kept.groupBy("id", "window_no", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("count"),
-        F.array_sort(F.collect_list(F.struct("seq", "id", "ts", "vc"))).alias("rows"))
+        F.array_sort(F.collect_list(F.struct("seq", "id", "ts", "vc"))).alias("rows")).drop("window_no")
     return out.withColumn("message", window_listing("id", "window_start", "window_end", "count",
                                                     "rows"))
 
@@ -193,8 +212,8 @@ def event_time_sliding_window(spark: SparkSession, folder: str, size_seconds: in
                               slide_seconds: int = 2) -> DataFrame:
     """Per sensor sliding event-time windows, late rows dropped per window."""
     kept = event_time.kept_in_sliding(_readings(spark, folder), size_seconds, slide_seconds)
-    return kept.groupBy("id", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("count"), _sum_vc())
+    return kept.groupBy("id", "window_no", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("count"), _sum_vc()).drop("window_no")
 
 
 # --- approximate aggregates ---------------------------------------------------------------------
@@ -284,6 +303,22 @@ SELECT seq, id, ts, CAST(sum(vc) OVER (PARTITION BY id ORDER BY seq
 FROM readings
 """
 
+RUNNING_FIELDS_SQL = """
+SELECT seq, id, first_value(ts) OVER w AS first_ts, ts AS last_ts, min(vc) OVER w AS min_vc,
+       max(vc) OVER w AS max_vc, CAST(sum(vc) OVER w AS BIGINT) AS sum_vc
+FROM readings WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CORRECTED_WINDOWS_SQL = """
+WITH r AS (SELECT *, ts - ((ts % 10) + 10) % 10 AS ws, max(ts) OVER (ORDER BY seq
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM readings WHERE ts IS NOT NULL),
+l AS (SELECT *, coalesce(ws + 10 <= seen, false) AS late FROM r)
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end,
+       count(*) FILTER (NOT late) AS old_count, CAST(sum(vc) FILTER (NOT late) AS BIGINT) AS old_vc,
+       count(*) AS new_count, CAST(sum(vc) AS BIGINT) AS new_vc
+FROM l GROUP BY id, ws HAVING bool_or(late)
+"""
+
 FINAL_REDUCE_SQL = """
 SELECT id, count(*) AS count, min(seq) AS first_seq, max(seq) AS last_seq,
        arg_max_null(ts, seq) AS ts, CAST(sum(vc) AS BIGINT) AS vc

@@ -16,8 +16,8 @@ from tidewater.functions.codec import decode_utf8
 from tidewater.operators import ingest
 from tidewater.operators.words import normalized_words, raw_words
 from tidewater.session import new_work_dir, use_utc
-from tidewater.sinks.files import RollingArchive, archive_stream, read_dated_text
-from tidewater.functions.formatting import sensor_line
+from tidewater.sinks.files import RollingArchive, archive_stream, dated_lines, read_dated_text
+from tidewater.functions.formatting import date_bucket, sensor_line
 from tidewater.sources import replay, tables, topics
 from tidewater.streaming import state
 from tidewater.streaming import windows as windows_stream
@@ -31,7 +31,7 @@ def replayed(spark: SparkSession, table: DataFrame, order: str, name: str,
     """Streaming DataFrame replaying ``table`` in ``order`` over ``batches`` micro-batches."""
     landing = new_work_dir(spark, f"{name}-landing")
     replay.stage_batches(table, order, landing, batches)
-    return replay.replay(spark, landing, table.schema)
+    return replay.replay(spark, landing, table.schema, replay.files_per_batch(table.count(), batches))
 
 
 def run_to_table(spark: SparkSession, stream: DataFrame, name: str, partition_by=None) -> DataFrame:
@@ -117,16 +117,34 @@ def read_text_folder_once(spark: SparkSession, input_dir: str, out_dir: str, che
 
 # --- ingest -----------------------------------------------------------------------------------------
 
-def ingest_stream(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Classified lines of a stream of deliveries: repeats of a seq skipped across batches.
+class IngestWriter:
+    """``foreachBatch`` handler: typed readings and quarantined lines, each delivery once.
 
-    Deduplication state is kept per (seq, proc_time) and dropped once the arrival-time watermark
-    is ``delay`` past it; re-deliveries carry the original arrival time, so they are recognised
-    (or fall behind the watermark and are dropped) either way.
+    A line is skipped if its ``seq`` was written before, however long ago: repeats carry the
+    original arrival time, so only the days of the batch are read again.  Output is named by batch
+    id; a batch that runs again replaces its own output, which it leaves out of the comparison.
     """
-    deduped = lines.withWatermark("proc_time", delay).dropDuplicates(["seq", "proc_time"])
-    cols = ["seq", "proc_time", "file", "value", "id", "ts", "vc", "reason", "outcome"]
-    return ingest.classify(deduped, dedup=False).select(*cols)
+
+    SCHEMA = ("seq long, proc_time timestamp, file string, value string, id string, ts long, vc int, "
+              "reason string, batch_id long, day string, outcome string")
+    FOLDERS = ["batch_id", "day", "outcome"]
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.out_dir = out_dir
+        spark.createDataFrame([], self.SCHEMA).write.mode("ignore").partitionBy(*self.FOLDERS).parquet(out_dir)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.SCHEMA).parquet(self.out_dir)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        day = date_bucket("proc_time")
+        days = [r[0] for r in batch.select(day).distinct().collect()]
+        written = self.read(batch.sparkSession).where(F.col("day").isin(days) & (F.col("batch_id") != batch_id)) \
+            .select("day", "seq")
+        lines = ingest.classify(batch).withColumn("day", day).join(written, ["day", "seq"], "left_anti")
+        columns = [f for f in self.read(batch.sparkSession).columns if f != "batch_id"]
+        lines.select(*columns).write.mode("overwrite").partitionBy("day", "outcome") \
+            .parquet(f"{self.out_dir}/batch_id={batch_id}")
 
 
 def stream_ingest_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +152,10 @@ def stream_ingest_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
     typed readings."""
     use_utc(spark)
     src = replayed(spark, tables.reading_lines(spark, folder), "seq", "lines-ingest")
-    out = run_to_table(spark, ingest_stream(src), "stream-ingest", partition_by=["outcome"])
-    return out.where(F.col("outcome") == ingest.OUTCOME_VALID).select(*ingest.READING_COLUMNS)
+    work = new_work_dir(spark, "stream-ingest")
+    writer = IngestWriter(spark, f"{work}/out")
+    run_batches(src, writer, f"{work}/checkpoint")
+    return writer.read(spark).where(F.col("outcome") == ingest.OUTCOME_VALID).select(*ingest.READING_COLUMNS)
 
 
 # --- archives ---------------------------------------------------------------------------------------
@@ -150,17 +170,34 @@ def archive_reading_lines_daily(spark: SparkSession, folder: str, prefix: str =
     return read_dated_text(spark, f"{work}/archive")
 
 
+class TopicArchive:
+    """``foreachBatch`` handler: values as text in one folder per day, and the same records as Parquet.
+
+    A value may hold line feeds, which the text can't tell from the ends of records; the Parquet
+    copy keeps records apart.  Both are named by batch id, so a batch that runs again replaces
+    its own files and nothing is written twice.
+    """
+
+    def __init__(self, out_dir: str):
+        self.out_dir = out_dir
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        records = f"{self.out_dir}/records/batch_id={batch_id}"
+        dated_lines(batch, "text", "timestamp").write.mode("overwrite").parquet(records)
+        batch.sparkSession.read.parquet(records).write.mode("overwrite").partitionBy("bucket") \
+            .option("lineSep", "\n").text(f"{self.out_dir}/text/batch_id={batch_id}")
+
+
 def kafka_to_dated_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded values of topic ``test`` archived to daily folders by record time."""
+    """Decoded values of topic ``test`` archived to daily folders by record time; returns the records."""
     use_utc(spark)
     recs = topics.recorded(spark, folder)
     src = replayed(spark, recs, "offset", "topic-archive")
     values = (topics.of_topic(src, "test").where(F.col("value").isNotNull())
               .select(F.col("timestamp"), decode_utf8("value").alias("text")))
     work = new_work_dir(spark, "topic-archive")
-    archive_stream(values, "text", "timestamp", f"{work}/archive", f"{work}/checkpoint",
-                   available_now=True)
-    return read_dated_text(spark, f"{work}/archive")
+    run_batches(values, TopicArchive(f"{work}/archive"), f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/archive/records").select("bucket", "value")
 
 
 def archive_readings_as_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,7 +273,7 @@ def live_proc_time_window_reduce(spark: SparkSession, folder: str, size_seconds:
     return spark.read.parquet(f"{work}/out")
 
 
-def _wait_until_idle(query, polls: int = 3, limit_seconds: float = 600.0) -> None:
+def _wait_until_idle(query, polls: int = 3) -> None:
     """Blocks until the live query has found no new input on ``polls`` checks in a row.
 
     Timers keep a query busy with batches that carry no data, so waiting for all available
@@ -244,10 +281,9 @@ def _wait_until_idle(query, polls: int = 3, limit_seconds: float = 600.0) -> Non
     """
     import time
 
-    quiet, waited = 0, 0.0
-    while quiet < polls and waited < limit_seconds:
+    quiet = 0
+    while quiet < polls:
         time.sleep(1.0)
-        waited += 1.0
         if query.exception() is not None:
             raise query.exception()
         progress = query.lastProgress or {}

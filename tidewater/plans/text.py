@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.formatting import pair_line
 from tidewater.operators import approx, words
+from tidewater.session import new_work_dir, use_utc
+from tidewater.sinks.files import write_lines
+from tidewater.sources.files import read_lines
+from tidewater.sources.tables import documents, text_lines
 
 # Blocks of the running word counts, counted in source rows (documents or lines) so that the
 # block boundaries come from a scan of the small source rather than of the exploded tokens.
 DOCUMENTS_PER_BLOCK = 2048
 LINES_PER_BLOCK = 1 << 16
-from tidewater.session import use_utc
-from tidewater.sources.tables import documents, text_lines
 
 
 def _text(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,8 +24,16 @@ def _text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Final count of each normalised word over all lines."""
-    return words.word_counts(_text(spark, folder))
+    """Final count of each normalised word over all lines, written as ``(word,count)`` lines.
+
+    Returns the counts read back from the written files: the count follows a line's last comma.
+    """
+    out = f"{new_work_dir(spark, 'word-count')}/counts"
+    write_lines(words.word_counts(_text(spark, folder)), pair_line("word", "count"), out)
+    pair = r"^\((.*),(\d+)\)$"
+    lines = spark.read.option("lineSep", "\n").text(out)
+    return lines.select(F.regexp_extract("value", "(?s)" + pair, 1).alias("word"),
+                        F.regexp_extract("value", "(?s)" + pair, 2).cast("bigint").alias("count"))
 
 
 def word_count_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,17 +77,15 @@ def approx_distinct_words_per_file(spark: SparkSession, folder: str) -> DataFram
                                     approx.approx_distinct("word").alias("est_words"))
 
 
-def approx_top_words(spark: SparkSession, folder: str, k: int = 100,
-                     capacity: int = approx.DEFAULT_CAPACITY) -> DataFrame:
+def approx_top_words(spark: SparkSession, folder: str, k: int = 100, tracked: int = 10_000) -> DataFrame:
     """The ``k`` most frequent normalised words with estimated counts.
 
-    Counts come from per-partition frequent-items summaries of ``capacity`` counters, merged per
-    word; an estimate falls short of the true count by at most tokens / (capacity + 1).
+    Every task keeps a frequent-items sketch of ``tracked`` words and the sketches are merged; an
+    estimate is off by at most 3.5 / ``tracked`` of all tokens.
     """
     toks = words.normalized_words(_text(spark, folder))
-    summary = approx.frequent_items(toks, "word", capacity)
-    return approx.top_k(summary, k, "est_count", "item").select(
-        F.col("item").alias("word"), "est_count")
+    top = toks.agg(F.call_function("approx_top_k", "word", F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("est_count"))
 
 
 # --- reference statements in DuckDB SQL -----------------------------------------------------------
@@ -135,10 +144,6 @@ def word_count_files(spark: SparkSession, input_path: str, output_path: str) ->
 
     Returns the counts read back from the written files.
     """
-    from tidewater.functions.formatting import pair_line
-    from tidewater.sinks.files import write_lines
-    from tidewater.sources.files import read_lines
-
     counts = words.word_counts(read_lines(spark, input_path))
     write_lines(counts, pair_line("word", "count"), output_path)
     return spark.read.option("lineSep", "\n").text(output_path)

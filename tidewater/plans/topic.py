@@ -40,6 +40,17 @@ def kafka_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return words.word_counts(topics.values_as_text(recs))
 
 
+def sliding_word_count(spark: SparkSession, folder: str, size: str = "10 seconds",
+                       slide: str = "2 seconds") -> DataFrame:
+    """Normalised word counts of topic ``audit`` in sliding windows over the records' times."""
+    recs = topics.of_topic(_records(spark, folder), TEXT_TOPIC).where(F.col("value").isNotNull())
+    tokens = words.normalized_words(topics.values_as_text(recs, ["timestamp"]), keep=["timestamp"])
+    # Counted by record time first: every token then goes to its windows as part of a sum.
+    counts = tokens.groupBy("timestamp", "word").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy(F.window("timestamp", size, slide).alias("w"), "word").agg(F.sum("n").alias("count")) \
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+
+
 def kafka_readings_event_windows(spark: SparkSession, folder: str, size_seconds: int = 10) -> DataFrame:
     """Readings of topic ``test`` totalled per sensor and 10-second event-time window."""
     rows = topic_readings(_records(spark, folder), ["partition", "offset"])

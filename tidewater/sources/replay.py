@@ -1,9 +1,9 @@
 """Replay of a recorded table through a streaming job, in arrival order.
 
-A recorded table is staged as a landing folder of Parquet files, one file per batch of
-consecutive ``order`` values, written one after another so that file modification times follow
-arrival order.  Read back with ``maxFilesPerTrigger = 1``, each file becomes one micro-batch and
-batches arrive in order: the same input a live landing folder would have produced.  Replays
+A recorded table is staged as a landing folder of Parquet files, batch after batch of
+consecutive ``order`` values, so that file modification times follow arrival order.  Each batch is
+written in parallel, as ``files_per_batch`` files.  Read back with that many files per trigger,
+each batch becomes one micro-batch: the same input a live landing folder would have produced.  Replays
 serve backfills and checks that a streaming job equals its table counterpart under any batch
 cut, stop and restart.
 """
@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+ROWS_PER_FILE = 1 << 18
+
+
+def files_per_batch(rows: int, batches: int) -> int:
+    """Files in which each of ``batches`` batches of a table of ``rows`` rows is written."""
+    return max(1, rows // (batches * ROWS_PER_FILE))
+
+
 def stage_batches(df: DataFrame, order: str, landing_dir: str, batches: int = 4,
                   first: int = 0, last: int | None = None) -> list[int]:
     """Write batches ``first..last`` (of ``batches`` equal ``order`` ranges) into ``landing_dir``.
@@ -28,12 +36,13 @@ def stage_batches(df: DataFrame, order: str, landing_dir: str, batches: int = 4,
     if not n:
         return []
     width = max(1, math.ceil((int(hi) - int(lo) + 1) / batches))
-    block = F.expr(f"(`{order}` - {int(lo)}L) div {width}L")
+    files = files_per_batch(n, batches)
     last = batches - 1 if last is None else last
     written = []
     for b in range(first, last + 1):
-        part = df.where(block == b)
-        part.coalesce(1).write.mode("append").parquet(landing_dir)
+        begin = int(lo) + b * width
+        part = df.where(F.col(order).between(begin, begin + width - 1))
+        part.repartition(files).write.mode("append").parquet(landing_dir)
         written.append(b)
     return written
 
