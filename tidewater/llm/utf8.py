@@ -137,11 +137,16 @@ def join_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     """The bytes of the given runs in a row, and the offsets between them."""
     sizes = ends - starts
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    index = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
-    return data[index], offsets
+    joined = np.empty(offsets[-1], data.dtype)
+    # The index takes eight times the bytes it picks, so it is made for one chunk at a time.
+    for first, last in chunks(offsets):
+        begin, end = offsets[first], offsets[last]
+        index = np.arange(begin, end) + np.repeat((starts - offsets[:-1])[first:last], sizes[first:last])
+        joined[begin:end] = data[index]
+    return joined, offsets
 
 
 def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An Arrow binary column of the runs between ``offsets``."""
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [
-        None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(data.tobytes())])
+        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
