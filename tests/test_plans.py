@@ -3,7 +3,9 @@
 import pytest
 
 from support import folder
+from tidewater.operators.words import word_counts
 from tidewater.plans import lines, readings, text
+from tidewater.sources.tables import text_lines
 
 
 def plan(df) -> str:
@@ -30,7 +32,7 @@ def test_table_jobs_run_no_python(spark, job):
 
 
 def test_word_count_combines_before_the_shuffle(spark):
-    df = text.batch_word_count(spark, folder("sf0.001"))
+    df = word_counts(text_lines(spark, folder("sf0.001")))
     df.write.format("noop").mode("overwrite").save()
     p = df._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in p
