@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, folder, rows_of_spark
 from tidewater.functions.formatting import date_bucket
 from tidewater.plans import streams, text
-from tidewater.sinks.endpoint import FileEndpoint, deliver
+from tidewater.sinks.endpoint import StoredEndpoint, deliver
 from tidewater.sinks.files import RollingArchive, read_dated_text, write_dated_text
 from tidewater.sources import tables
 
@@ -49,14 +49,32 @@ def test_dated_text_batch_round_trip(spark, tmp_path):
     assert got == [("20240506", "a\r"), ("20240507", "b")]
 
 
-def test_endpoint_gets_payloads_back_to_back(spark, tmp_path):
+def test_endpoint_gets_every_payload(spark, tmp_path):
     counted = text.running_raw_word_count(spark, folder("sf0.001"))
     target = str(tmp_path / "endpoint")
-    ordered = counted.orderBy("line_id", "pos").coalesce(1)
-    deliver(ordered, "payload", lambda pid: FileEndpoint(target, pid))
-    sent = b"".join(open(os.path.join(target, f), "rb").read() for f in sorted(os.listdir(target)))
-    expected = b"".join(bytes(r.payload) for r in counted.orderBy("line_id", "pos").collect())
-    assert sent == expected
+    deliver(counted, "payload", lambda partition: StoredEndpoint(target))
+    assert rows_of_spark(spark.read.parquet(target)) == rows_of_spark(counted.select("payload"))
+
+
+def test_archive_keeps_a_byte_order_mark(spark, tmp_path):
+    df = spark.createDataFrame([("\ufeffa",), ("",)], "value string").withColumn(
+        "t", F.to_timestamp(F.lit("2024-05-06 10:00:00"))).coalesce(1)
+    out = write_dated_text(df, "value", "t", str(tmp_path / "d"))
+    assert sorted(r.value for r in read_dated_text(spark, out).collect()) == ["", "\ufeffa"]
+
+
+def test_archive_parts_add_up_and_stop_growing_after_a_mebibyte(spark):
+    parts = streams.rolling_archive_parts(spark, folder("sf0.01")).collect()
+    lines = tables.reading_lines(spark, folder("sf0.01"))
+    size = F.octet_length("value") + 1
+    days = lines.groupBy(date_bucket("proc_time").alias("day")).agg(F.sum(size), F.count("*")).collect()
+    for day, total, count in days:
+        own = [p for p in parts if p.bucket == day]
+        assert (sum(p.bytes for p in own), sum(p.lines for p in own)) == (total, count)
+    longest = lines.agg(F.max(size)).first()[0]
+    assert len({(p.bucket, p.file) for p in parts}) == len(parts)
+    assert all(p.file.startswith("archive") and p.file.endswith(".log") for p in parts)
+    assert all(0 < p.bytes <= (1 << 20) + longest for p in parts)
 
 
 def test_stream_delivery_to_endpoint(spark, tmp_path):
@@ -68,12 +86,11 @@ def test_stream_delivery_to_endpoint(spark, tmp_path):
     landing = str(tmp_path / "land")
     replay.stage_batches(table, "seq", landing, 3)
     target = str(tmp_path / "endpoint")
-    writer = EndpointWriter(lambda pid: FileEndpoint(target, pid))
+    writer = EndpointWriter(lambda partition: StoredEndpoint(target))
     query = (replay.replay(spark, landing, table.schema).writeStream.foreach(writer)
              .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     query.awaitTermination()
-    sent = b"".join(open(os.path.join(target, f), "rb").read() for f in sorted(os.listdir(target)))
-    assert sorted(sent.replace(b")(", b")\n(").split(b"\n")) == sorted(bytes(r.payload) for r in table.collect())
+    assert rows_of_spark(spark.read.parquet(target)) == rows_of_spark(table.select("payload"))
 
 
 def test_live_rolling_archive(spark, tmp_path):

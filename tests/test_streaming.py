@@ -180,3 +180,16 @@ def test_word_totals_survive_a_restart(spark, tmp_path):
         run_batches(counts, write_changes, ck, output_mode="update")
     got = streams.latest_totals(spark.read.parquet(changes))
     assert_same_rows(rows_of_spark(got), rows_of_spark(words.word_counts(table)))
+
+
+def test_window_totals_of_a_stream_equal_the_table(spark, tmp_path):
+    from tidewater.plans.readings import proc_time_window_reduce
+
+    table = tables.readings(spark, folder("odd"))
+    landing, out, ck = (str(tmp_path / n) for n in ("land", "out", "ck"))
+    totals = streams.WindowTotals(out)
+    for first, last in ((0, 1), (2, 4)):
+        replay.stage_batches(table, "seq", landing, 5, first, last)
+        run_batches(replay.replay(spark, landing, table.schema), totals, ck)
+    totals(spark.read.parquet(landing).limit(0), 99)
+    assert_same_rows(rows_of_spark(totals.read(spark)), rows_of_spark(proc_time_window_reduce(spark, folder("odd"))))

@@ -1,9 +1,9 @@
 import re
 from collections import Counter
 
-from support import folder
-from tidewater.plans import topic
-from tidewater.sources.tables import topic_records
+from support import folder, rows_of_spark
+from tidewater.plans import feeds, lines, streams, topic
+from tidewater.sources.tables import readings, topic_records
 
 WS = re.compile(r"[ \t\n\x0b\f\r]+")
 LINE = re.compile(r"[+-]?[0-9]+")
@@ -72,3 +72,21 @@ def test_sliding_word_count_covers_every_token_five_times(spark):
     for r in got:
         totals[r.word] = totals.get(r.word, 0) + r["count"]
     assert totals == {r.word: 5 * r["count"] for r in topic.kafka_word_count(spark, folder("odd")).collect()}
+
+
+def test_endpoint_receives_every_running_count_of_the_topic(spark):
+    expected = Counter()
+    for _, _, value in decoded(spark, "odd", "audit"):
+        if value is not None and (value == "" or value.rstrip(" \t\n\x0b\f\r")):
+            expected.update(re.split(r"[ \t\n\x0b\f\r]", value.rstrip(" \t\n\x0b\f\r")))
+    got = streams.topic_counts_to_endpoint(spark, folder("odd")).collect()
+    assert sorted((r.word, r["count"]) for r in got) == sorted((w, n + 1) for w in expected for n in range(expected[w]))
+    assert all(bytes(r.payload).decode() == f"({r.word},{r['count']})" for r in got)
+
+
+def test_unified_feeds_hold_every_reading_with_its_position(spark):
+    got = rows_of_spark(feeds.unify_reading_feeds(spark, folder("odd")))
+    expected = Counter(("topic", p, o, *parse(v)) for p, o, v in decoded(spark, "odd", "test") if v is not None and parse(v))
+    expected.update(("lines", 0, r.seq, r.id, r.ts, r.vc) for r in lines.ingest_reading_lines(spark, folder("odd")).collect())
+    expected.update(("typed", 0, r.seq, r.id, r.ts, r.vc) for r in readings(spark, folder("odd")).collect())
+    assert got == expected

@@ -41,6 +41,13 @@ def pair_line(word_col="word", count_col="count") -> Column:
     return F.concat(F.lit("("), _col(word_col), F.lit(","), _col(count_col).cast("string"), F.lit(")"))
 
 
+def pair_fields(c) -> tuple[Column, Column]:
+    """The word and the count in a ``(word,count)`` text: the count follows the last comma."""
+    pair = r"(?s)^\((.*),(\d+)\)$"
+    return (F.regexp_extract(_col(c), pair, 1).alias("word"),
+            F.regexp_extract(_col(c), pair, 2).cast("bigint").alias("count"))
+
+
 def time_text(c) -> Column:
     return F.date_format(_col(c), TIME_PATTERN)
 

@@ -42,11 +42,20 @@ def parsed_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def classify(lines: DataFrame, dedup: bool = True) -> DataFrame:
     """Every (deduplicated) line with its parse outcome: all of ``READING_COLUMNS`` and
-    ``QUARANTINE_COLUMNS`` plus ``outcome`` (``valid`` or ``quarantined``)."""
+    ``QUARANTINE_COLUMNS`` plus ``outcome`` (``valid`` or ``quarantined``).
+
+    Good lines don't carry their text and file any further: their fields say it all.
+    """
     # Parsing runs before deduplication, in the tasks that read the lines: copies parse alike,
     # and the CPU-heavy step never waits behind a shuffle whose output may be coalesced.
-    parsed = parsed_lines(lines)
+    parsed = parsed_lines(lines).withColumns(
+        {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("file", "value")})
     parsed = dedup_deliveries(parsed) if dedup else parsed
+    return with_outcome(parsed)
+
+
+def with_outcome(parsed: DataFrame) -> DataFrame:
+    """Adds ``outcome``: ``valid`` without a ``reason``, else ``quarantined``."""
     return parsed.withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit(OUTCOME_VALID))
         .otherwise(F.lit(OUTCOME_QUARANTINED)))

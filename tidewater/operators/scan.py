@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per block when the caller does not choose; at this size one block sorts in memory.
+# Most rows of a block when the caller does not choose; at this size one block sorts in memory.
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 
 KEY = "__scan_key"
@@ -114,9 +114,10 @@ def _combine(spec: Prefix, order: list[str], carry: Column, local: Column,
 
 
 def order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK):
-    """Block number along an integral order column, aiming at ``rows_per_block`` rows per block.
+    """Block number along an integral order column, aiming at ``rows_per_block`` rows per block or
+    fewer: there is at least one block for each core, as far as there are rows.
 
-    Returns ``(block_column, number_of_blocks)``.  Blocks are equal ranges of the order column
+    Blocks are equal ranges of the order column
     between its 0.1 % and 99.9 % quantiles, so a few far-off values cannot stretch every block;
     values outside that range fall into blocks of their own below or above it.  The block is
     monotone in the order column, so ordering by (block, order) equals ordering by order.  It
@@ -125,14 +126,11 @@ def order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_RO
     bounds, n = df.agg(F.percentile_approx(order_col, [0.001, 0.999], 1000),
                        F.count(F.col(order_col))).first()
     if not n or not bounds or bounds[0] is None:
-        return F.lit(0).cast("bigint"), 1
+        return F.lit(0).cast("bigint")
     lo, hi = int(bounds[0]), int(bounds[1])
-    blocks = max(1, math.ceil(n / max(1, rows_per_block)))
-    if blocks == 1:
-        return F.lit(0).cast("bigint"), 1
+    blocks = max(math.ceil(n / max(1, rows_per_block)), min(n, df.sparkSession.sparkContext.defaultParallelism))
     width = max(1, math.ceil((hi - lo + 1) / blocks))
-    block = F.expr(f"floor((`{order_col}` - {lo}L) / {width}L)").cast("bigint")
-    return block, blocks
+    return F.expr(f"floor((`{order_col}` - {lo}L) / {width}L)").cast("bigint")
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], specs: list[Prefix],
@@ -209,16 +207,12 @@ def blocked_prefix(df: DataFrame, keys: list[str], order: list[str], specs: list
     within each topic partition for the order ``(partition, offset)``).  Block widths come from
     the range and row count of ``block_col`` in ``stats`` (default: ``df`` itself); pass the
     source table when ``df`` is expensive to compute, with ``rows_per_block`` counted in its
-    rows.  A single block (at most ``rows_per_block`` rows) skips the carry-in join; beyond
-    that, a scan without keys is spread over its blocks too, so no task ever holds more than
+    rows.  A scan without keys is spread over its blocks too, so no task ever holds more than
     about one block.
     """
     block_col = block_col or order[0]
-    block, n = order_blocks(stats if stats is not None else df, block_col, rows_per_block)
+    block = order_blocks(stats if stats is not None else df, block_col, rows_per_block)
     leading = order[:order.index(block_col)]
     if leading:
         block = F.struct(*[F.col(c) for c in leading], block.alias("__b"))
-        n = max(n, 2)
-    if n <= 1:
-        return prefix_aggregate(df, keys, order, specs, None, inclusive)
     return prefix_aggregate(df, keys, order, specs, block, inclusive)

@@ -16,8 +16,11 @@ from tidewater.functions.codec import decode_utf8
 from tidewater.operators import ingest
 from tidewater.operators.words import normalized_words, raw_words
 from tidewater.session import new_work_dir, use_utc
-from tidewater.sinks.files import RollingArchive, archive_stream, dated_lines, read_dated_text
-from tidewater.functions.formatting import date_bucket, sensor_line
+from tidewater.operators.windows import time_window_agg
+from tidewater.plans.topic import TEXT_TOPIC
+from tidewater.sinks.endpoint import StoredEndpoint, deliver
+from tidewater.sinks.files import RollingArchive, archive_files, archive_stream, dated_lines, read_dated_text
+from tidewater.functions.formatting import date_bucket, pair_fields, sensor_line
 from tidewater.sources import replay, tables, topics
 from tidewater.streaming import state
 from tidewater.streaming import windows as windows_stream
@@ -66,12 +69,48 @@ def stream_count_window_tumbling(spark: SparkSession, folder: str, size: int = 5
 
 # --- text -----------------------------------------------------------------------------------------
 
+class CountDelivery:
+    """``foreachBatch`` handler: keeps running counts as a table and sends their payloads to an endpoint.
+
+    A batch that runs again replaces its part of the table and sends its payloads again.
+    """
+
+    def __init__(self, out_dir: str):
+        self.counts = f"{out_dir}/counts"
+        self.endpoint = f"{out_dir}/endpoint"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        endpoint = self.endpoint
+        written = f"{self.counts}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(written)
+        deliver(batch.sparkSession.read.parquet(written), "payload", lambda partition: StoredEndpoint(endpoint))
+
+
 def unbounded_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw-token running word counts over lines arriving as a stream, with payload bytes."""
+    """Raw-token running word counts over lines arriving as a stream, each sent to an endpoint."""
     use_utc(spark)
     src = replayed(spark, tables.text_lines(spark, folder), "line_id", "text-running")
     tokens = raw_words(src, "value", ["line_id"])
-    return run_to_table(spark, state.running_word_count_stream(tokens), "stream-running-words")
+    work = new_work_dir(spark, "stream-running-words")
+    delivery = CountDelivery(work)
+    run_batches(state.running_word_count_stream(tokens), delivery, f"{work}/checkpoint")
+    return spark.read.parquet(delivery.counts).drop("batch_id")
+
+
+def topic_counts_to_endpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Sends every running word count of topic ``audit`` to an endpoint and returns what arrived there.
+
+    Payloads sent again after a restart appear once: a word has each count only once.
+    """
+    use_utc(spark)
+    src = replayed(spark, topics.recorded(spark, folder), "offset", "topic-counts")
+    texts = topics.values_as_text(topics.of_topic(src, TEXT_TOPIC).where(F.col("value").isNotNull()), ["offset"])
+    tokens = raw_words(texts.withColumnRenamed("offset", "line_id"), "value", ["line_id"])
+    work = new_work_dir(spark, "topic-counts")
+    delivery = CountDelivery(work)
+    run_batches(state.running_word_count_stream(tokens), delivery, f"{work}/checkpoint")
+    arrived = spark.read.parquet(delivery.endpoint).distinct()
+    return arrived.select("payload", *pair_fields(F.col("payload").cast("string")))
 
 
 def stream_word_count_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,12 +201,25 @@ def stream_ingest_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_reading_lines_daily(spark: SparkSession, folder: str, prefix: str = "lines") -> DataFrame:
     """Landed lines archived to rolling ``.log`` files per arrival day; returns what was written."""
+    return read_dated_text(spark, rolled_archive(spark, folder, prefix))
+
+
+def rolling_archive_parts(spark: SparkSession, folder: str, prefix: str = "archive") -> DataFrame:
+    """The finished part files of the rolling archive of landed lines, with their bytes and lines."""
+    text = F.col("content").cast("string")
+    line_feeds = F.col("bytes") - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
+    return archive_files(spark, rolled_archive(spark, folder, prefix)).select(
+        "bucket", "file", "bytes", line_feeds.alias("lines"))
+
+
+def rolled_archive(spark: SparkSession, folder: str, prefix: str) -> str:
+    """Archives the landed lines as a stream and returns the archive's folder."""
     use_utc(spark)
     src = replayed(spark, tables.reading_lines(spark, folder), "seq", "lines-archive")
     work = new_work_dir(spark, "lines-archive")
     handler = RollingArchive(f"{work}/archive", "proc_time", "value", "seq", prefix=prefix)
     run_batches(src, handler, f"{work}/checkpoint")
-    return read_dated_text(spark, f"{work}/archive")
+    return f"{work}/archive"
 
 
 class TopicArchive:
@@ -210,6 +262,41 @@ def archive_readings_as_text(spark: SparkSession, folder: str) -> DataFrame:
     return read_dated_text(spark, f"{work}/archive").select("bucket", F.col("value").alias("line"))
 
 
+# --- windows of recorded arrival times -------------------------------------------------------------
+
+class WindowTotals:
+    """``foreachBatch`` handler: each batch's share of every window, kept under the batch id.
+
+    A window is the sum of its shares, so it stays open for rows that come in any later batch, none is
+    late, and a batch that runs again replaces its own shares.
+    """
+
+    def __init__(self, out_dir: str, size: str = "5 seconds"):
+        self.out_dir = out_dir
+        self.size = size
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        time_window_agg(batch, ["id"], "proc_time", self.size, [
+            F.max_by("ts", "seq").alias("ts"), F.max("seq").alias("seq"),
+            F.sum(F.col("vc").cast("bigint")).alias("vc")]).write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """``id, window_start, window_end, ts, vc`` over all batches so far."""
+        return spark.read.parquet(self.out_dir).groupBy("id", "window_start", "window_end").agg(
+            F.max_by("ts", "seq").alias("ts"), F.sum("vc").alias("vc"))
+
+
+def stream_window_totals_proc_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest-arriving ts and vc sum per sensor and 5-second arrival-time window of streamed readings,
+    with the windows that are open when the input ends."""
+    use_utc(spark)
+    src = replayed(spark, tables.readings(spark, folder), "seq", "window-totals")
+    work = new_work_dir(spark, "window-totals")
+    totals = WindowTotals(f"{work}/shares")
+    run_batches(src, totals, f"{work}/checkpoint")
+    return totals.read(spark)
+
+
 # --- windows on live streams ------------------------------------------------------------------------
 
 def stream_event_time_window_listing(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.formatting import pair_line
+from tidewater.functions.formatting import pair_fields, pair_line
 from tidewater.operators import approx, words
 from tidewater.session import new_work_dir, use_utc
+from tidewater.sinks.endpoint import StoredEndpoint, deliver
 from tidewater.sinks.files import write_lines
 from tidewater.sources.files import read_lines
 from tidewater.sources.tables import documents, text_lines
@@ -30,10 +31,7 @@ def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = f"{new_work_dir(spark, 'word-count')}/counts"
     write_lines(words.word_counts(_text(spark, folder)), pair_line("word", "count"), out)
-    pair = r"^\((.*),(\d+)\)$"
-    lines = spark.read.option("lineSep", "\n").text(out)
-    return lines.select(F.regexp_extract("value", "(?s)" + pair, 1).alias("word"),
-                        F.regexp_extract("value", "(?s)" + pair, 2).cast("bigint").alias("count"))
+    return spark.read.option("lineSep", "\n").text(out).select(*pair_fields("value"))
 
 
 def word_count_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,13 +59,17 @@ def documents_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_raw_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw token of every line (in line order) with its word's running count and its
-    ``(word,count)`` payload bytes."""
+    ``(word,count)`` payload bytes, which are also delivered to an endpoint."""
     src = _text(spark, folder)
     tokens = words.raw_words(src, "value", ["line_id"])
     counted = words.running_word_counts(tokens, ["line_id", "pos"], rows_per_block=LINES_PER_BLOCK,
                                         stats=src)
-    return counted.select("line_id", F.col("pos").cast("int").alias("pos"), "word", "count",
-                          "payload")
+    work = new_work_dir(spark, "running-word-count")
+    counted.select("line_id", F.col("pos").cast("int").alias("pos"), "word", "count", "payload") \
+        .write.parquet(f"{work}/counts")
+    counts = spark.read.parquet(f"{work}/counts")
+    deliver(counts, "payload", lambda partition: StoredEndpoint(f"{work}/endpoint"))
+    return counts
 
 
 def approx_distinct_words_per_file(spark: SparkSession, folder: str) -> DataFrame:

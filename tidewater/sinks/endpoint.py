@@ -9,6 +9,11 @@ partition again.
 
 from __future__ import annotations
 
+import uuid
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -52,17 +57,34 @@ class EndpointWriter:
             self.conn.close()
 
 
-class FileEndpoint:
-    """An endpoint that appends what it receives to one file per partition (for local runs)."""
+class StoredEndpoint:
+    """An endpoint that keeps each message it receives as a row ``payload`` of a Parquet table.
+
+    ``folder`` must be reachable from all executors.  A connection writes a file of its own, which
+    readers see once it is closed; messages that a retried task sends again are there twice.
+    """
 
-    def __init__(self, folder: str, partition_id: int):
-        import os
+    SCHEMA = pa.schema([("payload", pa.binary())])
+    MESSAGES_PER_WRITE = 1 << 16
 
-        os.makedirs(folder, exist_ok=True)
-        self.handle = open(os.path.join(folder, f"partition-{partition_id:05d}.bin"), "ab")
+    def __init__(self, folder: str):
+        self.files, path = fs.FileSystem.from_uri(folder)
+        self.files.create_dir(path, recursive=True)
+        name = f"{uuid.uuid4().hex}.parquet"
+        self.open_name, self.closed_name = f"{path}/_{name}", f"{path}/{name}"
+        self.writer = pq.ParquetWriter(self.open_name, self.SCHEMA, filesystem=self.files)
+        self.waiting: list[bytes] = []
 
     def send(self, data: bytes) -> None:
-        self.handle.write(data)
+        self.waiting.append(data)
+        if len(self.waiting) == self.MESSAGES_PER_WRITE:
+            self.write()
+
+    def write(self) -> None:
+        self.writer.write_table(pa.table([self.waiting], schema=self.SCHEMA))
+        self.waiting = []
 
     def close(self) -> None:
-        self.handle.close()
+        self.write()
+        self.writer.close()
+        self.files.move(self.open_name, self.closed_name)

@@ -23,6 +23,8 @@ from tidewater.operators.scan import Prefix, blocked_prefix
 
 LINE_SEPARATOR = "\n"
 ONE_MIB = 1 << 20
+# Most lines of one archive file, so that a file can be read whole.
+LINES_PER_FILE = 100_000
 
 
 def dated_lines(df: DataFrame, value: str | Column, time_col: str) -> DataFrame:
@@ -34,19 +36,19 @@ def dated_lines(df: DataFrame, value: str | Column, time_col: str) -> DataFrame:
 def write_dated_text(df: DataFrame, value: str | Column, time_col: str, out_dir: str) -> str:
     """Batch job: UTF-8 lines, each followed by LF, in one folder per day."""
     (dated_lines(df, value, time_col).write.mode("overwrite").option("lineSep", LINE_SEPARATOR)
+     .option("maxRecordsPerFile", LINES_PER_FILE)
      .partitionBy("bucket").text(out_dir))
     return out_dir
 
 
 def archive_stream(stream: DataFrame, value: str | Column, time_col: str, out_dir: str,
                    checkpoint_dir: str, trigger: str | None = "2 seconds",
-                   available_now: bool = False, max_records_per_file: int | None = None):
+                   available_now: bool = False, max_records_per_file: int = LINES_PER_FILE):
     """Streaming job: the native text sink, one folder per day, exactly once across restarts."""
     writer = (dated_lines(stream, value, time_col).writeStream.format("text")
               .option("checkpointLocation", checkpoint_dir).option("path", out_dir)
-              .option("lineSep", LINE_SEPARATOR).partitionBy("bucket").outputMode("append"))
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+              .option("lineSep", LINE_SEPARATOR).partitionBy("bucket").outputMode("append")
+              .option("maxRecordsPerFile", max_records_per_file))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     from tidewater.streaming.runner import state_partitions
 
@@ -60,9 +62,21 @@ def archive_stream(stream: DataFrame, value: str | Column, time_col: str, out_di
 
 
 def read_dated_text(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``bucket, value`` read back from a dated text archive, split at LF only."""
-    return (spark.read.schema("value string, bucket string").option("lineSep", LINE_SEPARATOR)
-            .text(out_dir).select("bucket", "value"))
+    """``bucket, value`` read back from a dated text archive, split at LF only.
+
+    Files are read whole, because Spark's text reader drops a byte-order mark at the start of a file.
+    """
+    lines = F.split(F.col("content").cast("string"), LINE_SEPARATOR, -1)
+    return archive_files(spark, out_dir).select(
+        "bucket", F.explode(F.slice(lines, F.lit(1), F.size(lines) - 1)).alias("value"))
+
+
+def archive_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``bucket, file, bytes, content`` of each finished file of a dated text archive."""
+    bucket = F.regexp_extract("path", "/bucket=([^/]*)/", 1)
+    return spark.read.format("binaryFile").load(out_dir).select(
+        F.when(bucket != "__HIVE_DEFAULT_PARTITION__", bucket).alias("bucket"),
+        F.element_at(F.split("path", "/"), -1).alias("file"), F.col("length").alias("bytes"), "content")
 
 
 class RollingArchive:

@@ -34,6 +34,7 @@ def stage_batches(df: DataFrame, order: str, landing_dir: str, batches: int = 4,
     """
     lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
     if not n:
+        df.write.mode("append").parquet(landing_dir)
         return []
     width = max(1, math.ceil((int(hi) - int(lo) + 1) / batches))
     files = files_per_batch(n, batches)
