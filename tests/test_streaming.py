@@ -193,3 +193,33 @@ def test_window_totals_of_a_stream_equal_the_table(spark, tmp_path):
         run_batches(replay.replay(spark, landing, table.schema), totals, ck)
     totals(spark.read.parquet(landing).limit(0), 99)
     assert_same_rows(rows_of_spark(totals.read(spark)), rows_of_spark(proc_time_window_reduce(spark, folder("odd"))))
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_stream_sessions_equal_table_sessions(spark, data):
+    from tidewater.plans.readings import session_window_proc_time
+
+    got = streams.stream_session_window_proc_time(spark, folder(data))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(session_window_proc_time(spark, folder(data))))
+
+
+def test_last_event_time_windows_are_emitted(spark, tmp_path):
+    rows = [(1, "a", 100, 1), (2, "b", 103, 5), (3, "a", 109, 2), (4, "a", 125, 4), (5, "a", 101, 9),
+            (6, None, 131, None), (7, "a", 102, 7), (8, "b", 140, 3)]
+    readings = spark.createDataFrame(rows, "seq long, id string, ts long, vc int").selectExpr("*", "now() AS proc_time")
+    readings.write.parquet(str(tmp_path / "readings.parquet"))
+    got = streams.stream_event_time_window_listing(spark, str(tmp_path)).collect()
+    # Batches hold two rows.  Row 4 closes the first window of "a" at the end of row 5's batch: row 7 is late.
+    assert sorted((r.id or "", r.window_start.second, r["count"], [x.seq for x in r.rows]) for r in got) == [
+        ("", 10, 1, [6]), ("a", 0, 1, [4]), ("a", 40, 3, [1, 3, 5]), ("b", 20, 1, [8]), ("b", 40, 1, [2])]
+
+
+def test_last_topic_windows_are_emitted(spark, tmp_path):
+    values = [b"a,100,1", b"a,104,2", b"b,111,3", b"a,170,4"]
+    records = spark.createDataFrame([(None, v, "test", 0, i) for i, v in enumerate(values)],
+                                    "key binary, value binary, topic string, partition int, offset long") \
+        .selectExpr("*", "now() AS timestamp", "0 AS timestampType")
+    records.write.parquet(str(tmp_path / "topic_records.parquet"))
+    got = streams.stream_kafka_readings_event_windows(spark, str(tmp_path)).collect()
+    assert sorted((r.id, r.window_start.second, r["count"], r.vc) for r in got) == [
+        ("a", 40, 2, 3), ("a", 50, 1, 4), ("b", 50, 1, 3)]

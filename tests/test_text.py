@@ -51,3 +51,15 @@ def test_document_lines_keep_cr(spark):
     got = [(r.line_no, r.line) for r in words.document_lines(df, "text", ["doc_id"]).collect()]
     assert got == [(0, "a b\r"), (1, "c"), (2, ""), (3, "d")]
     assert df.select(F.size(lines_of("text"))).first()[0] == 4
+
+
+def test_a_byte_order_mark_belongs_to_the_first_word(spark, tmp_path):
+    from tidewater.plans.text import word_count_files
+
+    files = tmp_path / "in"
+    files.mkdir()
+    contents = ["\ufeffA b\nb a\n", "\ufeff a", "a\n\ufeffb\n", "a b", "", "\ufeffa"]
+    for number, content in enumerate(contents):
+        (files / f"{number}.txt").write_bytes(content.encode())
+    got = word_count_files(spark, str(files), str(tmp_path / "out"))
+    assert sorted(r.value for r in got.collect()) == ["(a,4)", "(b,3)", "(\ufeff,1)", "(\ufeffa,2)", "(\ufeffb,1)"]

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tidewater.functions.codec import decode_utf8
 from tidewater.operators import ingest
 from tidewater.operators.words import normalized_words, raw_words
 from tidewater.session import new_work_dir, use_utc
-from tidewater.operators.windows import time_window_agg
+from tidewater.operators.windows import seconds_to_timestamp, time_window_agg
 from tidewater.plans.topic import TEXT_TOPIC
 from tidewater.sinks.endpoint import StoredEndpoint, deliver
 from tidewater.sinks.files import RollingArchive, archive_files, archive_stream, dated_lines, read_dated_text
@@ -44,6 +45,30 @@ def run_to_table(spark: SparkSession, stream: DataFrame, name: str, partition_by
     return spark.read.parquet(f"{work}/out")
 
 
+def run_to_last_window(spark: SparkSession, stream: DataFrame, recorded: DataFrame, time: str, wait: int,
+                       windows, name: str) -> DataFrame:
+    """Runs ``windows(stream)`` over its available input, then lets ``wait`` seconds pass so that the
+    last windows close, and reads the result back.
+
+    A watermark moves only with later rows.  So two rows with nothing but a time, ``wait`` seconds after the
+    last of ``recorded`` (the stream's input as a table), follow in batches of their own: the first moves
+    the watermark, the second runs under it.  Their own window is still open then and never returned.
+    """
+    work = new_work_dir(spark, name)
+    last = F.max(time)
+    later = last + (F.make_dt_interval(secs=F.lit(wait)) if stream.schema[time].dataType == TimestampType() else wait)
+    ticks = recorded.agg(later.alias(time)).select(
+        *[(F.col(time) if f.name == time else F.lit(None)).cast(f.dataType).alias(f.name) for f in stream.schema])
+    ticks.limit(0).write.parquet(f"{work}/clock")
+    clock = spark.readStream.schema(stream.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/clock")
+    out = windows(stream.unionByName(clock))
+    run_available(out, f"{work}/out", f"{work}/checkpoint")
+    for _ in range(2):
+        ticks.coalesce(1).write.mode("append").parquet(f"{work}/clock")
+    run_available(out, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
 # --- keyed per-record folds ---------------------------------------------------------------------
 
 def stream_running_max_by_vc(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,26 +328,44 @@ def stream_event_time_window_listing(spark: SparkSession, folder: str) -> DataFr
     """Event-time window listings per sensor under Spark's own zero-delay watermark.
 
     Windows are emitted when the watermark (largest event time of earlier micro-batches) passes
-    their end; rows behind the watermark are dropped by the aggregate.  Windows still open when
-    the available input ends are not emitted.
+    their end, the last ones included; rows behind the watermark are dropped by the aggregate.
     """
     use_utc(spark)
-    src = replayed(spark, tables.readings(spark, folder), "seq", "listing-stream")
-    return run_to_table(spark, windows_stream.event_time_listing_stream(src.where(F.col("ts").isNotNull())),
-                "stream-listing")
+    table = tables.readings(spark, folder)
+    src = replayed(spark, table, "seq", "listing-stream")
+    return run_to_last_window(spark, with_event_time(src), with_event_time(table), "ts", 20,
+                              windows_stream.event_time_listing_stream, "stream-listing")
 
 
-def stream_kafka_readings_event_windows(spark: SparkSession, folder: str,
-                                        delay: str = "1 minute") -> DataFrame:
+def stream_session_window_proc_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor sessions of arrival times, closed by 10 seconds without a row, over streamed readings."""
+    use_utc(spark)
+    table = tables.readings(spark, folder)
+    src = replayed(spark, table, "seq", "session-stream")
+    return run_to_last_window(spark, src, table, "proc_time", 30, windows_stream.session_totals_stream, "stream-sessions")
+
+
+def stream_kafka_readings_event_windows(spark: SparkSession, folder: str, delay_seconds: int = 60) -> DataFrame:
     """Per sensor 10-second event-time totals over readings of topic ``test``, read as a stream.
 
     The watermark is global across topic partitions (largest event time seen in any partition,
-    less ``delay``); the replay keeps every partition in offset order.
+    less ``delay_seconds``); the replay keeps every partition in offset order.
     """
     use_utc(spark)
-    src = replayed(spark, topics.recorded(spark, folder), "offset", "topic-windows")
-    rows = topic_readings_stream(src)
-    return run_to_table(spark, windows_stream.event_time_totals_stream(rows, delay=delay), "stream-topic-windows")
+    table = topics.recorded(spark, folder)
+    src = replayed(spark, table, "offset", "topic-windows")
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return windows_stream.event_time_totals_stream(rows, delay=f"{delay_seconds} seconds")
+
+    return run_to_last_window(spark, with_event_time(topic_readings_stream(src)),
+                              with_event_time(topic_readings_stream(table)), "ts", delay_seconds + 20,
+                              totals, "stream-topic-windows")
+
+
+def with_event_time(rows: DataFrame) -> DataFrame:
+    """Rows whose ``ts`` is a time that Spark can tell."""
+    return rows.where(seconds_to_timestamp("ts").isNotNull())
 
 
 def topic_readings_stream(records: DataFrame) -> DataFrame:

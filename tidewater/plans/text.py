@@ -10,7 +10,7 @@ from tidewater.operators import approx, words
 from tidewater.session import new_work_dir, use_utc
 from tidewater.sinks.endpoint import StoredEndpoint, deliver
 from tidewater.sinks.files import write_lines
-from tidewater.sources.files import read_lines
+from tidewater.sources.files import BYTE_ORDER_MARK, marked_first_lines, read_lines
 from tidewater.sources.tables import documents, text_lines
 
 # Blocks of the running word counts, counted in source rows (documents or lines) so that the
@@ -144,8 +144,16 @@ FROM t
 def word_count_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Counts normalised words over the lines of text files and writes ``(word,count)`` lines.
 
-    Returns the counts read back from the written files.
+    Returns the written lines.  A byte-order mark at the start of a file is part of its first word.
     """
-    counts = words.word_counts(read_lines(spark, input_path))
+    counts = words.word_counts(read_lines(spark, input_path)).unionByName(marked_words(spark, input_path)) \
+        .groupBy("word").agg(F.sum("count").alias("count")).where("count > 0")
     write_lines(counts, pair_line("word", "count"), output_path)
     return spark.read.option("lineSep", "\n").text(output_path)
+
+
+def marked_words(spark: SparkSession, input_path: str) -> DataFrame:
+    """``word, count``: what the first lines of files count for more or less with their byte-order marks."""
+    first = marked_first_lines(spark, input_path)
+    with_mark = words.word_counts(first.select(F.concat(F.lit(BYTE_ORDER_MARK), "value").alias("value")))
+    return with_mark.unionByName(words.word_counts(first).withColumn("count", -F.col("count")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_SEPARATOR = "\n"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -19,6 +20,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("path"), "value"))
 
 
+def marked_first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``path, value``: the first lines of the files that start with a byte-order mark, without it.
+
+    Spark's text reader drops the mark, so such a file is three bytes longer than its lines (two, if
+    its last line has no line feed).
+    """
+    lines = spark.read.option("lineSep", LINE_SEPARATOR).text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"), "value",
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"))
+    return lines.groupBy("path", "size").agg(
+        F.sum(F.octet_length("value") + 1).alias("read"), F.min_by("value", "place").alias("value")) \
+        .where("size - read >= 2").select("path", "value")
+
+
 def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """``path, value`` for lines of files as they land in ``landing_dir`` (an unbounded stream;
     run with ``trigger(availableNow=True)`` to read the files present once and stop)."""
