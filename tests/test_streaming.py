@@ -223,3 +223,32 @@ def test_last_topic_windows_are_emitted(spark, tmp_path):
     got = streams.stream_kafka_readings_event_windows(spark, str(tmp_path)).collect()
     assert sorted((r.id, r.window_start.second, r["count"], r.vc) for r in got) == [
         ("a", 40, 2, 3), ("a", 50, 1, 4), ("b", 50, 1, 3)]
+
+
+@pytest.mark.parametrize("name", ["running_reduce", "running_max_by", "running_sum"])
+def test_stream_folds_keep_all_digits(spark, tmp_path, name):
+    large = 2 ** 53 + 1
+    rows = [(1, "a", large, 1), (2, "b", None, None), (3, "a", None, 5), (4, "a", large + 2, 7), (5, "c", None, None),
+            (6, "b", large + 4, 3), (7, None, large, None), (8, "c", large + 6, 2)]
+    table = spark.createDataFrame(rows, "seq long, id string, ts long, vc int")
+    _, out = staged_run(spark, tmp_path, table, "seq", getattr(state, f"{name}_stream"), batches=4, stop_after=2)
+    expected = getattr(running, name)(table)
+    assert_same_rows(rows_of_spark(out.select(*expected.columns)), rows_of_spark(expected))
+
+
+def test_stored_sums_keep_all_digits():
+    import pandas as pd
+
+    rows = pd.DataFrame({state.STATE_KEY: ["va", "vb", "va"], "vc": pd.array([1, None, 2], dtype="Int64")})
+    _, sums, seen = state._running_totals(rows, {"va": (2 ** 53, 1)}, 0, 1)
+    assert (sums.tolist(), seen.tolist()) == ([2 ** 53 + 1, 0, 2 ** 53 + 3], [2, 0, 3])
+
+
+def test_live_windows_hold_every_reading_once(spark, tmp_path):
+    large = 2 ** 53 + 1
+    lines = [(1, f"a,{large},1"), (2, "a,7,2"), (3, "b,x,3"), (4, f"b,{large + 2},4")]
+    spark.createDataFrame(lines, "seq long, value string").selectExpr("seq", "now() AS proc_time", "'f' AS file", "value") \
+        .write.parquet(str(tmp_path / "reading_lines.parquet"))
+    got = streams.live_proc_time_window_reduce(spark, str(tmp_path), size_seconds=2).collect()
+    assert {key: sum(r.vc for r in got if r.id == key) for key in "ab"} == {"a": 3, "b": 4}
+    assert {r.ts for r in got if r.id == "b"} == {large + 2}

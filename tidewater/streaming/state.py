@@ -31,6 +31,7 @@ ship_by_value(__name__)
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
 DEFAULT_BUCKETS = 64
 STATE_KEY = "__state_key"
+WHOLE_NUMBERS = ("ts", "vc")
 
 
 def _gather(pdfs: Iterator[pd.DataFrame], order) -> pd.DataFrame:
@@ -45,6 +46,25 @@ def _nullable_int(values, dtype="Int64") -> pd.Series:
     return pd.Series(values, dtype=dtype)
 
 
+def without_nulls(columns: list[str]) -> list[Column]:
+    """``columns``, with the nulls of ``ts`` and ``vc`` as 0 and a flag.
+
+    A null among integers would turn them all into floats in pandas, which lose digits above 2^53.
+    """
+    whole = [c for c in columns if c in WHOLE_NUMBERS]
+    return [F.coalesce(F.col(c), F.lit(0)).alias(c) if c in whole else F.col(c) for c in columns] + \
+        [F.col(c).isNull().alias(f"__no_{c}") for c in whole]
+
+
+def with_nulls(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rows of ``without_nulls`` with nullable integers."""
+    for c in WHOLE_NUMBERS:
+        if f"__no_{c}" in pdf:
+            missing = pdf.pop(f"__no_{c}").to_numpy(dtype=bool)
+            pdf[c] = pd.arrays.IntegerArray(pdf[c].to_numpy(dtype="int64"), missing)
+    return pdf
+
+
 def state_key(key: str) -> Column:
     """Text that identifies a key value in a state map; a null key gets its own marker."""
     return F.coalesce(F.concat(F.lit("v"), F.col(key).cast("string")), F.lit("n"))
@@ -61,13 +81,14 @@ def bucketed_fold(stream: DataFrame, key: str, order: str, columns: list[str], f
     bucket's rows in ``order`` (keys in column ``STATE_KEY``) and the bucket's state map, and
     works on all keys at once with grouped pandas operations.
     """
-    rows = stream.select(*columns, state_key(key).alias(STATE_KEY),
+    rows = stream.select(*without_nulls(columns), state_key(key).alias(STATE_KEY),
                          F.pmod(F.xxhash64(state_key(key)), F.lit(buckets)).alias("__bucket"))
 
     def run(bucket, pdfs, state):
         pdf = _gather(pdfs, order)
         if pdf.empty:
             return
+        pdf = with_nulls(pdf)
         states = {k: tuple(v) for k, v in state.get[0].items()} if state.exists else {}
         outputs = []
         if per_key:
@@ -88,9 +109,16 @@ def bucketed_fold(stream: DataFrame, key: str, order: str, columns: list[str], f
         run, output_schema, f"keys map<string,struct<{key_state_schema}>>", "append", NO_TIMEOUT)
 
 
-def _from_states(keys: pd.Series, states: dict, field: int, default=0) -> pd.Series:
-    """Per row, field ``field`` of its key's stored state (``default`` for a new key)."""
-    return keys.map({k: v[field] for k, v in states.items()}).fillna(default)
+def _per_key(keys: pd.Series, values: dict, default=None) -> pd.Series:
+    """Per row, the integer that ``values`` has for its key."""
+    codes, names = pd.factorize(keys)
+    own = pd.array([values.get(k, default) for k in names], dtype="Int64")
+    return pd.Series(own[codes], index=keys.index)
+
+
+def _from_states(keys: pd.Series, states: dict, field: int) -> pd.Series:
+    """Per row, field ``field`` of its key's stored state (0 for a new key)."""
+    return _per_key(keys, {k: v[field] for k, v in states.items()}, 0).astype("int64")
 
 
 def _running_totals(pdf: pd.DataFrame, states: dict, total_field: int, seen_field: int):
@@ -98,9 +126,9 @@ def _running_totals(pdf: pd.DataFrame, states: dict, total_field: int, seen_fiel
     keys = pdf[STATE_KEY]
     vc = pdf["vc"]
     sums = vc.fillna(0).astype("int64").groupby(keys).cumsum() + \
-        _from_states(keys, states, total_field).astype("int64")
+        _from_states(keys, states, total_field)
     seen = vc.notna().astype("int64").groupby(keys).cumsum() + \
-        _from_states(keys, states, seen_field).astype("int64")
+        _from_states(keys, states, seen_field)
     return keys, sums, seen
 
 
@@ -113,7 +141,7 @@ def _last_per_key(keys: pd.Series, **columns) -> pd.DataFrame:
 def _reduce_bucket(pdf, states):
     keys, sums, seen = _running_totals(pdf, states, 0, 1)
     out = pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": pdf["id"],
-                        "ts": _nullable_int(pdf["ts"]), "vc": _nullable_int(sums.where(seen > 0, None))})
+                        "ts": _nullable_int(pdf["ts"]), "vc": _nullable_int(sums).where(seen > 0)})
     last = _last_per_key(keys, s=sums, n=seen)
     return out, {k: (int(r.s), int(r.n)) for k, r in last.iterrows()}
 
@@ -141,8 +169,8 @@ def _sum_bucket(pdf, states):
         if k not in states:
             firsts[k] = None if pd.isna(t) else int(t)
     out = pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": pdf["id"],
-                        "ts": _nullable_int(keys.map(firsts)),
-                        "vc": _nullable_int(sums.where(seen > 0, None))})
+                        "ts": _per_key(keys, firsts),
+                        "vc": _nullable_int(sums).where(seen > 0)})
     last = _last_per_key(keys, s=sums, n=seen)
     return out, {k: (True, firsts[k], int(r.s), int(r.n)) for k, r in last.iterrows()}
 
@@ -217,7 +245,7 @@ def _every_nth_key(n):
         fire = row_no % n == 0
         out = pd.DataFrame({"id": pdf["id"][fire].to_numpy(), "row_no": row_no[fire].astype("int64"),
                             "seq": pdf["seq"][fire].astype("int64").to_numpy(),
-                            "vc": _nullable_int(sums.where(nn_to > 0, None)[fire].to_numpy())})
+                            "vc": _nullable_int(sums).where(nn_to > 0)[fire].array})
         return out, (int(row_no[-1]), int(sums.iloc[-1]), int(nn_to.iloc[-1]))
     return fold_key
 
@@ -248,11 +276,11 @@ def _max_by_key(pdf, st):
     new_best = has & (vc > prev_best)
     winner = np.maximum.accumulate(np.where(new_best, np.arange(n), -1))
     ids = pdf["id"].to_numpy(dtype=object)
-    ts_vals = pdf["ts"].astype("float64").to_numpy()
+    ts_vals = pdf["ts"].astype(object).to_numpy()
     pos = np.maximum(winner, 0)
     out_win = np.where(winner >= 0, seq[pos], b_seq)
     out_id = np.where(winner >= 0, ids[pos], b_id)
-    out_ts = [b_ts if w < 0 else (None if np.isnan(ts_vals[w]) else int(ts_vals[w])) for w in winner]
+    out_ts = [b_ts if w < 0 else (None if pd.isna(ts_vals[w]) else int(ts_vals[w])) for w in winner]
     out_vc = [(int(b_v) if b_has else None) if w < 0 else int(vc[w]) for w in winner]
     last = winner[-1]
     new_state = ((True, int(vc[last]), int(seq[last]), ids[last], out_ts[-1]) if last >= 0
@@ -275,7 +303,7 @@ def running_max_by_stream(stream: DataFrame, buckets: int = DEFAULT_BUCKETS) ->
 def _count_window_bucket(size):
     def fold(pdf, states):
         keys = pdf[STATE_KEY]
-        seen = _from_states(keys, states, 0).astype("int64")
+        seen = _from_states(keys, states, 0)
         row_no = seen + keys.groupby(keys).cumcount().astype("int64") + 1
         rows = pd.DataFrame({"k": keys, "id": pdf["id"], "w": (row_no - 1) // size,
                              "seq": pdf["seq"].astype("int64"),
@@ -301,7 +329,7 @@ def _count_window_bucket(size):
             "id": done["id"].to_numpy(dtype=object), "window_no": done["w"].astype("int64").to_numpy(),
             "first_seq": done["first_seq"].astype("int64").to_numpy(),
             "last_seq": done["last_seq"].astype("int64").to_numpy(),
-            "vc": _nullable_int(done["s"].where(done["nn"] > 0, None).to_numpy())})
+            "vc": done["s"].where(done["nn"] > 0).array})
         last_row = _last_per_key(keys, r=row_no)
         tails = {r.k: r for r in g[g["n"] < size].itertuples(index=False)}
         updates = {}
