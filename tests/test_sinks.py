@@ -26,6 +26,17 @@ def test_rolling_archive_names_sizes_and_replay(spark, tmp_path):
         assert os.path.getsize(os.path.join(out, d, f)) < 4096 + longest
 
 
+def test_rolling_archive_keeps_the_order_of_records(spark, tmp_path):
+    lines = spark.range(3000).orderBy(F.xxhash64("id")).select(
+        F.col("id").alias("seq"), F.format_string("%04d", "id").alias("value"),
+        F.timestamp_seconds(F.lit(1715000000) + (F.col("id") % 2) * 86400).alias("proc_time"))
+    out = tmp_path / "archive"
+    RollingArchive(str(out), "proc_time", max_bytes=2000)(lines, 0)
+    days = [[p.read_text().split() for p in sorted(day.glob("*.log"))] for day in sorted(out.iterdir())]
+    assert [sum(day, []) for day in days] == [[f"{n:04d}" for n in range(first, 3000, 2)] for first in (0, 1)]
+    assert all(len(day) == 4 for day in days)
+
+
 def test_archived_lines_keep_cr_and_repeats(spark):
     got = streams.archive_reading_lines_daily(spark, folder("odd"))
     lines = tables.reading_lines(spark, folder("odd"))

@@ -99,7 +99,7 @@ class RollingArchive:
         self.max_bytes = max_bytes
 
     def parts(self, batch: DataFrame) -> DataFrame:
-        """``bucket, part, value``: part = bytes written to the bucket before the record,
+        """``bucket, part, value`` and the order: part = bytes written to the bucket before the record,
         divided by ``max_bytes``."""
         rows = batch.select(date_bucket(self.time_col).alias("bucket"), F.col(self.value).alias("value"),
                             F.col(self.order).alias("__o"),
@@ -107,12 +107,14 @@ class RollingArchive:
         sized = blocked_prefix(rows, ["bucket"], ["__o"], [Prefix("__before", "sum", F.col("__bytes"))],
                                inclusive=False)
         return sized.select("bucket", F.floor(F.coalesce(F.col("__before"), F.lit(0)) / self.max_bytes)
-                            .cast("bigint").alias("part"), "value")
+                            .cast("bigint").alias("part"), "value", "__o")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staging = f"{self.out_dir}/_staging/batch={batch_id}/{uuid.uuid4().hex}"
-        (self.parts(batch).repartition("bucket", "part").write.option("lineSep", LINE_SEPARATOR)
+        staging = f"{self.out_dir}/_staging-{uuid.uuid4().hex}"
+        # Numeric folders keep Spark from sorting anew, which could mix the records of a part.
+        (self.parts(batch).withColumn("bucket", F.col("bucket").cast("int")).repartition("bucket", "part")
+         .sortWithinPartitions("bucket", "part", "__o").select("bucket", "part", "value").write.option("lineSep", LINE_SEPARATOR)
          .partitionBy("bucket", "part").text(staging))
         jvm = spark._jvm
         conf = spark._jsc.hadoopConfiguration()
@@ -129,6 +131,7 @@ class RollingArchive:
                 continue
             fs.mkdirs(target_dir)
             fs.rename(src, target)
+        fs.delete(path, True)
 
 
 def write_lines(df: DataFrame, line: Column, out_dir: str) -> str:
