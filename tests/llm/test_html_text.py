@@ -34,3 +34,11 @@ def test_template_of_a_host_is_deleted(spark):
         assert got == {i: f"story {i}" for i in range(8)} | {
             20: "alone Follow this site", 21: "Follow this site", 22: "", 23: "", None: ""}
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_nested_templates_are_deleted(spark):
+    links = "<ul><li>A</li></ul>"
+    template = f"<div>Follow us{links}</div>"
+    rows = [(i, f"https://site.example/{i}", f"<p>story {i}</p>{template}<div>own {i}{links}</div>") for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {i: f"story {i} own {i}" for i in range(8)}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import compress
 
 import pyarrow as pa
 import xxhash
@@ -46,6 +47,9 @@ def main_text(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
     """
     pieces: list[tuple[int, str]] = []
     hashes: list[int] = []
+    # First piece and end of each recurring element.  They are dropped last, as the elements around them are
+    # hashed with all they hold.
+    gone: list[tuple[int, int]] = []
     # Open elements: name, whether outside the text, level, number of pieces before it.
     open_: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
 
@@ -62,7 +66,7 @@ def main_text(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
             digest = xxhash.xxh64_intdigest(name + "".join(text for _, text in pieces[before:])) >> 1
             hashes.append(digest)
             if digest in recurring:
-                del pieces[before:]
+                gone.append((before, len(pieces)))
 
     def add(text):
         if text and not open_[-1][1]:
@@ -93,6 +97,10 @@ def main_text(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
     add(page[at:])
     while len(open_) > 1:
         end(open_.pop())
+    stays = bytearray(b"\1") * len(pieces)
+    for before, after in gone:
+        stays[before:after] = bytes(after - before)
+    pieces = list(compress(pieces, stays))
     level = max((level for level, text in pieces if not text.isspace()), default=0)
     return " ".join("".join(text for own, text in pieces if own >= level).split()), hashes
 
