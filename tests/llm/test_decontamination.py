@@ -17,10 +17,10 @@ def shingles(words):
 
 
 def plain_similarity(text, item):
-    """The best weighted similarity of the item to any run of as many words."""
+    """The best weighted similarity of the item to any run of as many words, or to a shorter text as a whole."""
     words, wanted = words_of(text), words_of(item)
     best = 0.0
-    for i in range(len(words) - len(wanted) + 1 if wanted else 0):
+    for i in range(max(1, len(words) - len(wanted) + 1) if wanted and words else 0):
         a, b = shingles(words[i:i + len(wanted)]), shingles(wanted)
         best = max(best, sum((a & b).values()) / sum((a | b).values()))
     return best
@@ -41,6 +41,9 @@ def test_leaks_match_all_windows(spark, monkeypatch):
         at = rng.randint(0, len(noise))
         text = ", ".join([*noise[:at], *passage, *noise[at:]])
         docs.append((i, re.sub("[a-m]", lambda m: m[0].upper(), text)))
+    for i in range(70, 110):
+        passage = words_of(items[i % 20][1])
+        docs.append((i, " ".join(passage[i % 3:len(passage) - i % 7])))
     frame = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, leaks int")
     rows = find_leaks(frame, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert len(rows) == len(docs)
@@ -51,7 +54,16 @@ def test_leaks_match_all_windows(spark, monkeypatch):
     for (doc, item), leak in found.items():
         assert abs(leak.similarity - expected[doc, item]) < 1e-9
         passage = texts[doc].encode()[leak.start:leak.stop].decode()
-        assert len(words_of(passage)) == len(words_of(wanted[item]))
+        assert len(words_of(passage)) == min(len(words_of(wanted[item])), len(words_of(texts[doc])))
+
+
+def test_item_without_its_last_words_is_found(spark):
+    words = [f"w{i}" for i in range(40)]
+    docs = spark.createDataFrame([(n, " ".join(words[:n])) for n in (4, 30, 32, 33, 37)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = {r.doc_id: [(leak.start, leak.stop, leak.similarity) for leak in r.leaks] for r in find_leaks(docs, items).collect()}
+    assert found == {4: [], 30: [], 32: [], 33: [(0, len(" ".join(words[:33])), 29 / 36)],
+                     37: [(0, len(" ".join(words[:37])), 33 / 36)]}
 
 
 def test_empty_tables(spark):

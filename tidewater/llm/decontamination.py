@@ -9,6 +9,9 @@ Texts are compared as lower-case words without punctuation, in shingles of five
    fingerprints are within the radius, one of their blocks is, so none is missed.
 3. For what is found, the shingles themselves are compared, each weighed by its occurrences: the
    sum of the smaller counts over the sum of the larger ones.
+
+A document with fewer words than an item is one window, as a whole.  There is only one of it, so if
+enough of its shingles are known, it is compared with the items themselves.
 """
 
 from __future__ import annotations
@@ -121,6 +124,30 @@ class ItemIndex:
         return window[close], item[close]
 
 
+def _short_leaks(bounds: np.ndarray, hashes: dict[int, np.ndarray], hits: dict[int, np.ndarray], index: ItemIndex,
+                 similarity: float):
+    """Row, item and similarity of texts that are like an item of more words.
+
+    Shorter shingles are whole items, which no text of fewer words is like.
+    """
+    if SHINGLE not in hits or not hits[SHINGLE][-1]:
+        return
+    lengths = np.diff(bounds) - SHINGLE + 1
+    rows = np.flatnonzero(lengths > 0)
+    begin, length = bounds[rows], lengths[rows]
+    held = hits[SHINGLE][begin + length] - hits[SHINGLE][begin]
+    # The most that a text can be like an item with one shingle more, and so like any longer one.
+    for row in rows[(held > 0) & (held / (2 * length + 1 - held) >= similarity)]:
+        length = int(lengths[row])
+        own = Counter(hashes[SHINGLE][bounds[row]:bounds[row] + length].tolist())
+        for (size, count), prints in index.prints.items():
+            if size == SHINGLE and length < count and length / count >= similarity:
+                for item in prints:
+                    common = sum((own & index.counts[item]).values())
+                    if common and (alike := common / (length + count - common)) >= similarity:
+                        yield int(row), item, alike
+
+
 def _leaks(column: pa.Array, index: ItemIndex, similarity: float) -> list[list[dict]]:
     """The leaks of each row of a text column."""
     found: list[list[dict]] = [[] for _ in range(len(column))]
@@ -163,6 +190,8 @@ def _leaks(column: pa.Array, index: ItemIndex, similarity: float) -> list[list[d
                 alike = common / (2 * count - common)
                 if alike >= similarity:
                     best[int(row[at]), int(item)].append((begin, alike, begin + count + size - 1))
+        for row, item, alike in _short_leaks(bounds, hashes, hits, index, similarity):
+            best[row, item].append((int(bounds[row]), alike, int(bounds[row + 1])))
         for (row, item), windows in best.items():
             # Of windows that overlap, the most similar one counts.
             kept: list[tuple[int, float, int]] = []
@@ -182,7 +211,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text_column: str = "t
     """Add ``leaks``: the benchmark items that a document holds, with their bytes in its text.
 
     Each leak has ``item_id``, ``start`` and ``stop`` (UTF-8 bytes) and ``similarity`` (from the given
-    one to 1).  A column ``leaks`` is replaced; all others pass through.  An item of fewer than five
+    one to 1).  An item is compared with every run of as many words, or with the whole text if that has
+    fewer.  A column ``leaks`` is replaced; all others pass through.  An item of fewer than five
     words is one shingle and only found word for word.  Items without a word, or null, are never
     found, and null or empty texts hold none.  Equal items are all reported.
 
