@@ -252,3 +252,14 @@ def test_live_windows_hold_every_reading_once(spark, tmp_path):
     got = streams.live_proc_time_window_reduce(spark, str(tmp_path), size_seconds=2).collect()
     assert {key: sum(r.vc for r in got if r.id == key) for key in "ab"} == {"a": 3, "b": 4}
     assert {r.ts for r in got if r.id == "b"} == {large + 2}
+
+
+def test_replay_keeps_order_across_gaps_and_bounds_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_BATCH", 50, raising=False)
+    order = [*range(5), *range(1000, 1400)]
+    table = spark.createDataFrame([(seq,) for seq in order], "seq long").repartition(3)
+    batches = []
+    run_batches(streams.replayed(spark, table, "seq", "gap"),
+                lambda batch, _: batches.append(sorted(r.seq for r in batch.collect())), str(tmp_path / "ck"))
+    assert [seq for batch in batches for seq in batch] == order
+    assert max(map(len, batches)) <= 50

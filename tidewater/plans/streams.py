@@ -27,15 +27,12 @@ from tidewater.streaming import state
 from tidewater.streaming import windows as windows_stream
 from tidewater.streaming.runner import run_available, run_batches, state_partitions
 
-REPLAY_BATCHES = 4
 
-
-def replayed(spark: SparkSession, table: DataFrame, order: str, name: str,
-             batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Streaming DataFrame replaying ``table`` in ``order`` over ``batches`` micro-batches."""
-    landing = new_work_dir(spark, f"{name}-landing")
-    replay.stage_batches(table, order, landing, batches)
-    return replay.replay(spark, landing, table.schema, replay.files_per_batch(table.count(), batches))
+def replayed(spark: SparkSession, table: DataFrame, order: str, name: str) -> DataFrame:
+    """Streaming DataFrame replaying ``table`` in ``order``, in micro-batches of a bounded number of rows."""
+    work = new_work_dir(spark, f"{name}-landing")
+    replay.land(table, order, f"{work}/staging", f"{work}/landing")
+    return replay.replay(spark, f"{work}/landing", table.schema)
 
 
 def run_to_table(spark: SparkSession, stream: DataFrame, name: str, partition_by=None) -> DataFrame:

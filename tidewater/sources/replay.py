@@ -1,28 +1,58 @@
 """Replay of a recorded table through a streaming job, in arrival order.
 
-A recorded table is staged as a landing folder of Parquet files, batch after batch of
-consecutive ``order`` values, so that file modification times follow arrival order.  Each batch is
-written in parallel, as ``files_per_batch`` files.  Read back with that many files per trigger,
-each batch becomes one micro-batch: the same input a live landing folder would have produced.  Replays
-serve backfills and checks that a streaming job equals its table counterpart under any batch
-cut, stop and restart.
+A recorded table is landed as a folder of Parquet files, each with consecutive ``order`` values, one
+after the other, so that file modification times follow arrival order.  Read back with one file per
+trigger, each file becomes one micro-batch: the same input a live landing folder would have produced.
+
+``land`` cuts batches by rows, so their size depends neither on the size of the table nor on gaps in
+the order column.  ``stage_batches`` lands chosen ones of equal ranges, for checks that a streaming job
+equals its table counterpart under any batch cut, stop and restart.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-ROWS_PER_FILE = 1 << 18
+#: A key's rows of one batch are folded in one task, which so has no more than about these to hold.
+ROWS_PER_BATCH = 1 << 18
+#: Small tables too pass through several batches.
+LEAST_BATCHES = 4
+
+
+def land(table: DataFrame, order: str, staging_dir: str, landing_dir: str) -> None:
+    """Land ``table`` in ``landing_dir`` in ranges of ``order``, each as one file.
+
+    Rows of equal ``order`` land together.  The table is first dealt out to one folder of ``staging_dir``
+    per range, so that it isn't read again for each.
+    """
+    rows = table.count()
+    if not rows:
+        table.write.parquet(landing_dir)
+        return
+    batches = max(LEAST_BATCHES, math.ceil(rows / ROWS_PER_BATCH))
+    shares = [i / batches for i in range(1, batches)]
+    ends = np.unique(table.agg(F.percentile_approx(order, shares, max(10_000, 10 * batches))).first()[0])
+
+    @F.pandas_udf("int")
+    def range_of(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(ends, values))
+
+    table.withColumn("__range", range_of(order)).repartition("__range").write.partitionBy("__range").parquet(staging_dir)
+    held = table.sparkSession.read.parquet(staging_dir).select("__range").distinct().collect()
+    for number in sorted(r[0] for r in held):
+        part = table.sparkSession.read.schema(table.schema).parquet(f"{staging_dir}/__range={number}")
+        land_file(part, landing_dir)
 
 
-def files_per_batch(rows: int, batches: int) -> int:
-    """Files in which each of ``batches`` batches of a table of ``rows`` rows is written."""
-    return max(1, rows // (batches * ROWS_PER_FILE))
+def land_file(part: DataFrame, landing_dir: str) -> None:
+    part.coalesce(1).write.option("maxRecordsPerFile", 0).mode("append").parquet(landing_dir)
 
 
 def stage_batches(df: DataFrame, order: str, landing_dir: str, batches: int = 4,
@@ -37,18 +67,17 @@ def stage_batches(df: DataFrame, order: str, landing_dir: str, batches: int = 4,
         df.write.mode("append").parquet(landing_dir)
         return []
     width = max(1, math.ceil((int(hi) - int(lo) + 1) / batches))
-    files = files_per_batch(n, batches)
     last = batches - 1 if last is None else last
     written = []
     for b in range(first, last + 1):
         begin = int(lo) + b * width
         part = df.where(F.col(order).between(begin, begin + width - 1))
-        part.repartition(files).write.mode("append").parquet(landing_dir)
+        land_file(part, landing_dir)
         written.append(b)
     return written
 
 
-def replay(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Streaming DataFrame over a landing folder, oldest files first, ``files_per_batch`` per batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def replay(spark: SparkSession, landing_dir: str, schema: StructType) -> DataFrame:
+    """Streaming DataFrame over a landing folder, oldest files first, one per batch."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
             .option("latestFirst", "false").parquet(landing_dir))
