@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from tidewater.llm.html_text import extract_text
 from tidewater.llm.language import fold, learn_languages, predict_language
 from tidewater.llm.mixing import mix_sources, words_taken
 from tidewater.llm.quality import learn_quality, score_quality
+from tidewater.llm.search import search
 from tidewater.llm.simhash import near_duplicates
 from tidewater.llm.substring_dedup import remove_repeated_passages
 from tidewater.llm.suffix_dedup import remove_repeated_strings
+from tidewater.llm.token_counts import count_tokens
 from tidewater.sources.tables import documents, read_table
 
 
@@ -69,3 +73,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length."""
     return extract_text(read_table(spark, folder, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 2,048 tokens.
+
+    The tokenizer is by default ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    docs = documents(spark, folder).select("doc_id", "text")
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return count_tokens(docs, file).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def documents_like_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by their terms."""
+    return search(documents(spark, folder), read_table(spark, folder, "benchmark"), most=10).select(
+        F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
