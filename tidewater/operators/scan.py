@@ -130,7 +130,8 @@ def order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_RO
     lo, hi = int(bounds[0]), int(bounds[1])
     blocks = max(math.ceil(n / max(1, rows_per_block)), min(n, df.sparkSession.sparkContext.defaultParallelism))
     width = max(1, math.ceil((hi - lo + 1) / blocks))
-    return F.expr(f"floor((`{order_col}` - {lo}L) / {width}L)").cast("bigint")
+    # In doubles, which keep the order, no 64-bit value overflows.
+    return F.floor((F.col(order_col).cast("double") - F.lit(float(lo))) / F.lit(float(width))).cast("bigint")
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], specs: list[Prefix],
