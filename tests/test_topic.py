@@ -90,3 +90,18 @@ def test_unified_feeds_hold_every_reading_with_its_position(spark):
     expected.update(("lines", 0, r.seq, r.id, r.ts, r.vc) for r in lines.ingest_reading_lines(spark, folder("odd")).collect())
     expected.update(("typed", 0, r.seq, r.id, r.ts, r.vc) for r in readings(spark, folder("odd")).collect())
     assert got == expected
+
+
+def test_readings_beside_the_last_report(spark):
+    for data in ["sf0.001", "odd"]:
+        reports = {}
+        for r in topic_records(spark, folder(data)).where("topic = 'test' AND value IS NOT NULL").collect():
+            parsed = parse(bytes(r.value).decode("utf-8", "replace"))
+            if parsed:
+                i, ts, vc = parsed
+                reports.setdefault(i, []).append((ts, r.timestamp, r.partition, r.offset, vc))
+        expected = Counter()
+        for r in readings(spark, folder(data)).collect():
+            last = max((x for x in reports.get(r.id, []) if r.ts is not None and x[0] <= r.ts), default=(None,))
+            expected[r.seq, r.id, r.ts, r.vc, last[0], last[-1]] += 1
+        assert rows_of_spark(feeds.cross_check_feeds(spark, folder(data))) == expected

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.formatting import window_listing, window_report
 from tidewater.operators import event_time, windows
+from tidewater.plans import feeds, readings, topic
 
 SCHEMA = "seq long, id string, ts long, vc int"
 EPOCH = datetime(1970, 1, 1)
@@ -15,14 +16,9 @@ def secs(ts):
 
 def test_tumbling_event_time_bounds(spark):
     df = spark.createDataFrame([(i, "s1", t, 1) for i, t in enumerate([-1, 0, 9, 10])], SCHEMA)
-    start = windows.seconds_window_start(F.col("ts"), 10)
-    got = sorted((r.s, r.n) for r in df.groupBy(start.alias("s")).agg(F.count("*").alias("n")).collect())
-    assert got == [(-10, 1), (0, 2), (10, 1)]
-
-
-def test_sliding_starts_of_one_time(spark):
-    df = spark.createDataFrame([(0, "s1", 1, 1)], SCHEMA)
-    assert df.select(windows.sliding_starts("ts", 10, 2)).first()[0] == [-8, -6, -4, -2, 0]
+    number = windows.window_number("ts", 10)
+    got = sorted((r.w, r.n) for r in df.groupBy(number.alias("w")).agg(F.count("*").alias("n")).collect())
+    assert got == [(-1, 1), (0, 2), (1, 1)]
 
 
 def test_sessions_merge_exactly_one_gap_apart(spark):
@@ -106,3 +102,23 @@ def test_count_windows_further_apart_than_their_size(spark):
     df = spark.createDataFrame([("a", i, i) for i in range(1, 12)], "id string, seq long, vc int")
     got = sorted((r.row_no, r["count"], r.vc) for r in count_window_sliding(df, 2, 5).collect())
     assert got == [(5, 2, 9), (10, 2, 19)]
+
+
+def test_clocks_at_the_limits_of_64_bits(spark, tmp_path):
+    """Made-up readings whose clocks show the first and last 64-bit seconds."""
+    most, least = (1 << 63) - 1, -(1 << 63)
+    times = [least, least + 5, least + 30, 0, 5, most - 30, most - 5, most]
+    readings_at = [(i, "s1", t, 1, EPOCH) for i, t in enumerate(times)]
+    spark.createDataFrame(readings_at, f"{SCHEMA}, proc_time timestamp").write.parquet(f"{tmp_path}/readings.parquet")
+    records = [(None, f"s1,{t},1".encode(), "test", 0, i, EPOCH, 0) for i, t in enumerate(times)]
+    spark.createDataFrame(records, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+                          "timestampType int").write.parquet(f"{tmp_path}/topic_records.parquet")
+    sessions = readings.event_time_session_window(spark, str(tmp_path)).collect()
+    assert sorted(r["count"] for r in sessions) == [1, 1, 2, 2, 2]
+    assert [(r.session_start, r.session_end) for r in sessions if r.session_start] == [(secs(0), secs(15))]
+    totals = topic.kafka_readings_event_windows(spark, str(tmp_path)).collect()
+    assert sum(r["count"] for r in totals) == len(times)
+    assert [(r.window_start, r["count"]) for r in totals if r.window_start] == [(secs(0), 2)]
+    hours = readings.approx_distinct_sensors_per_hour(spark, str(tmp_path)).collect()
+    assert [(r.window_start, r.est_sensors) for r in hours if r.window_start] == [(secs(0), 1)]
+    assert len(feeds.cross_check_feeds(spark, str(tmp_path)).where("topic_ts = ts").collect()) == len(times)

@@ -17,12 +17,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def seconds_window_start(ts, size_seconds: int) -> Column:
-    """Start (in epoch seconds) of the epoch-aligned window of ``size_seconds`` holding ``ts``."""
-    t = _col(ts)
-    return t - F.pmod(t, F.lit(size_seconds).cast("bigint"))
-
-
 def window_number(ts, size_seconds: int) -> Column:
     """Number of the epoch-aligned window holding ``ts``; exact for every 64-bit value."""
     t = _col(ts)
@@ -50,16 +44,6 @@ def seconds_to_timestamp(c) -> Column:
     return F.when(t.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(t))
 
 
-def sliding_starts(ts, size_seconds: int, slide_seconds: int) -> Column:
-    """Array of the starts (epoch seconds) of every sliding window holding ``ts``, oldest first."""
-    last = seconds_window_start(ts, slide_seconds)
-    n = -(-size_seconds // slide_seconds)
-    return F.filter(
-        F.transform(F.sequence(F.lit(n - 1), F.lit(0), F.lit(-1)),
-                    lambda i: last - i.cast("bigint") * slide_seconds),
-        lambda s: s + size_seconds > _col(ts))
-
-
 def time_window_agg(df: DataFrame, keys: list[str], time_col: str, size: str, aggs: list[Column],
                     slide: str | None = None) -> DataFrame:
     """Grouped aggregate per key and tumbling (or sliding) window of a timestamp column.
@@ -84,18 +68,18 @@ def gap_sessions(df: DataFrame, key: str, time_us: Column, gap_us: int, value: s
 
     Output: ``key, start_us, last_us, count, value`` (bigint sum of non-null, null if none).
     """
-    gap = F.lit(gap_us).cast("bigint")
     t = F.col("__t")
     buckets = (df.select(F.col(key), time_us.cast("bigint").alias("__t"), F.col(value))
                .where(t.isNotNull())
-               .groupBy(key, (t - F.pmod(t, gap)).alias("__bucket"))
+               .groupBy(key, window_number(t, gap_us).alias("__bucket"))
                .agg(F.min(t).alias("__lo"), F.max(t).alias("__hi"),
                     F.count(F.lit(1)).alias("__n"),
                     F.sum(F.col(value).cast("bigint")).alias("__sum")))
     w = Window.partitionBy(key).orderBy("__bucket")
     prev_hi = F.lag("__hi").over(w)
-    starts = buckets.withColumn(
-        "__new", F.when(prev_hi.isNull() | (F.col("__lo") - prev_hi > gap), 1).otherwise(0))
+    # As decimals, since times at both ends of 64 bits lie further apart than 64 bits can say.
+    pause = F.col("__lo").cast("decimal(20,0)") - prev_hi.cast("decimal(20,0)")
+    starts = buckets.withColumn("__new", F.when(prev_hi.isNull() | (pause > gap_us), 1).otherwise(0))
     numbered = starts.withColumn(
         "__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return numbered.groupBy(key, "__sid").agg(
@@ -118,5 +102,5 @@ def sessions_of_seconds(df: DataFrame, key: str, ts_col: str, gap_seconds: int,
     """``gap_sessions`` on integral epoch seconds, rendered as UTC timestamps."""
     s = gap_sessions(df, key, F.col(ts_col), gap_seconds, value)
     return s.select(key, seconds_to_timestamp("start_us").alias("session_start"),
-                    seconds_to_timestamp(F.col("last_us") + gap_seconds).alias("session_end"),
+                    seconds_to_timestamp(F.try_add("last_us", F.lit(gap_seconds))).alias("session_end"),
                     F.col("count").cast("bigint").alias("count"), value)

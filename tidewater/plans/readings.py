@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tidewater.functions.formatting import sensor_line, window_listing, window_report
 from tidewater.operators import approx, event_time, running, transforms, windows
 from tidewater.operators.scan import Prefix
-from tidewater.operators.windows import seconds_to_timestamp
 from tidewater.session import use_utc
 from tidewater.sources.tables import readings, text_lines
 
@@ -221,11 +220,10 @@ def event_time_sliding_window(spark: SparkSession, folder: str, size_seconds: in
 def approx_distinct_sensors_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct reporting sensors per one-hour event-time window."""
     rows = _readings(spark, folder).where(F.col("ts").isNotNull() & F.col("id").isNotNull())
-    start = windows.seconds_window_start(F.col("ts"), 3600)
-    return (rows.groupBy(start.alias("__s"))
+    return (rows.groupBy(windows.window_number("ts", 3600).alias("hour"))
             .agg(approx.approx_distinct("id").alias("est_sensors"))
-            .select(seconds_to_timestamp("__s").alias("window_start"),
-                    seconds_to_timestamp(F.col("__s") + 3600).alias("window_end"), "est_sensors"))
+            .select(windows.number_to_timestamp("hour", 3600).alias("window_start"),
+                    windows.number_to_timestamp("hour", 3600, 3600).alias("window_end"), "est_sensors"))
 
 
 def approx_vc_quantiles_per_sensor(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import ingest, windows, words
+from tidewater.operators import ingest, words
 from tidewater.operators.scan import Prefix, blocked_prefix
-from tidewater.operators.windows import seconds_to_timestamp
+from tidewater.operators.windows import number_to_timestamp, window_number
 from tidewater.session import use_utc
 from tidewater.sources import topics
 
@@ -54,11 +54,10 @@ def sliding_word_count(spark: SparkSession, folder: str, size: str = "10 seconds
 def kafka_readings_event_windows(spark: SparkSession, folder: str, size_seconds: int = 10) -> DataFrame:
     """Readings of topic ``test`` totalled per sensor and 10-second event-time window."""
     rows = topic_readings(_records(spark, folder), ["partition", "offset"])
-    start = windows.seconds_window_start(F.col("ts"), size_seconds)
-    return (rows.groupBy("id", start.alias("__s"))
+    return (rows.groupBy("id", window_number("ts", size_seconds).alias("window_no"))
             .agg(F.count(F.lit(1)).alias("count"), F.sum(F.col("vc").cast("bigint")).alias("vc"))
-            .select("id", seconds_to_timestamp("__s").alias("window_start"),
-                    seconds_to_timestamp(F.col("__s") + size_seconds).alias("window_end"),
+            .select("id", number_to_timestamp("window_no", size_seconds).alias("window_start"),
+                    number_to_timestamp("window_no", size_seconds, size_seconds).alias("window_end"),
                     "count", "vc"))
 
 
