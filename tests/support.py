@@ -1,5 +1,6 @@
 """Shared helpers of the tests: table folders and order-insensitive row comparison."""
 
+import math
 import os
 from collections import Counter
 from datetime import datetime
@@ -55,3 +56,22 @@ def assert_same_rows(actual: Counter, expected: Counter):
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
+
+
+def stage_batches(df, order, landing_dir, batches=4, first=0, last=None):
+    """Land batches ``first`` to ``last`` of ``batches`` equal ranges of ``order``, each as one file.
+
+    Two calls are input that goes on landing while a stream is stopped.
+    """
+    from pyspark.sql import functions as F
+
+    low, high = df.agg(F.min(order), F.max(order)).first()
+    width = max(1, math.ceil((high - low + 1) / batches))
+    for number in range(first, (batches - 1 if last is None else last) + 1):
+        begin = low + number * width
+        df.where(F.col(order).between(begin, begin + width - 1)).coalesce(1).write.mode("append").parquet(landing_dir)
+
+
+def landed_stream(spark, landing_dir, schema):
+    """The landed files as a stream, oldest first, one per batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)

@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from support import assert_same_rows, folder, rows_of_spark
+from support import assert_same_rows, folder, landed_stream, rows_of_spark, stage_batches
 from tidewater.functions.formatting import date_bucket
 from tidewater.plans import streams, text
 from tidewater.sinks.endpoint import StoredEndpoint, deliver
@@ -90,15 +90,13 @@ def test_archive_parts_add_up_and_stop_growing_after_a_mebibyte(spark):
 
 def test_stream_delivery_to_endpoint(spark, tmp_path):
     from tidewater.sinks.endpoint import EndpointWriter
-    from tidewater.sources import replay
-
     table = spark.createDataFrame([(i, f"({w},{i})".encode()) for i, w in enumerate("abcdef")],
                                   "seq long, payload binary")
     landing = str(tmp_path / "land")
-    replay.stage_batches(table, "seq", landing, 3)
+    stage_batches(table, "seq", landing, 3)
     target = str(tmp_path / "endpoint")
     writer = EndpointWriter(lambda partition: StoredEndpoint(target))
-    query = (replay.replay(spark, landing, table.schema).writeStream.foreach(writer)
+    query = (landed_stream(spark, landing, table.schema).writeStream.foreach(writer)
              .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert rows_of_spark(spark.read.parquet(target)) == rows_of_spark(table.select("payload"))
@@ -108,13 +106,11 @@ def test_live_rolling_archive(spark, tmp_path):
     import time
 
     from tidewater.sinks.files import start_rolling_archive
-    from tidewater.sources import replay
-
     lines = tables.reading_lines(spark, folder("sf0.001"))
     landing = str(tmp_path / "land")
-    replay.stage_batches(lines, "seq", landing, 2)
+    stage_batches(lines, "seq", landing, 2)
     out = str(tmp_path / "archive")
-    query = start_rolling_archive(replay.replay(spark, landing, lines.schema), out, str(tmp_path / "ck"),
+    query = start_rolling_archive(landed_stream(spark, landing, lines.schema), out, str(tmp_path / "ck"),
                                   "proc_time", prefix="live", trigger="1 second")
     try:
         deadline = time.time() + 120
@@ -133,15 +129,13 @@ def test_live_rolling_archive(spark, tmp_path):
 def test_archive_stream_restart_writes_each_line_once(spark, tmp_path):
     from tidewater.functions.formatting import sensor_line
     from tidewater.sinks.files import archive_stream
-    from tidewater.sources import replay
-
     table = tables.readings(spark, folder("odd"))
     landing, out, ck = (str(tmp_path / n) for n in ("land", "out", "ck"))
-    replay.stage_batches(table, "seq", landing, 4, 0, 1)
-    archive_stream(replay.replay(spark, landing, table.schema), sensor_line(), "proc_time", out, ck,
+    stage_batches(table, "seq", landing, 4, 0, 1)
+    archive_stream(landed_stream(spark, landing, table.schema), sensor_line(), "proc_time", out, ck,
                    available_now=True)
-    replay.stage_batches(table, "seq", landing, 4, 2, 3)
-    archive_stream(replay.replay(spark, landing, table.schema), sensor_line(), "proc_time", out, ck,
+    stage_batches(table, "seq", landing, 4, 2, 3)
+    archive_stream(landed_stream(spark, landing, table.schema), sensor_line(), "proc_time", out, ck,
                    available_now=True)
     expected = table.select(date_bucket("proc_time").alias("bucket"), sensor_line().alias("value"))
     assert_same_rows(rows_of_spark(read_dated_text(spark, out)), rows_of_spark(expected))

@@ -116,7 +116,11 @@ def count_window_tumbling(df: DataFrame, size: int = 5, key: str = "id", order:
 
     Output: ``key, window_no (0-based), first_<order>, last_<order>, value = bigint sum``.
     """
-    rows = numbered(df.select(key, order, value), key, order, value, rows_per_block)
+    return tumbling_of_numbered(numbered(df.select(key, order, value), key, order, value, rows_per_block), size, key, order, value)
+
+
+def tumbling_of_numbered(rows: DataFrame, size: int = 5, key: str = "id", order: str = "seq", value: str = "vc") -> DataFrame:
+    """``count_window_tumbling`` of rows that have their ``row_no``."""
     grouped = (rows.withColumn("window_no", F.floor((F.col("row_no") - 1) / size).cast("bigint"))
                .groupBy(key, "window_no")
                .agg(F.count(F.lit(1)).alias("__n"), F.min(order).alias(f"first_{order}"),
@@ -136,7 +140,12 @@ def count_window_sliding(df: DataFrame, size: int = 5, slide: int = 2, key: str
     so no key is gathered in one task and the rows are read once.  A window exists when its
     firing row does.  Output: ``key, row_no, order, count, value``.
     """
-    rows = numbered(df.select(key, order, value), key, order, value, rows_per_block)
+    return sliding_of_numbered(numbered(df.select(key, order, value), key, order, value, rows_per_block), size, slide, key, order, value)
+
+
+def sliding_of_numbered(rows: DataFrame, size: int = 5, slide: int = 2, key: str = "id", order: str = "seq",
+                        value: str = "vc") -> DataFrame:
+    """``count_window_sliding`` of rows that have their ``row_no``."""
     j = F.col("row_no")
     first = F.ceil(j / slide).cast("bigint") * slide
     last = j + (size - 1)
@@ -155,7 +164,11 @@ def count_window_sliding(df: DataFrame, size: int = 5, slide: int = 2, key: str
 def every_nth_running_sum(df: DataFrame, n: int = 5, key: str = "id", order: str = "seq",
                           value: str = "vc", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Global window that fires on every n-th row of a key with the running total so far."""
-    rows = numbered(df.select(key, order, value), key, order, value, rows_per_block)
+    return every_nth_of_numbered(numbered(df.select(key, order, value), key, order, value, rows_per_block), n, key, order, value)
+
+
+def every_nth_of_numbered(rows: DataFrame, n: int = 5, key: str = "id", order: str = "seq", value: str = "vc") -> DataFrame:
+    """``every_nth_running_sum`` of numbered rows."""
     return (rows.where(F.col("row_no") % n == 0)
             .select(key, "row_no", order,
                     F.when(F.col("nonnull_to") > 0, F.col("sum_to")).alias(value)))

@@ -46,14 +46,14 @@ def document_lines(df: DataFrame, text: str = "text", keep: list[str] | None = N
 
 def running_word_counts(tokens: DataFrame, order: list[str], word: str = "word",
                         rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                        stats: DataFrame | None = None) -> DataFrame:
+                        stats: DataFrame | None = None, times: str | None = None) -> DataFrame:
     """Adds ``count``: occurrences of the exact word at or before each token in ``order``, and
-    ``payload``: UTF-8 bytes of ``(word,count)``.
+    ``payload``: UTF-8 bytes of ``(word,count)``.  A row counts once, or as often as ``times`` says.
 
     Blocks are cut along the first order column.  ``stats`` may name the (cheaper) table the
     tokens come from, with ``rows_per_block`` then counted in that table's rows.
     """
-    out = blocked_prefix(tokens, [word], order, [Prefix("count", "count", F.lit(1))],
+    out = blocked_prefix(tokens, [word], order, [Prefix("count", "sum", F.col(times)) if times else Prefix("count", "count", F.lit(1))],
                          rows_per_block=rows_per_block, stats=stats)
     out = out.withColumn("count", F.col("count").cast("bigint"))
     return out.withColumn("payload", encode_utf8(pair_line(word, "count")))

@@ -199,7 +199,11 @@ def event_time_window_max_reading(spark: SparkSession, folder: str,
 def event_time_window_listing(spark: SparkSession, folder: str, size_seconds: int = 10) -> DataFrame:
     """Per sensor and event-time window (late rows dropped): count, the rows in arrival order
     and a report line listing them."""
-    kept = event_time.kept_in_tumbling(_readings(spark, folder), size_seconds)
+    return list_windows(event_time.kept_in_tumbling(_readings(spark, folder), size_seconds))
+
+
+def list_windows(kept: DataFrame) -> DataFrame:
+    """The listing of each window of ``kept_in_tumbling``."""
     out = kept.groupBy("id", "window_no", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("count"),
         F.array_sort(F.collect_list(F.struct("seq", "id", "ts", "vc"))).alias("rows")).drop("window_no")

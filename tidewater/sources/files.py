@@ -41,3 +41,17 @@ def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | No
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(landing_dir).select(F.col("_metadata.file_path").alias("path"), "value")
+
+
+def text_file_stream(spark: SparkSession, input_dir: str) -> DataFrame:
+    """``path, value`` for the lines of all files under ``input_dir`` as a stream, every character kept.
+
+    ``line_stream`` drops a byte-order mark at the start of a file.  Here each file is read whole, so it must fit a
+    task's memory, as landed files do.
+    """
+    files = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true") \
+        .schema("path string, modificationTime timestamp, length long, content binary").load(input_dir)
+    lines = F.split(F.col("content").cast("string"), LINE_SEPARATOR, -1)
+    # What follows the last line feed is a line only if it isn't empty.
+    ended = F.when(F.element_at(lines, -1) == "", F.slice(lines, F.lit(1), F.size(lines) - 1)).otherwise(lines)
+    return files.select("path", F.explode(ended).alias("value"))

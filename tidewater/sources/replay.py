@@ -1,12 +1,8 @@
-"""Replay of a recorded table through a streaming job, in arrival order.
+"""Recorded tables as streams.
 
-A recorded table is landed as a folder of Parquet files, each with consecutive ``order`` values, one
-after the other, so that file modification times follow arrival order.  Read back with one file per
-trigger, each file becomes one micro-batch: the same input a live landing folder would have produced.
-
-``land`` cuts batches by rows, so their size depends neither on the size of the table nor on gaps in
-the order column.  ``stage_batches`` lands chosen ones of equal ranges, for checks that a streaming job
-equals its table counterpart under any batch cut, stop and restart.
+``table_stream`` reads a table's own files, for jobs whose result doesn't depend on order.  ``ranges`` is for those
+that need their input in order: it writes the table as one folder for each range of the order column.  Each folder
+is read as one batch, by many tasks, and the same query goes on with the next one from its checkpoint.
 """
 
 from __future__ import annotations
@@ -19,65 +15,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.sources.tables import read_table, table_path
 
-#: A key's rows of one batch are folded in one task, which so has no more than about these to hold.
-ROWS_PER_BATCH = 1 << 18
-#: Small tables too pass through several batches.
-LEAST_BATCHES = 4
-
+ROWS_PER_RANGE = 1 << 22
+#: A task reads about this many rows of a range.
+ROWS_PER_FILE = 1 << 16
+#: Bytes of files that one batch of ``table_stream`` takes.
+BYTES_PER_BATCH = 1 << 36
 
-def land(table: DataFrame, order: str, staging_dir: str, landing_dir: str) -> None:
-    """Land ``table`` in ``landing_dir`` in ranges of ``order``, each as one file.
 
-    Rows of equal ``order`` land together.  The table is first dealt out to one folder of ``staging_dir``
-    per range, so that it isn't read again for each.
-    """
-    rows = table.count()
-    if not rows:
-        table.write.parquet(landing_dir)
-        return
-    batches = max(LEAST_BATCHES, math.ceil(rows / ROWS_PER_BATCH))
-    shares = [i / batches for i in range(1, batches)]
-    ends = np.unique(table.agg(F.percentile_approx(order, shares, max(10_000, 10 * batches))).first()[0])
+def folder_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all Parquet files under ``path`` (a file or a folder) as a stream; every file is read once."""
+    # As a pattern that fits one name only: Spark takes no single file otherwise.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
 
-    @F.pandas_udf("int")
-    def range_of(values: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(ends, values))
 
-    table.withColumn("__range", range_of(order)).repartition("__range").write.partitionBy("__range").parquet(staging_dir)
-    held = table.sparkSession.read.parquet(staging_dir).select("__range").distinct().collect()
-    for number in sorted(r[0] for r in held):
-        part = table.sparkSession.read.schema(table.schema).parquet(f"{staging_dir}/__range={number}")
-        land_file(part, landing_dir)
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name`` of ``folder`` as a stream, in no given order."""
+    return folder_stream(spark, table_path(folder, name), read_table(spark, folder, name).schema)
 
 
-def land_file(part: DataFrame, landing_dir: str) -> None:
-    part.coalesce(1).write.option("maxRecordsPerFile", 0).mode("append").parquet(landing_dir)
+def ranges(table: DataFrame, order: str, out_dir: str, least: int = 2) -> list[str]:
+    """Write ``table`` in ranges of ``order`` and return their folders, in order.
 
-
-def stage_batches(df: DataFrame, order: str, landing_dir: str, batches: int = 4,
-                  first: int = 0, last: int | None = None) -> list[int]:
-    """Write batches ``first..last`` (of ``batches`` equal ``order`` ranges) into ``landing_dir``.
-
-    Returns the batch numbers written.  Staging in two calls (``first``/``last``) models input
-    that keeps landing while a stream is stopped.
+    Ranges are cut by rows, whatever gaps the order column has; rows of equal ``order`` stay together.  Small tables too
+    have ``least`` ranges, if their rows suffice, and an empty one has one.
     """
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
-    if not n:
-        df.write.mode("append").parquet(landing_dir)
-        return []
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / batches))
-    last = batches - 1 if last is None else last
-    written = []
-    for b in range(first, last + 1):
-        begin = int(lo) + b * width
-        part = df.where(F.col(order).between(begin, begin + width - 1))
-        land_file(part, landing_dir)
-        written.append(b)
-    return written
+    rows, most = table.agg(F.count("*"), F.max(order)).first()
+    count = max(least, math.ceil(rows / ROWS_PER_RANGE))
+    shares = [i / count for i in range(1, count)]
+    ends = table.agg(F.percentile_approx(order, shares, max(10_000, 10 * count))).first()[0] or []
+    ends = np.array(sorted({end for end in ends if end < most}), np.int64)
 
+    @F.pandas_udf("int")
+    def range_of(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(ends, values))
 
-def replay(spark: SparkSession, landing_dir: str, schema: StructType) -> DataFrame:
-    """Streaming DataFrame over a landing folder, oldest files first, one per batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .option("latestFirst", "false").parquet(landing_dir))
+    if not rows:
+        table.write.parquet(f"{out_dir}/range=0")
+    else:
+        files = max(1, rows // count // ROWS_PER_FILE)
+        table.withColumn("range", range_of(order)).repartition("range", F.pmod(F.xxhash64(order), F.lit(files))) \
+            .write.partitionBy("range").parquet(out_dir)
+    return [f"{out_dir}/range={number}" for number in range(len(ends) + 1)]

@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str):
+    """Starts queries with a session setting of their own, which they keep."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 @contextmanager
 def state_partitions(stream: DataFrame, partitions: int | None):
     """Starts a query with ``partitions`` shuffle (and state) partitions.
@@ -19,13 +30,8 @@ def state_partitions(stream: DataFrame, partitions: int | None):
     the session's value is restored as soon as the query has started.
     """
     spark = stream.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
-    try:
+    with setting(spark, SHUFFLE_PARTITIONS, str(partitions or spark.sparkContext.defaultParallelism)):
         yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def run_available(stream: DataFrame, out_dir: str, checkpoint_dir: str, fmt: str = "parquet",
