@@ -117,19 +117,19 @@ def order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_RO
     """Block number along an integral order column, aiming at ``rows_per_block`` rows per block or
     fewer: there is at least one block for each core, as far as there are rows.
 
-    Blocks are equal ranges of the order column
-    between its 0.1 % and 99.9 % quantiles, so a few far-off values cannot stretch every block;
-    values outside that range fall into blocks of their own below or above it.  The block is
+    Blocks are equal ranges of the order column, as wide as suits the values
+    between its 5 % and 95 % quantiles, so far-off values (clocks that show 1970) cannot stretch every
+    block; values outside that range fall into further blocks below or above it.  The block is
     monotone in the order column, so ordering by (block, order) equals ordering by order.  It
     costs one small aggregate job.
     """
-    bounds, n = df.agg(F.percentile_approx(order_col, [0.001, 0.999], 1000),
+    bounds, n = df.agg(F.percentile_approx(order_col, [0.05, 0.95], 1000),
                        F.count(F.col(order_col))).first()
     if not n or not bounds or bounds[0] is None:
         return F.lit(0).cast("bigint")
     lo, hi = int(bounds[0]), int(bounds[1])
     blocks = max(math.ceil(n / max(1, rows_per_block)), min(n, df.sparkSession.sparkContext.defaultParallelism))
-    width = max(1, math.ceil((hi - lo + 1) / blocks))
+    width = max(1, math.ceil((hi - lo + 1) / (0.9 * blocks)))
     # In doubles, which keep the order, no 64-bit value overflows.
     return F.floor((F.col(order_col).cast("double") - F.lit(float(lo))) / F.lit(float(width))).cast("bigint")
 
