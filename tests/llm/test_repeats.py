@@ -3,9 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tidewater.llm.substring_dedup import remove_repeated_passages
+from tidewater.llm import repeats
+from tidewater.llm.cutting import cut_spans
+from tidewater.llm.substring_dedup import remove_repeated_passages, repeated_passages
 from tidewater.llm.suffix_dedup import remove_repeated_strings, repeated_strings, suffix_order
 
 ASCII_BLANK = " \t\n\v\f\r"
@@ -55,12 +58,14 @@ def split_words(text):
     return [w for w in text.split(" ") if w]
 
 
-def test_passages_match_brute_force(spark):
+@pytest.mark.parametrize("broadcast_segments", [None, 0])
+def test_passages_match_brute_force(spark, broadcast_segments):
     rows = made_up_documents()
     sequences = {i: split_words(t or "") for i, t in rows}
     marks = earlier_runs(sequences, 20)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    got = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    spans = repeated_passages(docs, broadcast_segments=broadcast_segments)
+    got = {r.doc_id: r for r in cut_spans(docs, spans, "doc_id", "text", words=True).collect()}
     assert len(got) == len(rows) and any(any(m) for m in marks.values())
     for key, words in sequences.items():
         kept = " ".join(w for w, gone in zip(words, marks[key], strict=True) if not gone)
@@ -68,13 +73,13 @@ def test_passages_match_brute_force(spark):
         assert (got[key].n_units, got[key].n_removed) == (len(words), sum(marks[key]))
 
 
-@pytest.mark.parametrize("most_slices", [2, 4096])
-def test_strings_match_brute_force(spark, most_slices):
+@pytest.mark.parametrize(("most_slices", "broadcast_segments"), [(2, None), (4096, None), (2, 0), (4096, 0)])
+def test_strings_match_brute_force(spark, most_slices, broadcast_segments):
     rows = made_up_documents()
     sequences = {i: (t or "").encode() for i, t in rows}
     marks = earlier_runs(sequences, 100)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    spans = repeated_strings(docs, most_slices=most_slices).collect()
+    spans = repeated_strings(docs, most_slices=most_slices, broadcast_segments=broadcast_segments).collect()
     found = {key: [False] * len(seq) for key, seq in sequences.items()}
     for span in spans:
         found[span.place_id][span.start:span.stop] = [True] * (span.stop - span.start)
@@ -113,3 +118,31 @@ def test_suffixes_are_in_order():
             text = rng.integers(1, symbols + 1, size)
             order = suffix_order(text, size + 1)
             assert list(order) == sorted(range(size), key=lambda i, t=text: tuple(t[i:]))
+
+
+@pytest.mark.parametrize("broadcast_segments", [None, 0])
+def test_few_single_hashes_pass_in_full_segments(spark, monkeypatch, broadcast_segments):
+    """One made-up hash a row, in small segments: a third are alike, a third come in pairs, a third are single."""
+    monkeypatch.setattr(repeats, "SEGMENT_TEXT", repeats.SEGMENT_TEXT >> (repeats.HALF_BITS - 14))
+    monkeypatch.setattr(repeats, "HALF_BITS", 14)
+    monkeypatch.setattr(repeats, "HEAVY_SHARE", 8)
+    docs = spark.range(60_000).selectExpr("id AS place_id", "id AS place_text", "lpad(id, 32, '0') AS text").repartition(6)
+
+    def hashes_of(batch):
+        ids = np.array([int(text) for text in batch.column("text").to_pylist()])
+        kind = ids % 3
+        yield np.arange(len(ids)), np.where(kind == 0, 0, np.where(kind == 1, ids // 6 * 6 + 1, ids)).astype(np.uint64)
+
+    told, estimates = repeats.estimated(docs, hashes_of, 100, broadcast_segments)
+
+    def bounds(batches):
+        for batch in batches:
+            _, hashes = next(hashes_of(batch))
+            most = estimates(batch)(hashes)
+            yield pa.RecordBatch.from_arrays([batch.column("place_id"), pa.array(most)], ["id", "most"])
+
+    most = dict(told.mapInArrow(bounds, "id long, most long").toPandas().to_numpy().tolist())
+    assert len(most) == 60_000
+    assert {n for i, n in most.items() if i % 3 == 0} <= set(range(20_000, 20_100))
+    assert min(n for i, n in most.items() if i % 3 == 1) >= 2
+    assert sum(n > 1 for i, n in most.items() if i % 3 == 2) < 0.05 * 20_000

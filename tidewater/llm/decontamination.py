@@ -226,12 +226,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text_column: str = "t
                                ("similarity", pa.float64())]))
 
     def marked(frame, items):
-        index = frame.sparkSession.sparkContext.broadcast(
-            ItemIndex.build([r[0] for r in items], [r[1] for r in items]))
+        # Only its fields are broadcast: the class itself travels with the function below.
+        fields = frame.sparkSession.sparkContext.broadcast(
+            vars(ItemIndex.build([r[0] for r in items], [r[1] for r in items])))
 
         def look(batches):
+            index = ItemIndex(**fields.value)
             for batch in batches:
-                leaks = _leaks(batch.column(text_column), index.value, similarity)
+                leaks = _leaks(batch.column(text_column), index, similarity)
                 if "leaks" in batch.schema.names:
                     leaks = [a + b for a, b in zip(batch.column("leaks").to_pylist(), leaks, strict=True)]
                 yield pa.RecordBatch.from_arrays(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,22 +10,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.utf8 import mix, text_chunks
+from tidewater.llm.utf8 import Made, mix, text_chunks
 
 LENGTHS = (1, 2, 3)
 FEATURE_BITS = 16
 UNKNOWN = "und"
 
 
-@cache
+TABLES = Made()
+
+
 def _letters() -> np.ndarray:
     """The lower-case letter for each code point, and a space for what isn't a letter."""
+    if "letters" in TABLES:
+        return TABLES["letters"]
     letters = np.full(0x110000, 0x20, np.uint32)
     for code in range(0x110000):
         char = chr(code)
         if char.isalpha():
             lower = char.lower()
             letters[code] = ord(lower) if len(lower) == 1 else code
+    TABLES["letters"] = letters
     return letters
 
 
@@ -123,11 +127,11 @@ def predict_language(documents: DataFrame, model: LanguageModel, text_column: st
     columns = documents.columns
     schema = T.StructType(documents.schema.fields + [
         T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    known = documents.sparkSession.sparkContext.broadcast(model)
+    known = documents.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.prior))
 
     def score(batches):
-        weights, prior = known.value.weights, known.value.prior
-        names = np.array([*known.value.languages, UNKNOWN], dtype=object)
+        languages, weights, prior = known.value
+        names = np.array([*languages, UNKNOWN], dtype=object)
         for batch in batches:
             best, sure = [np.zeros(0, np.int64)], [np.zeros(0)]
             for _, data, offsets in text_chunks(batch.column(text_column)):

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.cutting import PLACE, cut_spans, placed, row_order
-from tidewater.llm.repeats import later_copies, later_occurrence, repeated_hashes
-from tidewater.llm.utf8 import (Rolling, text_chunks, whole_windows, window_anchors, word_bounds)
+from tidewater.llm.repeats import estimated, later_copies, later_occurrence
+from tidewater.llm.utf8 import Rolling, mix, text_chunks, whole_windows, window_anchors, word_bounds
 
 WINDOWS = "place_id long, place_text long, start long, stop long, key1 long, key2 long"
 
@@ -36,26 +36,30 @@ def _word_windows(data, offsets, window):
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      window: int = 20) -> DataFrame:
-    """Spans of words (``place_id, place_text, start, stop``) that an earlier window also has."""
+                      window: int = 20, broadcast_segments: int | None = None) -> DataFrame:
+    """Spans of words (``place_id, place_text, start, stop``) that an earlier window also has.
+
+    ``broadcast_segments`` is the largest sketch to broadcast (see ``repeats``); the result is the same.
+    """
     rows = placed(documents, id_column, text_column)
 
     def anchor_hashes(batch):
-        for _, data, offsets in text_chunks(batch.column(0)):
-            _, anchors, grams, _, _ = _word_windows(data, offsets, window)
-            yield grams[np.unique(anchors)]
+        for first, data, offsets in text_chunks(batch.column("text")):
+            _, anchors, grams, _, bounds = _word_windows(data, offsets, window)
+            at = np.unique(anchors)
+            yield np.searchsorted(bounds, at, side="right") - 1 + first, grams[at]
 
-    repeated = rows.sparkSession.sparkContext.broadcast(
-        repeated_hashes(rows.select("text"), anchor_hashes, crowded_above=1 << 40))
+    rows, estimates = estimated(rows, anchor_hashes, broadcast_segments=broadcast_segments)
 
     def candidates(batches):
         for batch in batches:
+            most = estimates(batch)
             found = [np.zeros((4, 0), np.int64)]
             for first, data, offsets in text_chunks(batch.column("text")):
                 valid, anchors, grams, words, bounds = _word_windows(data, offsets, window)
                 hit = np.unique(anchors)
                 keep = np.zeros(len(grams) + 1, bool)
-                keep[hit] = repeated.value.holds(grams[hit])
+                keep[hit] = most(grams[hit]) > 1
                 valid = valid[keep[anchors]]
                 keys = [Rolling(words[which], which).runs(valid, valid + window).view(np.int64)
                         for which in (0, 1)]
@@ -72,9 +76,11 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
             pick = np.concatenate([rest, head])
             stop = np.concatenate([start[rest], start[tail]]) + window
             settled = np.arange(len(pick)) >= len(rest)
+            # Settled spans may go to any task, so copies of one passage don't meet.
+            spread = mix((row[head] << 32).view(np.uint64) + start[head].view(np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(name).take(pa.array(row[pick])) for name in PLACE]
-                + [pa.array(start[pick]), pa.array(stop), pa.array(key1[pick]),
+                + [pa.array(start[pick]), pa.array(stop), pa.array(np.concatenate([key1[rest], spread])),
                    pa.array(key2[pick], mask=settled)],
                 ["place_id", "place_text", "start", "stop", "key1", "key2"])
 

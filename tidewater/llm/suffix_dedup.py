@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.cutting import PLACE, cut_spans, placed, row_order
-from tidewater.llm.repeats import later_copies, later_occurrence, repeated_hashes
+from tidewater.llm.repeats import estimated, later_copies, later_occurrence
 from tidewater.llm.utf8 import (Rolling, binary_column, join_runs, mix, text_bytes, text_chunks,
                                 whole_windows, window_anchors)
 
@@ -119,26 +119,30 @@ def _byte_windows(data, offsets, window):
 
 
 def repeated_strings(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                     window: int = 100, most_slices: int = MOST_SLICES) -> DataFrame:
-    """Spans of bytes (``place_id, place_text, start, stop``) that an earlier window also has."""
+                     window: int = 100, most_slices: int = MOST_SLICES,
+                     broadcast_segments: int | None = None) -> DataFrame:
+    """Spans of bytes (``place_id, place_text, start, stop``) that an earlier window also has.
+
+    ``broadcast_segments`` is the largest sketch to broadcast (see ``repeats``); the result is the same.
+    """
     rows = placed(documents, id_column, text_column)
 
     def anchor_hashes(batch):
-        for _, data, offsets in text_chunks(batch.column(0)):
-            _, _, anchors, grams = _byte_windows(data, offsets, window)
-            yield grams[anchors]
+        for first, data, offsets in text_chunks(batch.column("text")):
+            begin, _, anchors, grams = _byte_windows(data, offsets, window)
+            yield np.searchsorted(offsets, begin, side="right") - 1 + first, grams[anchors]
 
-    repeated = rows.sparkSession.sparkContext.broadcast(
-        repeated_hashes(rows.select("text"), anchor_hashes, crowded_above=most_slices))
+    rows, estimates = estimated(rows, anchor_hashes, most_slices, broadcast_segments)
 
     def slices(batches):
         for batch in batches:
+            most = estimates(batch)
             data, offsets = text_bytes(batch.column("text"))
             found = [np.zeros((5, 0), np.int64)]
             for first, part, bounds in text_chunks(batch.column("text")):
                 begin, end, anchors, grams = _byte_windows(part, bounds, window)
                 hashes = grams[anchors]
-                keep = repeated.value.holds(hashes)
+                keep = most(hashes) > 1
                 begin, end, hashes = begin[keep], end[keep], hashes[keep]
                 keys = [Rolling(part, which).runs(begin, end + window - 1) for which in (0, 1)]
                 found.append(np.stack([begin + offsets[first], end + offsets[first],
@@ -153,8 +157,8 @@ def repeated_strings(documents: DataFrame, id_column: str = "doc_id", text_colum
             joined = (end[at[:-1]] == begin[at[1:]]) & (row[at[:-1]] == row[at[1:]])
             head, tail = at[np.append(True, ~joined)[:len(at)]], at[np.append(~joined, True)[:len(at)]]
             rest = np.flatnonzero(~later)
-            crowd = repeated.value.crowd(hashes[rest].view(np.uint64))
-            parts = -(-crowd // most_slices)
+            crowd = most(hashes[rest].view(np.uint64))
+            parts = np.where(crowd > most_slices, -(-crowd // most_slices), 0)
             spread = np.where(parts > 0, place[rest] % 1_000_003 % np.maximum(parts, 1), -1)
             blob, bytes_at = join_runs(data, begin[rest], end[rest] + window - 1)
             pick = np.concatenate([rest, head])

@@ -6,8 +6,6 @@ a few vector operations and no Python loop runs over rows, words or characters.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -23,6 +21,16 @@ BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 LETTERS = [np.random.default_rng(base).integers(1, 2**63, 256, dtype=np.uint64) for base in BASES]
 
 
+class Made(dict):
+    """Tables made so far in this process.  It travels to tasks empty; cached functions can't travel at all."""
+
+    def __reduce__(self):
+        return Made, ()
+
+
+POWERS = Made()
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all rows in a row, and the offsets at which rows begin and end (null: empty)."""
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -70,10 +78,12 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray,
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(base, -1, 1 << 64)
-    return (np.cumprod(np.full(size, base, np.uint64)), np.cumprod(np.full(size, inverse, np.uint64)))
+    """The first ``size`` powers of a base and of its inverse; the longest ones made are kept."""
+    if base not in POWERS or len(POWERS[base][0]) < size:
+        inverse = pow(base, -1, 1 << 64)
+        POWERS[base] = (np.cumprod(np.full(size, base, np.uint64)), np.cumprod(np.full(size, inverse, np.uint64)))
+    return POWERS[base]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
