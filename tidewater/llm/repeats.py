@@ -1,7 +1,7 @@
 """How often hashes occur in a corpus at most, from merged count-min sketches that grow with it.
 
 A sketch has segments; a hash belongs to one and has two counters there.  There is a segment for every
-64 MB of text, so about one unrepeated hash in twenty passes for a repeated one at every size.  Tasks
+32 MB of text, so about one unrepeated hash in seventy passes for a repeated one at every size.  Tasks
 sketch the hashes of their own rows, sketches are added up segment by segment in parallel, and what is
 left is one bit per counter ("two or more") and the largest counts.
 
@@ -12,6 +12,7 @@ overestimate, so no repeated hash is ever missed.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,15 +22,15 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import cut_lineage
 from tidewater.llm.cutting import PLACE
-from tidewater.llm.utf8 import mix
+from tidewater.llm.utf8 import Made, mix
 
 #: Counters of a hash's segment in each of two halves, as a power of two.
 HALF_BITS = 23
-#: Text whose hashes one segment counts: at one hash in 32 bytes, a quarter of a half's counters.
-SEGMENT_TEXT = 1 << 26
+#: Text whose hashes one segment counts: at one hash in 32 bytes, an eighth of a half's counters.
+SEGMENT_TEXT = 1 << 25
 BYTES_PER_HASH = 32
 #: Segments that are broadcast at most, of 2 MB each.
-BROADCAST_SEGMENTS = 16
+BROADCAST_SEGMENTS = 32
 #: Hashes a task gathers before it writes out a sketch of them.
 MOST_HASHES = 1 << 22
 #: A count above this share of all hashes is told to every task, so that no segment is asked for it.
@@ -80,9 +81,9 @@ def _sketch(hashes: list[np.ndarray], segments: int) -> pa.RecordBatch:
         own, first = np.unique(code >> HALF_BITS, return_index=True)
         n = np.minimum(n, 0xFFFF).astype(np.uint16)
         for number, begin, end in zip(own, first, np.append(first[1:], len(code)), strict=True):
-            # Steps between counters compress better than their numbers.
+            # Steps between counters are small: their upper halves, put together, compress to nothing.
             steps = np.diff(code[begin:end], prepend=number << HALF_BITS).astype(np.uint32)
-            rows.append((int(number), half, steps.tobytes(), n[begin:end].tobytes()))
+            rows.append((int(number), half, steps.view(np.uint16).reshape(-1, 2).T.tobytes(), n[begin:end].tobytes()))
     columns = zip(*rows, strict=True)
     return pa.RecordBatch.from_arrays(
         [pa.array(values, kind) for values, kind in
@@ -123,7 +124,8 @@ def _merged_sketches(rows: DataFrame, hashes_of, segments: int, crowded_above: i
                         yield finished()
                     current = key
                     sums[:] = 0
-                sums[np.cumsum(np.frombuffer(cells, np.uint32), dtype=np.int64)] += np.frombuffer(counts, np.uint16)
+                low, high = np.frombuffer(cells, np.uint16).reshape(2, -1).astype(np.int64)
+                sums[np.cumsum(low + (high << 16))] += np.frombuffer(counts, np.uint16)
         if current is not None:
             yield finished()
 
@@ -163,8 +165,16 @@ def estimated(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[tu
         for row in found:
             at = (2 * row.segment + row.half) * width
             bits[at:at + width] = np.frombuffer(row.bits, np.uint8)
-        shared = context.broadcast((bits, *_crowd_table(found, crowded_above)))
-        return rows, lambda batch: lambda hashes: _most(hashes, _segments(hashes, segments), *shared.value)
+        # Few bits are set, so they are sent compressed, and each task opens them once.
+        shared = context.broadcast((zlib.compress(bits, 1), *_crowd_table(found, crowded_above)))
+        opened = Made()
+
+        def of_batch(batch):
+            if "bits" not in opened:
+                opened["bits"] = np.frombuffer(zlib.decompress(shared.value[0]), np.uint8)
+            return lambda hashes: _most(hashes, _segments(hashes, segments), opened["bits"], *shared.value[1:])
+
+        return rows, of_batch
     return _estimated_by_segment(rows, hashes_of, segments, crowded_above,
                                  heavy_above=max(1000, size // BYTES_PER_HASH // HEAVY_SHARE))
 
