@@ -1,5 +1,7 @@
 """Main text of web pages, on pages made up for the tests."""
 
+import time
+
 import pytest
 
 from tidewater.llm.html_text import extract_text, main_text
@@ -18,6 +20,8 @@ from tidewater.llm.html_text import extract_text, main_text
     ("1 < 2 and 3 > 2 <a title='>'>x</a> &amp", "1 < 2 and 3 > 2 x &"),
     ("<article><form>f<input></form></p>rest", "rest"),
     ("<script>never closed <p>x</p>", ""),
+    ("a <i c '>' <u", "a ' <u"),
+    ("<nav>n<ul><li>m</ul></nav><p>a</nav>b</p></div>c", "a b c"),
 ])
 def test_one_page(page, text):
     assert main_text(page)[0] == text
@@ -42,3 +46,31 @@ def test_nested_templates_are_deleted(spark):
     rows = [(i, f"https://site.example/{i}", f"<p>story {i}</p>{template}<div>own {i}{links}</div>") for i in range(8)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {i: f"story {i} own {i}" for i in range(8)}
+
+
+def test_menu_and_footer_without_telling_names(spark):
+    def page(i):
+        return (f"<div class=x1><a href=/>Home</a><a href=/{i}>News</a></div><div class=x2><h1>Story {i}</h1><p>Text {i}</p></div>"
+                f"<div class=x3>Imprint<div>Made up {i % 9}</div><div>Contact</div></div>")
+
+    rows = [(i % 7, f"https://site.example/{i}", page(i), "a", "b", "c", "d") for i in range(30)]
+    rows += [(50 + i, f"https://copies.example/?utm={i}", page(1), "a", "b", "c", "d") for i in range(20)]
+    rows += rows[:3]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string, salt string, recurring string, _host string")
+    for most in (0, 100):
+        found = extract_text(pages, most_broadcast=most)
+        assert found.columns == [*pages.columns, "text"]
+        got = found.collect()
+        assert sorted((r.url, r.text) for r in got) == sorted(
+            (url, f"Story {i} Text {i} Imprint Made up {i % 9}") if "site." in url else
+            (url, "HomeNews Story 1 Text 1 Imprint Made up 1 Contact")
+            for _, url, *_ in rows for i in [int(url.split("/")[-1]) if "site." in url else 1])
+        assert {(r.host, r.salt, r.recurring, r._host) for r in got} == {("a", "b", "c", "d")}
+
+
+@pytest.mark.parametrize("page", ["<div>x" * 20_000, "<a " * 20_000 + "<a '>' ", "<div>" * 20_000 + "</p>" * 20_000,
+                                  "<!" * 30_000, "<script>" + "</script " * 20_000, "<ul><li>x" * 20_000 + "</ul>" * 20_000])
+def test_time_is_linear(page):
+    start = time.perf_counter()
+    main_text(page)
+    assert time.perf_counter() - start < 2
