@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm.mixing import mix_sources, words_taken
+from tidewater.llm.mixing import in_training_order, mix_sources, mixed_corpus, words_taken
 
 
 def reshared(sizes, weights=(5, 2, 1), most=3):
@@ -68,3 +68,24 @@ def test_empty_tables(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert words_taken(*mix_sources(docs.limit(0))).count() == 0
     assert [r.taken for r in words_taken(*mix_sources(docs.where("doc_id = 502"))).collect()] == [0]
+
+
+def test_corpus_in_training_order(spark):
+    rows = [(i, " \t".join(f"w{i}.{k}" for k in range(n)), source) for i, (n, source) in enumerate(
+        [(300, "a"), (1, "a"), (0, "a"), (40, "b"), (900, None), (7, "b")])] + [(None, "lone", "b"), (9, None, "a")]
+    docs = spark.createDataFrame(rows + rows[:2], "doc_id long, text string, source string")
+    schedule, mixed = mix_sources(docs, block_words=64)
+    corpus = mixed_corpus(schedule, mixed, docs).withColumnRenamed("id", "doc_id")
+    got = {r.doc_id: r for r in corpus.collect()}
+    assert {i: r.text for i, r in got.items()} == {i: text for i, text, _ in rows} and corpus.count() == len(rows)
+    assert {r.id: r.taken for r in words_taken(schedule, mixed).collect()} == {i: r.taken for i, r in got.items()}
+    pieces = in_training_order(corpus).collect()
+    assert [p.slot for p in pieces] == sorted(p.slot for p in pieces)
+    for i, text, _ in rows:
+        words, taken = (text or "").split(), [p for p in pieces if p.doc_id == i]
+        assert sum(len(p.text.split()) for p in taken) == got[i].taken
+        for p in taken:
+            part = p.text.split(" ")
+            assert part == words[p.first_word:p.first_word + len(part)]
+    nothing = mixed_corpus(*mix_sources(docs.limit(0)), docs.limit(0)).withColumnRenamed("id", "doc_id")
+    assert nothing.count() == in_training_order(nothing).count() == 0

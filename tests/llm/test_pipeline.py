@@ -25,6 +25,7 @@ def test_stages_take_effect(spark):
     assert "tok30" in left[2][4].text and "tok30" not in left[2][5].text and "y30" in left[2][5].text
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder("sf0.001")).collect()
     assert sum(r.taken for r in mixed) == sum(r.size for r in mixed) > 200
+    assert {r.doc_id: r.text for r in mixed} == {i: r.text for i, r in left[-1].items()}
 
 
 def test_pipeline_runs_over_odd_tables(spark):

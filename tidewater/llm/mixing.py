@@ -130,3 +130,36 @@ def words_taken(schedule: DataFrame, documents: DataFrame) -> DataFrame:
         schedule.select("id", "place", F.col("words").alias("taken")), allowMissingColumns=True) \
         .groupBy("id", "place").agg(*[F.max(c).alias(c) for c in columns if c not in ("id", "place")],
                                     F.sum("taken").alias("taken"))
+
+
+def mixed_corpus(schedule: DataFrame, mixed: DataFrame, documents: DataFrame, id_column: str = "doc_id",
+                 text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """Every document of a mix with its text and the places that the schedule gives to it.
+
+    Adds to ``mixed``: ``taken``, the words that the schedule takes, repeats counted, ``text``, and
+    ``runs``, which tells for each slot the first of the document's words that stand there and how
+    many.  A document that is never taken has 0 and no runs.  ``runs`` grows only with the length of
+    the document itself.  ``documents`` are those that were mixed.
+    """
+    runs = schedule.groupBy("id", "place").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("slot", "first_word", "words"))).alias("runs"))
+    texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column, source_column).alias("place"),
+                             F.col(text_column).alias("text")).dropDuplicates(["place", "id"])
+    out = mixed
+    for other in (runs, texts):
+        keyed = other.withColumnsRenamed({"id": "other_id", "place": "other_place"})
+        out = out.join(keyed, F.expr("place = other_place AND id <=> other_id"), "left").drop("other_id", "other_place")
+    return out.withColumn("taken", F.coalesce("taken", F.lit(0).cast("long"))) \
+        .withColumn("runs", F.coalesce("runs", F.array().cast(out.schema["runs"].dataType)))
+
+
+def in_training_order(corpus: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``slot, <id_column>, first_word, text``: the text of a mixed corpus in the order to train on.
+
+    Needs the columns ``text`` and ``runs`` of ``mixed_corpus``.  Words are separated by one space.
+    Each document is cut into words once, however many slots it fills.
+    """
+    pieces = corpus.where(F.size("runs") > 0).select(id_column, "runs", F.expr(f"regexp_extract_all(text, r'{WORD}', 0)").alias("words")) \
+        .select(id_column, F.explode(F.expr("""transform(runs, r -> struct(r.slot AS slot, r.first_word AS first_word,
+            array_join(slice(words, cast(r.first_word AS int) + 1, cast(r.words AS int)), ' ') AS text))""")).alias("piece"))
+    return pieces.select("piece.slot", id_column, "piece.first_word", "piece.text").orderBy("slot", id_column, "first_word")
