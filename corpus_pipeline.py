@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.decontamination import find_leaks
 from tidewater.llm.language import UNKNOWN, learn_languages, predict_language
-from tidewater.llm.mixing import mix_sources, words_taken
+from tidewater.llm.mixing import mix_sources, mixed_corpus
 from tidewater.llm.simhash import near_duplicates
 from tidewater.llm.suffix_dedup import remove_repeated_strings
 from tidewater.session import new_work_dir
@@ -50,10 +50,13 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """How many words of each document the mix of sources takes, with weights 5, 2 and 1."""
+    """The corpus: every document with its text and its places in a mix of sources with weights 5, 2 and 1.
+
+    ``tidewater.llm.mixing.in_training_order`` reads it in the order to train on.
+    """
     schedule, mixed = mix_sources(docs, weights=(5, 2, 1), most_repeats=3)
-    return words_taken(schedule, mixed).select(
-        F.col("id").alias("doc_id"), "source", "size", "source_size", "target", "taken")
+    return mixed_corpus(schedule, mixed, docs).select(
+        F.col("id").alias("doc_id"), "source", "size", "source_size", "target", "taken", "text", "runs")
 
 
 STAGES = [
