@@ -127,12 +127,13 @@ def main_text(page: str, recurring: frozenset[int] | set[int] = frozenset()) ->
     return " ".join("".join(text for own, text in pieces if own >= level).split()), hashes
 
 
-def site_templates(pages: DataFrame, host: str, html_column: str, least_pages: int = 5, least_share: float = 0.2) -> DataFrame:
+def site_templates(pages: DataFrame, host: str, html_column: str, least_pages: int = 5, least_share: float = 0.01) -> DataFrame:
     """The elements that recur on at least ``least_pages`` pages and ``least_share`` of the pages of their host.
 
     Returns ``host`` and ``recurring``, their hashes.  Pages that are alike count once, so that copies of one
-    article don't make a template of it.  A host has at most 1 / ``least_share`` times as many such
-    elements as an average page of it has elements.
+    article don't make a template of it.  The share is small because each section of a site may have its own
+    menu.  It also bounds the result: a host has at most 1 / ``least_share`` times as many such elements as
+    an average page of it has elements.
     """
     def elements(batches):
         for batch in batches:
@@ -150,7 +151,7 @@ def site_templates(pages: DataFrame, host: str, html_column: str, least_pages: i
 
 
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", least_pages: int = 5,
-                 least_share: float = 0.2, most_broadcast: int = 100_000, salts: int = 64) -> DataFrame:
+                 least_share: float = 0.01, most_broadcast: int = 100_000, salts: int = 64) -> DataFrame:
     """Add ``text``: the main text of each page, its blocks in page order, with single spaces.
 
     Elements that recur on at least ``least_pages`` pages and ``least_share`` of the pages of their
