@@ -1,7 +1,9 @@
 from pyspark.sql import functions as F
 
+from support import folder
 from tidewater.functions.text import lines_of, normalized_tokens, raw_tokens
 from tidewater.operators import words
+from tidewater.plans import text
 
 
 def tokens(spark, fn, lines):
@@ -46,6 +48,27 @@ def test_running_raw_counts_emit_every_occurrence(spark):
                    ("hello", 3, b"(hello,3)"), ("java", 1, b"(java,1)"), ("world", 1, b"(world,1)")]
 
 
+def test_running_counts_over_blocks_of_far_apart_documents(spark):
+    texts = {1: "a b\n\na  c", 2: None, 3: "a\n \nb ", 10**6: "", 10**6 + 1: "c a a", 10**12: "a\n\nB b", 10**12 + 1: "a"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    order = ["doc_id", "line_no", "pos"]
+    out = words.running_word_counts(df, order, "text", rows_per_block=1, split=words.split_documents)
+    seen, expected = {}, []
+    for doc_id, text in texts.items():
+        for line_no, line in enumerate([] if text is None else text.split("\n")):
+            for pos, word in enumerate([] if line == " " else line.rstrip(" ").split(" ")):
+                seen[word] = seen.get(word, 0) + 1
+                expected.append((doc_id, line_no, pos, word, seen[word]))
+    assert sorted(tuple(r) for r in out.select(*order, "text", "count").collect()) == expected
+
+
+def test_documents_are_split_into_words_after_their_shuffle(spark):
+    counted = text.documents_running_word_count(spark, folder("sf0.001"))
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    # The plan lists its last step first.
+    assert plan.index("posexplode") < plan.index("Exchange")
+
+
 def test_document_lines_keep_cr(spark):
     df = spark.createDataFrame([(1, "a b\r\nc\n\nd")], "doc_id long, text string")
     got = [(r.line_no, r.line) for r in words.document_lines(df, "text", ["doc_id"]).collect()]

@@ -24,12 +24,16 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Most rows of a block when the caller does not choose; at this size one block sorts in memory.
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 
+# Most blocks of ``even_blocks``; beyond them blocks get larger.
+MOST_BLOCKS = 1 << 12
+
 KEY = "__scan_key"
 BLOCK = "__scan_block"
 
@@ -134,6 +138,25 @@ def order_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_RO
     return F.floor((F.col(order_col).cast("double") - F.lit(float(lo))) / F.lit(float(width))).cast("bigint")
 
 
+def even_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> list[float]:
+    """Where to cut an order column into blocks of about ``rows_per_block`` rows or fewer, however its values lie.
+
+    There is at least one block for each core, as far as there are distinct values, and at most
+    ``MOST_BLOCKS``.  It costs one small aggregate job.
+    """
+    steps = [step / MOST_BLOCKS for step in range(1, MOST_BLOCKS)]
+    values, n = df.agg(F.percentile_approx(F.col(order_col).cast("double"), steps, 10 * MOST_BLOCKS),
+                       F.count(F.col(order_col))).first()
+    blocks = min(MOST_BLOCKS, max(math.ceil(n / max(1, rows_per_block)), df.sparkSession.sparkContext.defaultParallelism))
+    return sorted({values[MOST_BLOCKS * number // blocks - 1] for number in range(1, blocks)}) if n else []
+
+
+def in_blocks(df: DataFrame, order_col: str, edges: list[float], name: str) -> DataFrame:
+    """Adds the number of each row's block between ``edges``, from 0; rows without a value are in the first."""
+    place = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=order_col, outputCol=name)
+    return place.transform(df).withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("int"))
+
+
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], specs: list[Prefix],
                      block: Column | None = None, inclusive: bool = True) -> DataFrame:
     """Add one column per ``Prefix`` with its aggregate over the key's rows before this one.

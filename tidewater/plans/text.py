@@ -48,11 +48,9 @@ def documents_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def documents_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw token of every document line with its word's running count."""
     use_utc(spark)
-    docs = documents(spark, folder)
-    lines = words.document_lines(docs, "text", ["doc_id"])
-    tokens = words.raw_words(lines, "line", ["doc_id", "line_no"])
-    counted = words.running_word_counts(tokens, ["doc_id", "line_no", "pos"],
-                                        rows_per_block=DOCUMENTS_PER_BLOCK, stats=docs)
+    docs = documents(spark, folder).select("doc_id", F.col("text").alias("word"))
+    counted = words.running_word_counts(docs, ["doc_id", "line_no", "pos"],
+                                        rows_per_block=DOCUMENTS_PER_BLOCK, split=words.split_documents)
     return counted.select("doc_id", F.col("line_no").cast("int").alias("line_no"),
                           F.col("pos").cast("int").alias("pos"), "word", "count")
 
@@ -60,10 +58,9 @@ def documents_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def running_raw_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw token of every line (in line order) with its word's running count and its
     ``(word,count)`` payload bytes, which are also delivered to an endpoint."""
-    src = _text(spark, folder)
-    tokens = words.raw_words(src, "value", ["line_id"])
-    counted = words.running_word_counts(tokens, ["line_id", "pos"], rows_per_block=LINES_PER_BLOCK,
-                                        stats=src)
+    lines = _text(spark, folder).select("line_id", F.col("value").alias("word"))
+    counted = words.running_word_counts(lines, ["line_id", "pos"], rows_per_block=LINES_PER_BLOCK,
+                                        split=words.split_lines)
     work = new_work_dir(spark, "running-word-count")
     counted.select("line_id", F.col("pos").cast("int").alias("pos"), "word", "count", "payload") \
         .write.parquet(f"{work}/counts")
