@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from support import folder
 from tidewater.llm.language import fold, learn_languages, predict_language
-from tidewater.llm.quality import learn_quality, score_quality
+from tidewater.llm.quality import FEATURES, fit_ranking, learn_quality, score_quality
 from tidewater.sources.tables import documents, read_table
 
 
@@ -40,6 +41,20 @@ def test_quality_of_held_out_documents(spark):
     assert rates[1] > 0.97 and rates[0] < 0.15
 
 
+def test_quality_is_learned_from_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    good = rng.random(90) < 0.3
+    x = rng.normal(size=(90, len(FEATURES))) + good[:, None] * 0.4
+    ranking = fit_ranking(spark.createDataFrame([(bool(g), v.tolist()) for g, v in zip(good, x, strict=True)],
+                                                "good boolean, x array<double>"), penalty=0.01)
+    z = (x - ranking.mean) / ranking.scale
+    assert np.allclose(z.mean(axis=0), 0, atol=1e-6) and np.allclose(z.std(axis=0), 1, atol=1e-4)
+    gaps = (z[good][:, None] - z[~good]).reshape(-1, len(FEATURES))
+    slope = (1 / (1 + np.exp(gaps @ ranking.weights))) @ gaps / len(gaps) - 0.01 * ranking.weights
+    assert np.abs(slope).max() < 2e-4
+    assert np.isclose(ranking.cut, np.quantile(z @ ranking.weights, np.mean(~good)))
+
+
 def test_quality_of_odd_texts(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choice("aeiou") * 4 + ("##" if i % 2 else "") for _ in range(30))) for i in range(60)]
